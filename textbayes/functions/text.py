@@ -12,10 +12,6 @@ from pyspark.sql import functions as F
 
 # A token is a maximal run of characters other than space, tab, LF, VT, FF and CR.
 WHITESPACE_TOKEN = r"[^ \t\n\x0B\f\r]+"
-# A line break is CRLF, a lone CR or a lone LF.
-LINE_BREAK = r"\r\n|\r|\n"
-# One line break at the very end of the input (\z, not $, so only the last one).
-FINAL_LINE_BREAK = r"(?:\r\n|\r|\n)\z"
 # The marker the old packer appended after the last line.
 LEGACY_TAIL = "null "
 
@@ -26,25 +22,38 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def normalise_line_breaks(raw: Column | str) -> Column:
+    """Every CRLF and lone CR as LF (plain replacements, no regular expression)."""
+    return F.replace(F.replace(_col(raw), F.lit("\r\n"), F.lit("\n")), F.lit("\r"), F.lit("\n"))
+
+
+def _drop_final_lf(text: Column) -> Column:
+    return F.when(text.endswith("\n"), F.substring(text, F.lit(1), F.length(text) - 1)).otherwise(text)
+
+
 def strip_final_line_break(raw: Column | str) -> Column:
     """Remove one final CRLF, CR or LF."""
-    return F.regexp_replace(_col(raw), FINAL_LINE_BREAK, "")
+    raw = _col(raw)
+    no_crlf = F.when(raw.endswith("\r\n"), F.substring(raw, F.lit(1), F.length(raw) - 2))
+    no_cr_or_lf = F.when(raw.endswith("\r") | raw.endswith("\n"), F.substring(raw, F.lit(1), F.length(raw) - 1))
+    return F.coalesce(no_crlf, no_cr_or_lf, raw)
 
 
 def lines_to_text(raw: Column | str) -> Column:
     """Join a file's lines with single spaces.
 
-    One final line break is dropped, then every other line break becomes one space.
-    A blank line therefore leaves two adjacent spaces, and '' stays ''. Null stays null.
+    One final line break is dropped, then every other line break (CRLF, CR or LF) becomes
+    one space. A blank line therefore leaves two adjacent spaces, and '' stays ''. Null
+    stays null. Written with plain replacements so it stays cheap on long files.
     """
-    return F.regexp_replace(strip_final_line_break(raw), LINE_BREAK, " ")
+    return F.replace(_drop_final_lf(normalise_line_breaks(raw)), F.lit("\n"), F.lit(" "))
 
 
 def text_lines(raw: Column | str) -> Column:
     """The lines of a file as an array; an empty file has no lines."""
     raw = _col(raw)
     return F.when(raw == "", F.array().cast("array<string>")).otherwise(
-        F.split(strip_final_line_break(raw), LINE_BREAK, -1)
+        F.split(_drop_final_lf(normalise_line_breaks(raw)), "\n", -1)
     )
 
 

@@ -19,10 +19,9 @@ short lineage and survives lost executors.
 
 from __future__ import annotations
 
-import json
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -35,12 +34,12 @@ class EmptyTrainingSetError(ValueError):
     """Raised when a model would be fitted on no documents."""
 
 
+# The four saved tables. token_totals holds every per-class figure (T_c and the rest).
 DOC_COUNTS = "doc_counts"
 TERM_COUNTS = "term_counts"
 VOCABULARY = "vocabulary"
 TOKEN_TOTALS = "token_totals"
-CLASS_STATS = "class_stats"
-META = "meta.json"
+CLASS_COLUMNS = ("label", "n_docs", "n_tokens", "n_terms", "total_docs", "vocab_size", "tokenizer")
 
 
 def _key_fields(schema: T.StructType, keys: list[str]) -> list[T.StructField]:
@@ -85,7 +84,8 @@ class NaiveBayesModel:
 
     ``class_stats`` has one row per class of each sub-model: keys..., label, n_docs,
     n_tokens, n_terms, total_docs, vocab_size (n_docs is null for a class that has term
-    counts but no document count, as in models read back from text lines).
+    counts but no document count, as in models read back from text lines). It is saved
+    as the token_totals table.
     """
 
     spark: SparkSession
@@ -139,39 +139,37 @@ class NaiveBayesModel:
         doc_counts = doc_counts.groupBy(*keys, "label").agg(F.sum("n_docs").cast("bigint").alias("n_docs"))
         term_counts = term_counts.groupBy(*keys, "label", "term").agg(F.sum("n").cast("bigint").alias("n"))
 
-        doc_counts.write.mode(mode).parquet(f"{path}/{DOC_COUNTS}")
-        doc_counts = spark.read.parquet(f"{path}/{DOC_COUNTS}")
-        if require_docs and doc_counts.limit(1).count() == 0:
+        # Totals are observed while the tables are written, so they cost no extra pass.
+        doc_obs = Observation("doc_counts")
+        doc_counts.observe(doc_obs, F.coalesce(F.sum("n_docs"), F.lit(0)).alias("total_docs")).write.mode(mode).parquet(
+            f"{path}/{DOC_COUNTS}"
+        )
+        total_docs = doc_obs.get["total_docs"]
+        if require_docs and total_docs == 0:
             raise EmptyTrainingSetError("the training side has no documents with text")
-
         term_counts.write.mode(mode).parquet(f"{path}/{TERM_COUNTS}")
+        doc_counts = spark.read.parquet(f"{path}/{DOC_COUNTS}")
         term_counts = spark.read.parquet(f"{path}/{TERM_COUNTS}")
 
-        term_counts.select(*keys, "term").distinct().write.mode(mode).parquet(f"{path}/{VOCABULARY}")
+        vocab_obs = Observation("vocabulary")
+        term_counts.select(*keys, "term").distinct().observe(vocab_obs, F.count(F.lit(1)).alias("vocab_size")).write.mode(
+            mode
+        ).parquet(f"{path}/{VOCABULARY}")
         totals = term_counts.groupBy(*keys, "label").agg(
             F.sum("n").cast("bigint").alias("n_tokens"), F.count(F.lit(1)).alias("n_terms")
         )
-        totals.write.mode(mode).parquet(f"{path}/{TOKEN_TOTALS}")
-        totals = spark.read.parquet(f"{path}/{TOKEN_TOTALS}")
-
-        vocab = spark.read.parquet(f"{path}/{VOCABULARY}").groupBy(*keys).agg(
-            F.count(F.lit(1)).alias("vocab_size")
-        )
-        n_docs = doc_counts.groupBy(*keys).agg(F.sum("n_docs").cast("bigint").alias("total_docs"))
-        per_model = vocab.join(n_docs, keys, "full") if keys else None
         classes = doc_counts.join(totals, keys + ["label"], "full")
         if keys:
-            stats = per_model.select(
+            vocab = spark.read.parquet(f"{path}/{VOCABULARY}").groupBy(*keys).agg(F.count(F.lit(1)).alias("vocab_size"))
+            n_docs = doc_counts.groupBy(*keys).agg(F.sum("n_docs").cast("bigint").alias("total_docs"))
+            stats = vocab.join(n_docs, keys, "full").select(
                 *keys,
                 F.coalesce("vocab_size", F.lit(0)).cast("bigint").alias("vocab_size"),
                 F.coalesce("total_docs", F.lit(0)).cast("bigint").alias("total_docs"),
             )
         else:
-            v = vocab.first()
-            n = n_docs.first()
             stats = spark.createDataFrame(
-                [((v["vocab_size"] if v else 0), (n["total_docs"] if n else 0))],
-                "vocab_size bigint, total_docs bigint",
+                [(int(vocab_obs.get["vocab_size"]), int(total_docs))], "vocab_size bigint, total_docs bigint"
             )
         classes = attach_stats(classes, stats, keys).select(
             *keys,
@@ -181,26 +179,37 @@ class NaiveBayesModel:
             F.coalesce("n_terms", F.lit(0)).cast("bigint").alias("n_terms"),
             "total_docs",
             "vocab_size",
+            F.lit(tokenizer).alias("tokenizer"),
         )
-        classes.write.mode(mode).parquet(f"{path}/{CLASS_STATS}")
-        meta = {"keys": keys, "tokenizer": tokenizer}
-        spark.createDataFrame([(json.dumps(meta),)], "value string").coalesce(1).write.mode(mode).text(
-            f"{path}/{META}"
+        classes.write.mode(mode).parquet(f"{path}/{TOKEN_TOTALS}")
+        return cls(
+            spark=spark,
+            doc_counts=doc_counts,
+            term_counts=term_counts,
+            class_stats=spark.read.parquet(f"{path}/{TOKEN_TOTALS}").drop("tokenizer"),
+            keys=keys,
+            tokenizer=tokenizer,
+            path=path,
         )
-        return cls.load(spark, path)
 
     # ----------------------------------------------------------------- storage
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "NaiveBayesModel":
-        """Load a saved model from its tables alone."""
-        meta = json.loads(spark.read.text(f"{path}/{META}").first()["value"])
+        """Load a saved model from its tables alone.
+
+        The per-class table (token_totals) records the tokenizer; any column beyond the
+        known per-class ones is a sub-model key.
+        """
+        classes = spark.read.parquet(f"{path}/{TOKEN_TOTALS}")
+        keys = [c for c in classes.columns if c not in CLASS_COLUMNS]
+        first = classes.select("tokenizer").limit(1).collect()
         return cls(
             spark=spark,
             doc_counts=spark.read.parquet(f"{path}/{DOC_COUNTS}"),
             term_counts=spark.read.parquet(f"{path}/{TERM_COUNTS}"),
-            class_stats=spark.read.parquet(f"{path}/{CLASS_STATS}"),
-            keys=list(meta["keys"]),
-            tokenizer=meta["tokenizer"],
+            class_stats=classes.drop("tokenizer"),
+            keys=keys,
+            tokenizer=first[0]["tokenizer"] if first else "whitespace",
             path=path,
         )
 

@@ -90,9 +90,34 @@ SCHEMAS = {
 }
 
 
+# Columns that spread each table's rows evenly when a scan yields too few partitions.
+SPREAD_KEYS = {
+    "corpus_files": ["path"],
+    "packed_docs": ["container", "record_no"],
+    "model_lines": ["model", "file", "line_no"],
+    "incoming_docs": ["msg_id"],
+    "documents": ["doc_id"],
+}
+
+
+def spread(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Hash-partition ``df`` on ``keys`` when it has fewer partitions than the cluster has
+    cores, so per-row text work (tokenising, hashing) uses every core.
+
+    A large input already has many partitions and is returned as it is. Hashing on a key
+    (rather than round-robin) keeps the partitioning deterministic under task retries.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= parallelism:
+        return df
+    return df.repartition(parallelism, *keys)
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read ``<tables_dir>/<name>.parquet`` with its fixed schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    df = spark.read.schema(SCHEMAS[name]).parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    keys = SPREAD_KEYS.get(name)
+    return spread(df, keys) if keys else df
 
 
 class Tables:
