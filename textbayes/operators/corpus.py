@@ -13,7 +13,8 @@ from textbayes.functions.keys import doc_key, path_label, path_name, path_segmen
 from textbayes.functions.text import lines_to_text
 from textbayes.operators.limits import MAX_BROADCAST_IDS
 
-_NEWEST_FIRST = [F.col("modified_at").desc(), F.col("file_id").desc()]
+def _newest_first():
+    return [F.col("modified_at").desc(), F.col("file_id").desc()]
 
 
 def version_ranks(files: DataFrame) -> DataFrame:
@@ -21,7 +22,7 @@ def version_ranks(files: DataFrame) -> DataFrame:
 
     Only the narrow key columns are shuffled, never the file contents.
     """
-    w = Window.partitionBy("path").orderBy(*_NEWEST_FIRST)
+    w = Window.partitionBy("path").orderBy(*_newest_first())
     return files.select("path", "file_id", "modified_at").withColumn("version", F.row_number().over(w))
 
 
@@ -38,7 +39,7 @@ def current_files(files: DataFrame, max_broadcast_ids: int = MAX_BROADCAST_IDS)
         return files
     if n_superseded <= max_broadcast_ids:
         return files.join(F.broadcast(superseded), "file_id", "left_anti")
-    w = Window.partitionBy("path").orderBy(*_NEWEST_FIRST)
+    w = Window.partitionBy("path").orderBy(*_newest_first())
     return files.withColumn("_version", F.row_number().over(w)).filter("_version = 1").drop("_version")
 
 

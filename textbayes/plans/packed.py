@@ -18,7 +18,9 @@ from textbayes.sources.containers import packed_records
 from textbayes.sources.tables import Tables
 from textbayes.workspace import fresh_dir
 
-RECORD_ID = F.concat(F.col("container"), F.lit("#"), F.col("record_no").cast("string"))
+def record_id():
+    """A packed record's id as text: container + '#' + record_no."""
+    return F.concat(F.col("container"), F.lit("#"), F.col("record_no").cast("string"))
 
 
 def packed_scan_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -47,7 +49,7 @@ def legacy_packed_records_job(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def packed_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Packed records with bucket and side from MD5('42:' + container + '#' + record_no)."""
-    return hash_split(packed_records(Tables(spark, tables_dir).packed_docs()), RECORD_ID)
+    return hash_split(packed_records(Tables(spark, tables_dir).packed_docs()), record_id())
 
 
 def train_and_classify_packed_job(spark: SparkSession, tables_dir: str) -> DataFrame:

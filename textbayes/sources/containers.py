@@ -24,22 +24,26 @@ def pack_documents(docs: DataFrame, target: str, fmt: str = "parquet", files: in
     kept as empty records. ``files`` sets the number of container files (default: one
     per partition). Returns {'packed': n, 'skipped_unreadable': n}.
     """
-    obs = Observation("pack")
-    observed = docs.observe(
-        obs,
+    metrics = [
         F.count(F.when(F.col("text").isNotNull(), 1)).alias("packed"),
         F.count(F.when(F.col("text").isNull(), 1)).alias("skipped_unreadable"),
-    )
-    records = observed.filter(F.col("text").isNotNull()).select(F.col("doc_key").alias("key"), "text")
+    ]
+    records = docs.filter(F.col("text").isNotNull()).select(F.col("doc_key").alias("key"), "text")
     if files:
         records = records.repartition(files)
     if fmt == "parquet":
+        # Counted while writing: observed metrics are reported by DataFrame actions.
+        obs = Observation("pack")
+        observed = docs.observe(obs, *metrics)
+        records = observed.filter(F.col("text").isNotNull()).select(F.col("doc_key").alias("key"), "text")
+        if files:
+            records = records.repartition(files)
         records.write.mode("errorifexists").parquet(target)
-    elif fmt == "sequencefile":
+        return dict(obs.get)
+    if fmt == "sequencefile":
         records.rdd.map(lambda r: (r["key"], r["text"])).saveAsSequenceFile(target)
-    else:
-        raise ValueError(f"unknown container format {fmt!r}")
-    return dict(obs.get)
+        return docs.agg(*metrics).first().asDict()
+    raise ValueError(f"unknown container format {fmt!r}")
 
 
 def read_container(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
