@@ -27,14 +27,17 @@ from pyspark.sql import types as T
 
 from textbayes.functions.text import tokens
 from textbayes.operators.pairing import attach_stats
-from textbayes.workspace import fresh_dir
+from textbayes.workspace import fresh_dir, path_exists
 
 
 class EmptyTrainingSetError(ValueError):
     """Raised when a model would be fitted on no documents."""
 
 
-# The four saved tables. token_totals holds every per-class figure (T_c and the rest).
+# The four saved tables. Document and term counts are the two partitions of one counts
+# folder (counts/kind=doc_counts, counts/kind=term_counts); token_totals holds every
+# per-class figure (T_c and the rest).
+COUNTS = "counts"
 DOC_COUNTS = "doc_counts"
 TERM_COUNTS = "term_counts"
 VOCABULARY = "vocabulary"
@@ -78,6 +81,25 @@ def class_term_counts(
     )
 
 
+def _read_counts(spark: SparkSession, path: str, keys: list[str]) -> tuple[DataFrame, DataFrame]:
+    """The saved document counts (keys..., label, n_docs) and term counts (keys..., label, term, n)."""
+    schema = spark.read.parquet(f"{path}/{COUNTS}").schema
+    key_fields = [schema[k] for k in keys]
+    doc_schema = T.StructType(key_fields + [T.StructField("label", T.StringType()), T.StructField("n", T.LongType())])
+    term_schema = T.StructType(
+        key_fields + [T.StructField("label", T.StringType()), T.StructField("term", T.StringType()), T.StructField("n", T.LongType())]
+    )
+
+    def part(kind: str, part_schema: T.StructType) -> DataFrame:
+        folder = f"{path}/{COUNTS}/kind={kind}"
+        if path_exists(spark, folder):
+            return spark.read.schema(part_schema).parquet(folder)
+        return spark.createDataFrame([], part_schema)
+
+    docs = part(DOC_COUNTS, doc_schema).select(*keys, "label", F.col("n").alias("n_docs"))
+    return docs, part(TERM_COUNTS, term_schema)
+
+
 @dataclass
 class NaiveBayesModel:
     """A fitted model: the count tables plus per-class statistics.
@@ -115,9 +137,15 @@ class NaiveBayesModel:
         Raises EmptyTrainingSetError when no document has text.
         """
         keys = list(keys)
-        doc_counts = class_doc_counts(docs, keys, label_col, text_col)
-        term_counts = class_term_counts(docs, keys, label_col, text_col, tokenizer)
-        return cls.from_counts(doc_counts, term_counts, keys, tokenizer, path, overwrite, require_docs=True)
+        # One pass over the text: every document adds one null-term row (its document
+        # count) beside its tokens, and a single aggregation yields both count tables.
+        rows = docs.filter(F.col(text_col).isNotNull()).select(
+            *keys,
+            F.col(label_col).alias("label"),
+            F.explode(F.concat(F.array(F.lit(None).cast("string")), tokens(text_col, tokenizer))).alias("term"),
+        )
+        counts = rows.groupBy(*keys, "label", "term").agg(F.count(F.lit(1)).alias("n"))
+        return cls._save(counts, keys, tokenizer, path, overwrite, require_docs=True)
 
     @classmethod
     def from_counts(
@@ -133,23 +161,30 @@ class NaiveBayesModel:
         """Build and save a model from document counts (keys, label, n_docs) and term
         counts (keys, label, term, n). Counts of a repeated pair are added up."""
         keys = list(keys)
-        spark = doc_counts.sparkSession
+        doc_rows = doc_counts.select(*keys, "label", F.lit(None).cast("string").alias("term"), F.col("n_docs").cast("bigint").alias("n"))
+        term_rows = term_counts.select(*keys, "label", "term", F.col("n").cast("bigint").alias("n"))
+        counts = doc_rows.unionByName(term_rows).groupBy(*keys, "label", "term").agg(F.sum("n").cast("bigint").alias("n"))
+        return cls._save(counts, keys, tokenizer, path, overwrite, require_docs=require_docs)
+
+    @classmethod
+    def _save(
+        cls, counts: DataFrame, keys: list[str], tokenizer: str, path: str | None, overwrite: bool, require_docs: bool
+    ) -> "NaiveBayesModel":
+        """Write combined counts (null term = document count) as the doc_counts and
+        term_counts tables, then the vocabulary and the per-class token totals."""
+        spark = counts.sparkSession
         path = path or fresh_dir(spark, "model")
         mode = "overwrite" if overwrite else "errorifexists"
-        doc_counts = doc_counts.groupBy(*keys, "label").agg(F.sum("n_docs").cast("bigint").alias("n_docs"))
-        term_counts = term_counts.groupBy(*keys, "label", "term").agg(F.sum("n").cast("bigint").alias("n"))
-
+        kind = F.when(F.col("term").isNull(), F.lit(DOC_COUNTS)).otherwise(F.lit(TERM_COUNTS))
         # Totals are observed while the tables are written, so they cost no extra pass.
         doc_obs = Observation("doc_counts")
-        doc_counts.observe(doc_obs, F.coalesce(F.sum("n_docs"), F.lit(0)).alias("total_docs")).write.mode(mode).parquet(
-            f"{path}/{DOC_COUNTS}"
-        )
+        counts.observe(
+            doc_obs, F.coalesce(F.sum(F.when(F.col("term").isNull(), F.col("n"))), F.lit(0)).alias("total_docs")
+        ).withColumn("kind", kind).write.mode(mode).partitionBy("kind").parquet(f"{path}/{COUNTS}")
         total_docs = doc_obs.get["total_docs"]
         if require_docs and total_docs == 0:
             raise EmptyTrainingSetError("the training side has no documents with text")
-        term_counts.write.mode(mode).parquet(f"{path}/{TERM_COUNTS}")
-        doc_counts = spark.read.parquet(f"{path}/{DOC_COUNTS}")
-        term_counts = spark.read.parquet(f"{path}/{TERM_COUNTS}")
+        doc_counts, term_counts = _read_counts(spark, path, keys)
 
         vocab_obs = Observation("vocabulary")
         term_counts.select(*keys, "term").distinct().observe(vocab_obs, F.count(F.lit(1)).alias("vocab_size")).write.mode(
@@ -203,10 +238,11 @@ class NaiveBayesModel:
         classes = spark.read.parquet(f"{path}/{TOKEN_TOTALS}")
         keys = [c for c in classes.columns if c not in CLASS_COLUMNS]
         first = classes.select("tokenizer").limit(1).collect()
+        doc_counts, term_counts = _read_counts(spark, path, keys)
         return cls(
             spark=spark,
-            doc_counts=spark.read.parquet(f"{path}/{DOC_COUNTS}"),
-            term_counts=spark.read.parquet(f"{path}/{TERM_COUNTS}"),
+            doc_counts=doc_counts,
+            term_counts=term_counts,
             class_stats=classes.drop("tokenizer"),
             keys=keys,
             tokenizer=first[0]["tokenizer"] if first else "whitespace",

@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from textbayes.workspace import path_exists
+
 
 def batch_path(sink: str, batch_id: int) -> str:
     return f"{sink.rstrip('/')}/batch_id={batch_id}"
@@ -16,10 +18,7 @@ def batch_path(sink: str, batch_id: int) -> str:
 
 def is_committed(spark: SparkSession, path: str) -> bool:
     """Whether a Spark write to ``path`` completed (its _SUCCESS marker exists)."""
-    jvm = spark.sparkContext._jvm
-    marker = jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
-    fs = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(marker))
+    return path_exists(spark, f"{path}/_SUCCESS")
 
 
 def write_batch(df: DataFrame, sink: str, batch_id: int) -> None:
