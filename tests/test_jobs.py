@@ -104,3 +104,31 @@ def test_packed_run_and_incoming_batch(spark, tables_dir):
     batch = incoming.classify_incoming_batch_job(spark, tables_dir)
     n_msgs = spark.read.parquet(f"{tables_dir}/incoming_docs.parquet").select("msg_id").distinct().count()
     assert batch.count() == n_msgs == batch.select("msg_id").distinct().count()
+
+
+def test_leak_free_accuracy_subsets(spark, tables_dir):
+    rows = {r.subset: r for r in corpus.leak_free_holdout_accuracy_job(spark, tables_dir).collect()}
+    overall = corpus.holdout_accuracy_job(spark, tables_dir).first()
+    assert tuple(rows["all"])[1:] == tuple(overall)
+    n_leaked = corpus.train_test_overlap_job(spark, tables_dir).count()
+    assert rows["unseen_text"].n_test == overall.n_test - n_leaked
+
+
+def test_distinctive_terms_brute_force(spark, tables_dir):
+    model = corpus.CorpusRun(spark, tables_dir).model
+    counts = [tuple(r) for r in model.term_counts.select("label", "term", "n").collect()]
+    stats = {r.label: (r.n_tokens, r.vocab_size) for r in model.class_stats.collect()}
+    per_term, t_all = {}, sum(t for t, _ in stats.values())
+    for _, term, n in counts:
+        per_term[term] = per_term.get(term, 0) + n
+    best = {}
+    for label, term, n in counts:
+        t, v = stats[label]
+        r = math.log((n + 1) / (t + v)) - math.log((per_term[term] - n + 1) / (t_all - t + v))
+        best.setdefault(label, []).append((-r, term))
+    got = corpus.class_distinctive_terms_job(spark, tables_dir).collect()
+    for label, items in best.items():
+        items.sort()
+        want_terms = [term for _, term in items[:10]]
+        got_terms = [r.term for r in sorted((r for r in got if r.label == label), key=lambda r: r.rank)]
+        assert got_terms[:5] == want_terms[:5], label

@@ -19,6 +19,7 @@ from textbayes.operators import checks, evaluation, sketches
 from textbayes.operators.corpus import corpus_documents, path_versions, taxonomy
 from textbayes.operators.model import NaiveBayesModel
 from textbayes.operators.ordering import top_n_per_group, with_global_position
+from textbayes.operators.pairing import attach_stats
 from textbayes.operators.scoring import (
     best_class,
     class_posteriors,
@@ -423,3 +424,34 @@ def approx_doc_length_quantiles_job(spark: SparkSession, tables_dir: str) -> Dat
     """Approximate median, 90th and 99th percentile of document length per class."""
     docs = CorpusRun(spark, tables_dir).documents
     return sketches.length_quantiles(docs, "label")
+
+
+# ---------------------------------------------------------------- further reports
+def leak_free_holdout_accuracy_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Holdout accuracy with and without test documents whose exact text also occurs on
+    the training side: one row per subset ('all', 'unseen_text')."""
+    run = CorpusRun(spark, tables_dir)
+    preds = run.predictions()
+    leaked = checks.train_test_overlap(run.split).select("path")
+    flagged = preds.join(leaked.withColumn("_leak", F.lit(True)), "path", "left")
+    both = flagged.withColumn("subset", F.lit("all")).unionByName(
+        flagged.filter(F.col("_leak").isNull()).withColumn("subset", F.lit("unseen_text"))
+    )
+    return evaluation.accuracy(both, by=["subset"]).select("subset", "n_test", "n_scored", "n_correct", "accuracy")
+
+
+def class_distinctive_terms_job(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
+    """The terms that most favour each class: ln P(t | c) - ln P(t | not c), both add-one
+    smoothed over the vocabulary, top ``n`` per class (ties by term)."""
+    model = CorpusRun(spark, tables_dir).model
+    per_term = model.term_counts.groupBy("term").agg(F.sum("n").alias("n_all"))
+    stats = model.class_stats.select("label", "n_tokens", "vocab_size")
+    all_tokens = model.class_stats.agg(F.sum("n_tokens").alias("t_all"))
+    rows = attach_stats(model.term_counts.join(per_term, "term").join(stats, "label"), all_tokens, [])
+    ratio = F.log((F.col("n") + 1) / (F.col("n_tokens") + F.col("vocab_size"))) - F.log(
+        (F.col("n_all") - F.col("n") + 1) / (F.col("t_all") - F.col("n_tokens") + F.col("vocab_size"))
+    )
+    scored = rows.select("label", "term", "n", ratio.alias("log_ratio"))
+    return top_n_per_group(scored, ["label"], [F.col("log_ratio").desc(), F.col("term").asc()], n).select(
+        "label", "rank", "term", "n", "log_ratio"
+    )
