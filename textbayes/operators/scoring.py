@@ -79,27 +79,58 @@ def document_class_grid(model: NaiveBayesModel, doc_rows: DataFrame, id_cols, ca
     )
 
 
+def sentinel_salts(spark) -> int:
+    """How many salted sentinel keys carry document lengths into the term join: a few per
+    shuffle partition, so that no join task receives more than its share of documents."""
+    return max(64, 4 * int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+# Sentinel terms start with a space, which no token of either tokenizer can contain.
+SENTINEL_PREFIX = " "
+
+
 def score_documents(model: NaiveBayesModel, docs: DataFrame, id_cols, text_col: str = "text") -> DataFrame:
     """Log score of every document with text under every candidate of its sub-model.
 
     ``docs`` must carry the model's key columns when the model has keys. Returns
     keys..., ids..., candidate, score. Unknown terms are scored at 1 / (T_c + V); an empty
     document scores its log prior.
+
+    The text is read and tokenised once. Besides its distinct terms, every document emits
+    one sentinel term that carries its length; the sentinel is salted by the document, and
+    the candidate table is repeated once per salt. A single join on the term then gives
+    both the matched-term parts tf * ln(n_ct + 1) and the per-class parts
+    ln P(c) - len(d) * ln(T_c + V), and one aggregation per (document, class) adds them.
     """
     ids, keys = _ids(id_cols), model.keys
-    tf = document_term_frequencies(docs, ids, text_col, model.tokenizer, keys)
-    doc_rows = document_lengths(docs, ids, text_col, model.tokenizer, keys)
-    grid = document_class_grid(model, doc_rows, ids).select(
+    salts = sentinel_salts(docs.sparkSession)
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in keys + ids]), F.lit(salts))
+    sentinel = F.concat(F.lit(SENTINEL_PREFIX), salt.cast("string"))
+    toks = docs.filter(F.col(text_col).isNotNull()).select(*keys, *ids, tokens(text_col, model.tokenizer).alias("_toks"))
+    rows = toks.select(
         *keys,
         *ids,
-        "candidate",
-        (F.col("log_prior") - F.col("doc_tokens") * F.col("log_denominator")).alias("part"),
+        F.size("_toks").cast("bigint").alias("n_tokens"),
+        F.explode(F.concat(F.array(sentinel), F.col("_toks"))).alias("term"),
     )
-    weights = model.term_weights().withColumnRenamed("label", "candidate")
-    matched = tf.join(weights, keys + ["term"]).select(
-        *keys, *ids, "candidate", (F.col("tf") * F.col("log_count")).alias("part")
+    tf = rows.groupBy(*keys, *ids, "term").agg(F.count(F.lit(1)).alias("tf"), F.max("n_tokens").alias("n_tokens"))
+
+    term_weights = model.term_weights().select(
+        *keys, "term", F.col("label").alias("candidate"), F.col("log_count").alias("w_tf"), F.lit(0.0).alias("w_len")
+    )
+    class_weights = model.candidates().select(
+        *keys,
+        F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("_salt"),
+        F.col("label").alias("candidate"),
+        F.col("log_prior").alias("w_tf"),
+        (-F.col("log_denominator")).alias("w_len"),
+    ).select(*keys, F.concat(F.lit(SENTINEL_PREFIX), F.col("_salt").cast("string")).alias("term"), "candidate", "w_tf", "w_len")
+    weights = term_weights.unionByName(class_weights)
+
+    parts = tf.join(weights, keys + ["term"]).select(
+        *keys, *ids, "candidate", (F.col("tf") * F.col("w_tf") + F.col("n_tokens") * F.col("w_len")).alias("part")
     )
-    return grid.unionByName(matched).groupBy(*keys, *ids, "candidate").agg(F.sum("part").alias("score"))
+    return parts.groupBy(*keys, *ids, "candidate").agg(F.sum("part").alias("score"))
 
 
 def rank_key(score_col: str = "score", label_col: str = "candidate"):
