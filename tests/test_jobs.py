@@ -132,3 +132,29 @@ def test_distinctive_terms_brute_force(spark, tables_dir):
         want_terms = [term for _, term in items[:10]]
         got_terms = [r.term for r in sorted((r for r in got if r.label == label), key=lambda r: r.rank)]
         assert got_terms[:5] == want_terms[:5], label
+
+
+def test_fold_models_equal_direct_fits(spark, tables_dir):
+    from textbayes.operators.model import NaiveBayesModel
+    from textbayes.operators.scoring import predict
+
+    folds = {r.fold: r for r in corpus.cross_validated_accuracy_job(spark, tables_dir).collect()}
+    docs = corpus.CorpusRun(spark, tables_dir).split.withColumn("fold", F.col("bucket") % 5)
+    for f in (0, 3):
+        model = NaiveBayesModel.fit(docs.filter(F.col("fold") != f))
+        preds = predict(model, docs.filter(F.col("fold") == f), ["path", "label"])
+        acc = evaluation.accuracy(preds).first()
+        assert (folds[f].n_test, folds[f].n_scored, folds[f].n_correct) == (acc.n_test, acc.n_scored, acc.n_correct)
+
+
+def test_learning_curve_small_share_equals_direct_fit(spark, tables_dir):
+    from textbayes.operators.model import NaiveBayesModel
+    from textbayes.operators.scoring import predict
+
+    curve = {round(r.share, 1): r for r in corpus.learning_curve_job(spark, tables_dir).collect()}
+    docs = corpus.CorpusRun(spark, tables_dir).split
+    model = NaiveBayesModel.fit(docs.filter(F.col("bucket") < 3000))
+    preds = predict(model, docs.filter(F.col("bucket") >= 8000), ["path", "label"])
+    acc = evaluation.accuracy(preds).first()
+    assert curve[0.3].n_correct == acc.n_correct
+    assert curve[0.3].n_train == docs.filter("bucket < 3000 AND text IS NOT NULL").count()

@@ -100,6 +100,20 @@ def _read_counts(spark: SparkSession, path: str, keys: list[str]) -> tuple[DataF
     return docs, part(TERM_COUNTS, term_schema)
 
 
+def combined_counts(
+    docs: DataFrame, group_cols=(), label_col: str = "label", text_col: str = "text", tokenizer: str = "whitespace"
+) -> DataFrame:
+    """Document and term counts in one aggregation: (groups..., label, term, n), where
+    the row with a null term counts the group's documents of that class."""
+    group_cols = list(group_cols)
+    rows = docs.filter(F.col(text_col).isNotNull()).select(
+        *group_cols,
+        F.col(label_col).alias("label"),
+        F.explode(F.concat(F.array(F.lit(None).cast("string")), tokens(text_col, tokenizer))).alias("term"),
+    )
+    return rows.groupBy(*group_cols, "label", "term").agg(F.count(F.lit(1)).alias("n"))
+
+
 @dataclass
 class NaiveBayesModel:
     """A fitted model: the count tables plus per-class statistics.
@@ -139,14 +153,17 @@ class NaiveBayesModel:
         keys = list(keys)
         # One pass over the text: every document adds one null-term row (its document
         # count) beside its tokens, and a single aggregation yields both count tables.
-        rows = docs.filter(F.col(text_col).isNotNull()).select(
-            *keys,
-            F.col(label_col).alias("label"),
-            F.explode(F.concat(F.array(F.lit(None).cast("string")), tokens(text_col, tokenizer))).alias("term"),
-        )
-        counts = rows.groupBy(*keys, "label", "term").agg(F.count(F.lit(1)).alias("n"))
+        counts = combined_counts(docs, keys, label_col, text_col, tokenizer)
         return cls._save(counts, keys, tokenizer, path, overwrite, require_docs=True)
 
+    @classmethod
+    def from_combined_counts(
+        cls, counts: DataFrame, keys: list[str] = (), tokenizer: str = "whitespace", path: str | None = None, overwrite: bool = False
+    ) -> "NaiveBayesModel":
+        """Save a model from combined counts (keys..., label, term, n), one row per
+        (keys, label, term), where a null term holds the class's document count."""
+        return cls._save(counts, list(keys), tokenizer, path, overwrite, require_docs=True)
+
     @classmethod
     def from_counts(
         cls,
