@@ -158,3 +158,20 @@ def test_learning_curve_small_share_equals_direct_fit(spark, tables_dir):
     acc = evaluation.accuracy(preds).first()
     assert curve[0.3].n_correct == acc.n_correct
     assert curve[0.3].n_train == docs.filter("bucket < 3000 AND text IS NOT NULL").count()
+
+
+def test_scoring_across_models_equals_pairing_each_model(spark, tables_dir):
+    from textbayes.operators.pairing import pair_with
+    from textbayes.operators.scoring import predict
+    from textbayes.plans.saved_models import _saved_model, incoming_messages
+
+    model = _saved_model(spark, tables_dir)
+    msgs = incoming_messages(spark, tables_dir).select("msg_id", "text")
+    models = model.class_stats.select("model").distinct()
+    paired = pair_with(msgs, models, models.count(), small_id="model", row_ids=["msg_id"])
+    want = {(r.model, r.msg_id): (r.predicted, r.score) for r in predict(model, paired, "msg_id").collect()}
+    got = {(r.model, r.msg_id): (r.predicted, r.score) for r in predict(model, msgs, "msg_id", across_models=True).collect()}
+    assert got.keys() == want.keys()
+    for k, (p, s) in want.items():
+        assert got[k][0] == p
+        assert (s is None and got[k][1] is None) or got[k][1] == pytest.approx(s, abs=1e-9)

@@ -89,12 +89,16 @@ def sentinel_salts(spark) -> int:
 SENTINEL_PREFIX = " "
 
 
-def score_documents(model: NaiveBayesModel, docs: DataFrame, id_cols, text_col: str = "text") -> DataFrame:
+def score_documents(
+    model: NaiveBayesModel, docs: DataFrame, id_cols, text_col: str = "text", across_models: bool = False
+) -> DataFrame:
     """Log score of every document with text under every candidate of its sub-model.
 
-    ``docs`` must carry the model's key columns when the model has keys. Returns
-    keys..., ids..., candidate, score. Unknown terms are scored at 1 / (T_c + V); an empty
-    document scores its log prior.
+    ``docs`` must carry the model's key columns when the model has keys, and each
+    document is scored by its own sub-model. With ``across_models`` the documents carry
+    no keys and each one is scored by every sub-model; its text is still read and
+    tokenised once. Returns keys..., ids..., candidate, score. Unknown terms are scored at
+    1 / (T_c + V); an empty document scores its log prior.
 
     The text is read and tokenised once. Besides its distinct terms, every document emits
     one sentinel term that carries its length; the sentinel is salted by the document, and
@@ -103,17 +107,18 @@ def score_documents(model: NaiveBayesModel, docs: DataFrame, id_cols, text_col:
     ln P(c) - len(d) * ln(T_c + V), and one aggregation per (document, class) adds them.
     """
     ids, keys = _ids(id_cols), model.keys
+    doc_keys = [] if across_models else keys
     salts = sentinel_salts(docs.sparkSession)
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in keys + ids]), F.lit(salts))
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in doc_keys + ids]), F.lit(salts))
     sentinel = F.concat(F.lit(SENTINEL_PREFIX), salt.cast("string"))
-    toks = docs.filter(F.col(text_col).isNotNull()).select(*keys, *ids, tokens(text_col, model.tokenizer).alias("_toks"))
+    toks = docs.filter(F.col(text_col).isNotNull()).select(*doc_keys, *ids, tokens(text_col, model.tokenizer).alias("_toks"))
     rows = toks.select(
-        *keys,
+        *doc_keys,
         *ids,
         F.size("_toks").cast("bigint").alias("n_tokens"),
         F.explode(F.concat(F.array(sentinel), F.col("_toks"))).alias("term"),
     )
-    tf = rows.groupBy(*keys, *ids, "term").agg(F.count(F.lit(1)).alias("tf"), F.max("n_tokens").alias("n_tokens"))
+    tf = rows.groupBy(*doc_keys, *ids, "term").agg(F.count(F.lit(1)).alias("tf"), F.max("n_tokens").alias("n_tokens"))
 
     term_weights = model.term_weights().select(
         *keys, "term", F.col("label").alias("candidate"), F.col("log_count").alias("w_tf"), F.lit(0.0).alias("w_len")
@@ -127,7 +132,7 @@ def score_documents(model: NaiveBayesModel, docs: DataFrame, id_cols, text_col:
     ).select(*keys, F.concat(F.lit(SENTINEL_PREFIX), F.col("_salt").cast("string")).alias("term"), "candidate", "w_tf", "w_len")
     weights = term_weights.unionByName(class_weights)
 
-    parts = tf.join(weights, keys + ["term"]).select(
+    parts = tf.join(weights, doc_keys + ["term"]).select(
         *keys, *ids, "candidate", (F.col("tf") * F.col("w_tf") + F.col("n_tokens") * F.col("w_len")).alias("part")
     )
     return parts.groupBy(*keys, *ids, "candidate").agg(F.sum("part").alias("score"))
@@ -156,19 +161,27 @@ def best_class(scores: DataFrame, id_cols, keys=(), label_col: str = "candidate"
     return rows.groupBy(*keys, *ids).agg(F.min("_o").alias("_o")).select(*keys, *ids, "_o.best", "_o.score")
 
 
-def predict(model: NaiveBayesModel, docs: DataFrame, id_cols, text_col: str = "text") -> DataFrame:
+def predict(model: NaiveBayesModel, docs: DataFrame, id_cols, text_col: str = "text", across_models: bool = False) -> DataFrame:
     """The most probable class of every document: ids..., predicted, score.
 
     Documents with null text (or whose sub-model has no candidate) get null predicted
     and score. ``id_cols`` may include columns that only ride along, such as the true
-    label, as long as they are fixed per document.
+    label, as long as they are fixed per document. With ``across_models`` every
+    document is predicted by every sub-model (see ``score_documents``).
     """
     ids, keys = _ids(id_cols), model.keys
-    scores = score_documents(model, docs, ids, text_col)
-    best = best_class(scores, ids, keys, presence=docs.select(*keys, *ids))
+    scores = score_documents(model, docs, ids, text_col, across_models)
+    presence = docs.select(*keys, *ids) if not across_models else _pair_with_models(model, docs.select(*ids), ids)
+    best = best_class(scores, ids, keys, presence=presence)
     return best.withColumnRenamed("best", "predicted")
 
 
+def _pair_with_models(model: NaiveBayesModel, rows: DataFrame, ids) -> DataFrame:
+    """Every row once per sub-model (the model list is checked before it is broadcast)."""
+    models = model.class_stats.select(*model.keys).distinct()
+    return pair_with(rows, models, models.count(), small_id=model.keys[0], row_ids=ids)
+
+
 def top_k(scores: DataFrame, id_cols, k: int = 3, keys=()) -> DataFrame:
     """The k best candidates per document, ranked from 1: ids..., rank, candidate, score."""
     from pyspark.sql import Window

@@ -361,9 +361,8 @@ def learning_curve_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     counts = cuts.groupBy((F.col("cut_step") * 1000).alias("cut"), "label", "term").agg(F.sum("n").cast("bigint").alias("n"))
     model = NaiveBayesModel.from_combined_counts(counts, keys=["cut"])
-    cut_values = F.array(*[F.lit(1000 * i) for i in range(1, steps + 1)])
-    test = docs.filter(F.col("bucket") >= 8000).select(F.explode(cut_values).alias("cut"), "path", "label", "text")
-    preds = predict(model, test, ["path", "label"])
+    test = docs.filter(F.col("bucket") >= 8000).select("path", "label", "text")
+    preds = predict(model, test, ["path", "label"], across_models=True)
     acc = evaluation.accuracy(preds, by=["cut"])
     n_train = model.doc_counts.groupBy("cut").agg(F.sum("n_docs").cast("bigint").alias("n_train"))
     return acc.join(n_train, "cut", "left").select(

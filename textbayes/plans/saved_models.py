@@ -68,11 +68,5 @@ def incoming_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def classify_with_saved_text_model_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every distinct incoming message classified by every saved text model."""
     model = _saved_model(spark, tables_dir)
-    models = model.class_stats.select("model").distinct()
     msgs = incoming_messages(spark, tables_dir).select("msg_id", "text")
-    # Each message is scored under each model; the model list is one row per saved model.
-    n_models = models.count()
-    from textbayes.operators.pairing import pair_with
-
-    pairs = pair_with(msgs, models, n_models, small_id="model", row_ids=["msg_id"])
-    return predict(model, pairs, "msg_id").select("model", "msg_id", "predicted", "score")
+    return predict(model, msgs, "msg_id", across_models=True).select("model", "msg_id", "predicted", "score")
