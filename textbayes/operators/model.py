@@ -114,6 +114,40 @@ def combined_counts(
     return rows.groupBy(*group_cols, "label", "term").agg(F.count(F.lit(1)).alias("n"))
 
 
+def counts_for_models(
+    docs: DataFrame,
+    model_col: str,
+    members: dict,
+    label_col: str = "label",
+    text_col: str = "text",
+    tokenizer: str = "whitespace",
+) -> DataFrame:
+    """Combined counts of several models whose training sets overlap, from one pass.
+
+    ``members`` maps each model's id to a boolean column over ``docs`` that says whether a
+    document trains that model (for example fold != 2, or bucket < 3000). Every token is
+    counted once, with one conditional count per model, and the result is stacked into
+    (model_col, label, term, n) rows; a null term holds document counts.
+    """
+    ids = list(members)
+    rows = docs.filter(F.col(text_col).isNotNull()).select(
+        F.col(label_col).alias("label"),
+        *[members[m].alias(f"_in{i}") for i, m in enumerate(ids)],
+        F.explode(F.concat(F.array(F.lit(None).cast("string")), tokens(text_col, tokenizer))).alias("term"),
+    )
+    per_model = rows.groupBy("label", "term").agg(
+        *[F.count(F.when(F.col(f"_in{i}"), 1)).alias(f"_n{i}") for i in range(len(ids))]
+    )
+    stacked = F.explode(
+        F.array(*[F.struct(F.lit(m).alias("m"), F.col(f"_n{i}").alias("n")) for i, m in enumerate(ids)])
+    )
+    return (
+        per_model.select("label", "term", stacked.alias("_s"))
+        .select(F.col("_s.m").alias(model_col), "label", "term", F.col("_s.n").cast("bigint").alias("n"))
+        .filter(F.col("n") > 0)
+    )
+
+
 @dataclass
 class NaiveBayesModel:
     """A fitted model: the count tables plus per-class statistics.

@@ -17,7 +17,7 @@ from textbayes.functions.keys import path_label, path_name, doc_key
 from textbayes.functions.text import legacy_text, lines_to_text, space_tokens, tokens, whitespace_tokens
 from textbayes.operators import checks, evaluation, sketches
 from textbayes.operators.corpus import corpus_documents, path_versions, taxonomy
-from textbayes.operators.model import NaiveBayesModel, combined_counts
+from textbayes.operators.model import NaiveBayesModel, counts_for_models
 from textbayes.operators.ordering import top_n_per_group, with_global_position
 from textbayes.operators.pairing import attach_stats
 from textbayes.operators.scoring import (
@@ -311,30 +311,14 @@ def per_class_precision_recall_job(spark: SparkSession, tables_dir: str) -> Data
 def cross_validated_accuracy_job(spark: SparkSession, tables_dir: str, folds: int = 5) -> DataFrame:
     """k-fold accuracy (fold = bucket mod k); each fold's model is trained on the others.
 
-    The corpus is counted once per fold. The model of fold f is the whole corpus's counts
-    minus fold f's own, so no document is tokenised more than once, however many folds.
+    All k models are counted in one pass over the corpus (one conditional count per
+    model), so no document is tokenised more than once for training, however many folds.
+    Each document is then scored by its own fold's model only.
     """
     run = CorpusRun(spark, tables_dir)
     docs = run.split.withColumn("fold", (F.col("bucket") % folds).cast("bigint"))
-    per_fold = combined_counts(docs, ["fold"])
-    stage = fresh_dir(spark, "fold_counts")
-    per_fold.write.parquet(stage)
-    per_fold = spark.read.parquet(stage)
-    totals = per_fold.groupBy("label", "term").agg(F.sum("n").alias("n_all"))
-    fold_ids = F.array(*[F.lit(f).cast("bigint") for f in range(folds)])
-    own = per_fold.select(F.col("fold").alias("model_fold"), "label", "term", F.col("n").alias("n_own"))
-    # Null terms (document counts) join with <=> so they pair up too.
-    expanded = totals.select(F.explode(fold_ids).alias("model_fold"), "label", "term", "n_all")
-    cond = [
-        expanded["model_fold"] == own["model_fold"],
-        expanded["label"] == own["label"],
-        expanded["term"].eqNullSafe(own["term"]),
-    ]
-    complement = expanded.join(own, cond, "left").select(
-        expanded["model_fold"], expanded["label"], expanded["term"],
-        (F.col("n_all") - F.coalesce(F.col("n_own"), F.lit(0))).cast("bigint").alias("n"),
-    ).filter(F.col("n") > 0)
-    model = NaiveBayesModel.from_combined_counts(complement, keys=["model_fold"])
+    members = {f: F.col("fold") != f for f in range(folds)}
+    model = NaiveBayesModel.from_combined_counts(counts_for_models(docs, "model_fold", members), keys=["model_fold"])
     test = docs.withColumn("model_fold", F.col("fold"))
     preds = predict(model, test, ["path", "label"])
     per_fold_acc = evaluation.accuracy(preds, by=["model_fold"])
@@ -344,23 +328,13 @@ def cross_validated_accuracy_job(spark: SparkSession, tables_dir: str, folds: in
 def learning_curve_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accuracy on the fixed test side (bucket >= 8000) for training shares 0.1 .. 0.8.
 
-    Training sets are nested (bucket < 10000 * share), so the corpus is counted once per
-    share step and each model's counts are running sums over the steps up to its share.
+    The eight nested training sets (bucket < 10000 * share) are counted in one pass, and
+    every test document is tokenised once and scored by all eight models.
     """
     run = CorpusRun(spark, tables_dir)
-    steps = 8
     docs = run.split
-    train = docs.filter(F.col("bucket") < 8000).withColumn("step", (F.floor(F.col("bucket") / 1000) + 1).cast("int"))
-    per_step = combined_counts(train, ["step"])
-    stage = fresh_dir(spark, "step_counts")
-    per_step.write.parquet(stage)
-    per_step = spark.read.parquet(stage)
-    # Each step's counts feed every model from that step up (at most 8 rows per pair).
-    cuts = per_step.select(
-        F.explode(F.sequence(F.col("step"), F.lit(steps))).alias("cut_step"), "label", "term", "n"
-    )
-    counts = cuts.groupBy((F.col("cut_step") * 1000).alias("cut"), "label", "term").agg(F.sum("n").cast("bigint").alias("n"))
-    model = NaiveBayesModel.from_combined_counts(counts, keys=["cut"])
+    members = {1000 * i: F.col("bucket") < 1000 * i for i in range(1, 9)}
+    model = NaiveBayesModel.from_combined_counts(counts_for_models(docs, "cut", members), keys=["cut"])
     test = docs.filter(F.col("bucket") >= 8000).select("path", "label", "text")
     preds = predict(model, test, ["path", "label"], across_models=True)
     acc = evaluation.accuracy(preds, by=["cut"])
