@@ -87,6 +87,16 @@ def sentinel_salts(spark) -> int:
 
 # Sentinel terms start with a space, which no token of either tokenizer can contain.
 SENTINEL_PREFIX = " "
+# The most frequent model terms whose join rows are spread over salts; the list is
+# bounded by this size, so it can always be broadcast.
+HOT_TERMS = 1024
+
+
+def hot_terms(model: NaiveBayesModel, n: int = HOT_TERMS) -> DataFrame:
+    """The model's ``n`` most frequent terms (at most ``n`` rows): the keys that would
+    otherwise pile up in one task of the scoring join."""
+    totals = model.term_counts.groupBy("term").agg(F.sum("n").alias("_n_all"))
+    return totals.orderBy(F.col("_n_all").desc(), F.col("term")).limit(n).select("term", F.lit(True).alias("_hot"))
 
 
 def score_documents(
@@ -132,7 +142,18 @@ def score_documents(
     ).select(*keys, F.concat(F.lit(SENTINEL_PREFIX), F.col("_salt").cast("string")).alias("term"), "candidate", "w_tf", "w_len")
     weights = term_weights.unionByName(class_weights)
 
-    parts = tf.join(weights, doc_keys + ["term"]).select(
+    # Hot terms: each document row takes one of the salts, each class row is repeated for
+    # every salt, so a word found in most documents is spread over many join tasks.
+    hot = F.broadcast(hot_terms(model))
+    tf = tf.join(hot, "term", "left").withColumn(
+        "_salt", F.when(F.col("_hot"), F.pmod(F.xxhash64(*[F.col(c) for c in doc_keys + ids]), F.lit(salts))).otherwise(0)
+    ).drop("_hot")
+    weights = weights.join(hot, "term", "left").withColumn(
+        "_salt",
+        F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))),
+    ).drop("_hot")
+
+    parts = tf.join(weights, doc_keys + ["term", "_salt"]).select(
         *keys, *ids, "candidate", (F.col("tf") * F.col("w_tf") + F.col("n_tokens") * F.col("w_len")).alias("part")
     )
     return parts.groupBy(*keys, *ids, "candidate").agg(F.sum("part").alias("score"))
