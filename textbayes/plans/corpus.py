@@ -134,7 +134,7 @@ def tokenize_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def tokenize_space_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document's tokens under the single-space rule of the original jobs."""
+    """Every document's tokens under the legacy single-space rule."""
     docs = CorpusRun(spark, tables_dir).documents.filter(F.col("text").isNotNull())
     return _token_rows(docs, space_tokens("text"))
 
@@ -247,7 +247,7 @@ def class_posteriors_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def predict_by_doc_name_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Predictions grouped by file name alone, as the original job did: the single best
+    """Predictions grouped by file name alone, as legacy outputs were: the single best
     (document, class) score among same-named test documents wins."""
     run = CorpusRun(spark, tables_dir)
     names = run.test.filter(F.col("text").isNotNull()).select("path", "doc_name")
