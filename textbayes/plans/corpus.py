@@ -250,10 +250,9 @@ def predict_by_doc_name_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predictions grouped by file name alone, as legacy outputs were: the single best
     (document, class) score among same-named test documents wins."""
     run = CorpusRun(spark, tables_dir)
-    names = run.test.filter(F.col("text").isNotNull()).select("path", "doc_name")
-    scores = run.scores().join(names, "path")
-    best = best_class(scores, "doc_name")
-    counts = names.groupBy("doc_name").agg(F.count(F.lit(1)).alias("n_docs"))
+    scores = score_documents(run.model, run.test, ["path", "doc_name"])
+    best = best_class(scores.drop("path"), "doc_name")
+    counts = run.test.filter(F.col("text").isNotNull()).groupBy("doc_name").agg(F.count(F.lit(1)).alias("n_docs"))
     return best.join(counts, "doc_name").select("doc_name", F.col("best").alias("predicted"), "n_docs")
 
 

@@ -81,18 +81,24 @@ def stream_classify(spark: SparkSession, source: str, model_path: str, sink: str
     ``<sink>/batch_id=<n>``. Returns the sink's predictions.
     """
     model = NaiveBayesModel.load(spark, model_path)
+    # Kept for the stream's lifetime; every batch's plan reads the cached tables.
+    cached = [model.term_counts.persist(), model.class_stats.persist()]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(classify_batch(model, batch), sink, batch_id)
 
-    query = (
-        deduplicate(read_incoming(spark, source))
-        .writeStream.foreachBatch(handle)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    _run(query)
+    try:
+        query = (
+            deduplicate(read_incoming(spark, source))
+            .writeStream.foreachBatch(handle)
+            .option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True)
+            .start()
+        )
+        _run(query)
+    finally:
+        for df in cached:
+            df.unpersist()
     return spark.read.schema(PREDICTION_SCHEMA).parquet(sink)
 
 
