@@ -136,3 +136,16 @@ def test_scoring_plan_has_no_cartesian_product_or_python(spark, golden):
     plan = predict(golden, test, "doc_id")._jdf.queryExecution().executedPlan().toString()
     for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
         assert bad not in plan
+
+
+def test_salted_shuffle_path_scores_the_same(spark, golden, monkeypatch):
+    import textbayes.operators.scoring as scoring
+
+    test = spark.createDataFrame([(t[0], t[1]) for t in TEST] + [("n", None)], "doc_id string, text string")
+    broadcast = {(r.doc_id, r.candidate): r.score for r in score_documents(golden, test, "doc_id").collect()}
+    monkeypatch.setattr(scoring, "weights_fit_broadcast", lambda model: False)
+    monkeypatch.setattr(scoring, "HOT_TERMS", 2)
+    salted = {(r.doc_id, r.candidate): r.score for r in scoring.score_documents(golden, test, "doc_id").collect()}
+    assert salted.keys() == broadcast.keys()
+    for k, v in broadcast.items():
+        assert salted[k] == pytest.approx(v, abs=1e-12)

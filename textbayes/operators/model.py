@@ -300,6 +300,12 @@ class NaiveBayesModel:
             path=path,
         )
 
+    def term_rows(self) -> int:
+        """Number of stored (class, term) pairs, counted once per model object."""
+        if not hasattr(self, "_term_rows"):
+            self._term_rows = self.term_counts.count()
+        return self._term_rows
+
     def vocabulary(self) -> DataFrame:
         """Distinct training terms (keys..., term)."""
         if self.path:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from textbayes.functions.text import tokens
 from textbayes.operators.model import NaiveBayesModel
+from textbayes.operators.limits import MAX_BROADCAST_TERM_ROWS
 from textbayes.operators.pairing import pair_with
 
 # Scores are compared after rounding to this many decimals, so that summation noise
@@ -92,6 +93,12 @@ SENTINEL_PREFIX = " "
 HOT_TERMS = 1024
 
 
+def weights_fit_broadcast(model: NaiveBayesModel) -> bool:
+    """Whether the model's term weights may be broadcast: their counted row number is
+    within MAX_BROADCAST_TERM_ROWS."""
+    return model.term_rows() <= MAX_BROADCAST_TERM_ROWS
+
+
 def hot_terms(model: NaiveBayesModel, n: int = HOT_TERMS) -> DataFrame:
     """The model's ``n`` most frequent terms (at most ``n`` rows): the keys that would
     otherwise pile up in one task of the scoring join."""
@@ -142,16 +149,22 @@ def score_documents(
     ).select(*keys, F.concat(F.lit(SENTINEL_PREFIX), F.col("_salt").cast("string")).alias("term"), "candidate", "w_tf", "w_len")
     weights = term_weights.unionByName(class_weights)
 
-    # Hot terms: each document row takes one of the salts, each class row is repeated for
-    # every salt, so a word found in most documents is spread over many join tasks.
-    hot = F.broadcast(hot_terms(model))
-    tf = tf.join(hot, "term", "left").withColumn(
-        "_salt", F.when(F.col("_hot"), F.pmod(F.xxhash64(*[F.col(c) for c in doc_keys + ids]), F.lit(salts))).otherwise(0)
-    ).drop("_hot")
-    weights = weights.join(hot, "term", "left").withColumn(
-        "_salt",
-        F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))),
-    ).drop("_hot")
+    if weights_fit_broadcast(model):
+        # Small model (size checked): every task gets the weights; nothing is shuffled
+        # by term, so no key can be hot.
+        tf = tf.withColumn("_salt", F.lit(0))
+        weights = F.broadcast(weights.withColumn("_salt", F.lit(0)))
+    else:
+        # Hot terms: each document row takes one of the salts, each class row is repeated
+        # for every salt, so a word found in most documents is spread over many tasks.
+        hot = F.broadcast(hot_terms(model, HOT_TERMS))
+        tf = tf.join(hot, "term", "left").withColumn(
+            "_salt", F.when(F.col("_hot"), F.pmod(F.xxhash64(*[F.col(c) for c in doc_keys + ids]), F.lit(salts))).otherwise(0)
+        ).drop("_hot")
+        weights = weights.join(hot, "term", "left").withColumn(
+            "_salt",
+            F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))),
+        ).drop("_hot")
 
     parts = tf.join(weights, doc_keys + ["term", "_salt"]).select(
         *keys, *ids, "candidate", (F.col("tf") * F.col("w_tf") + F.col("n_tokens") * F.col("w_len")).alias("part")
