@@ -45,61 +45,6 @@ TOKEN_TOTALS = "token_totals"
 CLASS_COLUMNS = ("label", "n_docs", "n_tokens", "n_terms", "total_docs", "vocab_size", "tokenizer")
 
 
-def _key_fields(schema: T.StructType, keys: list[str]) -> list[T.StructField]:
-    return [schema[k] for k in keys]
-
-
-def class_doc_counts(docs: DataFrame, keys: list[str] = (), label_col: str = "label", text_col: str = "text") -> DataFrame:
-    """N_c: training documents per class (null texts left out; empty ones and copies count)."""
-    keys = list(keys)
-    return (
-        docs.filter(F.col(text_col).isNotNull())
-        .groupBy(*keys, F.col(label_col).alias("label"))
-        .agg(F.count(F.lit(1)).alias("n_docs"))
-    )
-
-
-def doc_tokens(
-    docs: DataFrame, keys: list[str] = (), label_col: str = "label", text_col: str = "text", tokenizer: str = "whitespace"
-) -> DataFrame:
-    """One row per training token: (keys..., label, term)."""
-    keys = list(keys)
-    return docs.filter(F.col(text_col).isNotNull()).select(
-        *keys, F.col(label_col).alias("label"), F.explode(tokens(text_col, tokenizer)).alias("term")
-    )
-
-
-def class_term_counts(
-    docs: DataFrame, keys: list[str] = (), label_col: str = "label", text_col: str = "text", tokenizer: str = "whitespace"
-) -> DataFrame:
-    """n_ct: occurrences of each observed (class, term) pair. Partial counts are combined
-    map-side, so even a class holding most of the corpus shuffles one row per distinct
-    term per task."""
-    keys = list(keys)
-    return doc_tokens(docs, keys, label_col, text_col, tokenizer).groupBy(*keys, "label", "term").agg(
-        F.count(F.lit(1)).alias("n")
-    )
-
-
-def _read_counts(spark: SparkSession, path: str, keys: list[str]) -> tuple[DataFrame, DataFrame]:
-    """The saved document counts (keys..., label, n_docs) and term counts (keys..., label, term, n)."""
-    schema = spark.read.parquet(f"{path}/{COUNTS}").schema
-    key_fields = [schema[k] for k in keys]
-    doc_schema = T.StructType(key_fields + [T.StructField("label", T.StringType()), T.StructField("n", T.LongType())])
-    term_schema = T.StructType(
-        key_fields + [T.StructField("label", T.StringType()), T.StructField("term", T.StringType()), T.StructField("n", T.LongType())]
-    )
-
-    def part(kind: str, part_schema: T.StructType) -> DataFrame:
-        folder = f"{path}/{COUNTS}/kind={kind}"
-        if path_exists(spark, folder):
-            return spark.read.schema(part_schema).parquet(folder)
-        return spark.createDataFrame([], part_schema)
-
-    docs = part(DOC_COUNTS, doc_schema).select(*keys, "label", F.col("n").alias("n_docs"))
-    return docs, part(TERM_COUNTS, term_schema)
-
-
 def combined_counts(
     docs: DataFrame, group_cols=(), label_col: str = "label", text_col: str = "text", tokenizer: str = "whitespace"
 ) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textbayes.functions.keys import path_label, path_name, doc_key
-from textbayes.functions.text import legacy_text, lines_to_text, space_tokens, tokens, whitespace_tokens
+from textbayes.functions.text import legacy_text, lines_to_text, space_tokens, whitespace_tokens
 from textbayes.operators import checks, evaluation, sketches
 from textbayes.operators.corpus import corpus_documents, path_versions, taxonomy
 from textbayes.operators.model import NaiveBayesModel, counts_for_models
