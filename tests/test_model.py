@@ -149,3 +149,13 @@ def test_salted_shuffle_path_scores_the_same(spark, golden, monkeypatch):
     assert salted.keys() == broadcast.keys()
     for k, v in broadcast.items():
         assert salted[k] == pytest.approx(v, abs=1e-12)
+
+
+def test_training_plan_is_jvm_only_with_partial_aggregation(spark):
+    from textbayes.operators.model import combined_counts
+
+    train = spark.createDataFrame(TRAIN, "doc_id string, label string, text string")
+    plan = combined_counts(train)._jdf.queryExecution().executedPlan().toString()
+    for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
+        assert bad not in plan
+    assert "partial_count" in plan
