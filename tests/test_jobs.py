@@ -175,3 +175,19 @@ def test_scoring_across_models_equals_pairing_each_model(spark, tables_dir):
     for k, (p, s) in want.items():
         assert got[k][0] == p
         assert (s is None and got[k][1] is None) or got[k][1] == pytest.approx(s, abs=1e-9)
+
+
+def test_path_issue_counts_match_rows(spark, tables_dir):
+    import os
+    import tempfile
+
+    from textbayes.operators import checks
+    from textbayes.sources.tables import Tables
+
+    t = Tables(spark, tables_dir)
+    issues = checks.path_layout_issues(t.corpus_files(), t.class_catalog())
+    target = os.path.join(tempfile.mkdtemp(prefix="textbayes-q-"), "q")
+    counts = checks.quarantine_with_counts(issues, target)
+    rows = issues.groupBy("issue").count().collect()
+    assert {r.issue: r["count"] for r in rows} == {k: v for k, v in counts.items() if v}
+    assert spark.read.parquet(target).count() == sum(v for k, v in counts.items() if k != "ok")

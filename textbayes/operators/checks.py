@@ -50,6 +50,20 @@ def path_layout_issues(files: DataFrame, catalog: DataFrame, root: str = "/corpu
     return joined.select("file_id", "path", issue.alias("issue"))
 
 
+PATH_ISSUES = ("superseded", "unreadable", "layout", "retired", "empty", "ok")
+
+
+def quarantine_with_counts(issues: DataFrame, target: str, kinds=PATH_ISSUES) -> dict:
+    """Write the rows whose issue is not 'ok' to ``target`` and return the number of rows
+    per issue, counted while the quarantine is written (no second pass)."""
+    from pyspark.sql import Observation
+
+    obs = Observation("issues")
+    observed = issues.observe(obs, *[F.count(F.when(F.col("issue") == k, 1)).alias(k) for k in kinds])
+    observed.filter(F.col("issue") != "ok").write.mode("errorifexists").parquet(target)
+    return dict(obs.get)
+
+
 def packed_key_issues(records: DataFrame) -> DataFrame:
     """The first problem of every packed record, or 'ok': 'no_separator', 'extra_separator',
     'null_text', 'duplicate_key' (another record has the same key). Returns container,

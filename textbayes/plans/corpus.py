@@ -287,9 +287,12 @@ def train_and_classify_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     Writes the model tables, the predictions as 'doc_key TAB predicted' lines and as a
     table, and counts documents read and predictions written.
     """
+    import logging
+
     from textbayes.plans.pipeline import run_corpus_pipeline
 
     out = run_corpus_pipeline(spark, Tables(spark, tables_dir).corpus_files(), fresh_dir(spark, "train_and_classify"))
+    logging.getLogger(__name__).info("train_and_classify: %s", out.counts)
     return out.predictions.select("path", "label", "predicted")
 
 
@@ -389,11 +392,13 @@ def corpus_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def path_layout_validation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First problem of every listed file; problem rows are also written to a quarantine
-    table and counted per issue."""
+    table, and the number of files per issue is logged."""
+    import logging
+
     t = Tables(spark, tables_dir)
     issues = checks.path_layout_issues(t.corpus_files(), t.class_catalog())
-    target = fresh_dir(spark, "path_layout_quarantine")
-    issues.filter(F.col("issue") != "ok").write.mode("errorifexists").parquet(target)
+    counts = checks.quarantine_with_counts(issues, fresh_dir(spark, "path_layout_quarantine"))
+    logging.getLogger(__name__).info("corpus files per issue: %s", counts)
     return issues
 
 
