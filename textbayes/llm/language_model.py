@@ -156,7 +156,7 @@ def learn_weights(histogram: np.ndarray, even: float) -> np.ndarray:
     for bucket, counts in enumerate(histogram):
         for _ in range(ROUNDS if counts.any() else 0):
             each = weights[bucket][:, None, None] * parts
-            weights[bucket] = np.maximum((each / each.sum(0) * counts).sum((1, 2)) / counts.sum(), 1e-6)
+            weights[bucket] = (each / each.sum(0) * counts).sum((1, 2)) + 1  # no estimate is ruled out
             weights[bucket] /= weights[bucket].sum()
     weights[0] = [0.0, *(weights[0][1:] / weights[0][1:].sum())]
     return weights
@@ -221,6 +221,9 @@ def score_texts(documents: DataFrame) -> DataFrame:
         histogram[row.cell] = row.n
     weights = learn_weights(histogram.reshape(CONTEXT_BUCKETS, BINS, BINS), even)
 
+    if not tokens:
+        weights[:] = [0.0, 0.0, 1.0]
+
     def scores(chunk_rows: pd.DataFrame, counts: pd.DataFrame) -> pd.DataFrame:
         one, pair, context, word = counts_of(chunk_rows, counts)
         after, overall = _estimates(pair, context, word, tokens)

@@ -188,9 +188,8 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select("doc_id", "component", F.least("own", "other").alias("row"), F.greatest("own", "other").alias("column"))
     )
-    links = docs.join(tasks, "doc_id").groupBy("component", "row", "column").applyInPandas(
-        lambda rows: _confirmed(rows), "a long, b long"
-    )
+    members = docs.hint("merge").join(tasks, "doc_id").groupBy("component", "row", "column")
+    links = saved(members.applyInPandas(lambda rows: _confirmed(rows), "a long, b long"), "confirmed-links")
     copies = filled.select("doc_id", "key_a", "key_b").join(
         sets.select("key_a", "key_b", F.col("doc_id").alias("first_id")), ["key_a", "key_b"]
     )

@@ -8,15 +8,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textbayes.llm import (
+    decontamination,
     language_model,
     license_scan,
     line_dedup,
+    main_text,
     near_duplicates,
     packing,
+    quality,
     secret_scan,
     vector_search,
 )
-from textbayes.llm.tables import read_table
+from textbayes.llm.tables import read_table, saved, unused_names
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -61,9 +64,14 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return vector_search.top_k(vectors, vectors.where("id % 100 = 0"))
 
 
+def packed(documents: DataFrame) -> DataFrame:
+    """``documents`` cut into pieces and packed into training windows; TOKENIZER_DIR holds the tokenizer."""
+    return packing.pack(documents, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+
+
 def packed_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document cut into pieces and packed into training windows; TOKENIZER_DIR holds the tokenizer."""
-    return packing.pack(read_table(spark, tables_dir, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    """Every document's pieces in training windows."""
+    return packed(read_table(spark, tables_dir, "documents"))
 
 
 def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -71,3 +79,60 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
     docs = read_table(spark, tables_dir, "documents").withColumn("trained", ~held_out)
     return language_model.score_texts(docs).withColumn("held_out", held_out)
+
+
+def _labelled(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
+    labels = read_table(spark, tables_dir, "labels").select("doc_id", F.col("quality").alias("good"))
+    return documents.select("doc_id", "text").join(labels, "doc_id")
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality of each document, learned from the labels of four fifths of them."""
+    docs = read_table(spark, tables_dir, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    model = quality.train_quality(_labelled(spark, docs, tables_dir).where(~held_out))
+    scored = quality.score_quality(docs.select("doc_id", "text"), model)
+    return scored.select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= quality.ACCEPTED).cast("int").alias("predicted")
+    )
+
+
+def benchmark_passages_in_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold benchmark items, with the item and the place."""
+    return decontamination.find_benchmark_passages(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def good_documents(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
+    """Rows of ``documents`` that a model learned from all labels accepts."""
+    model = quality.train_quality(_labelled(spark, documents, tables_dir))
+    (score,) = unused_names(documents, "score")
+    return quality.score_quality(documents, model, score).where(F.col(score) >= quality.ACCEPTED).select(documents.columns)
+
+
+def documents_without_repeated_lines(documents: DataFrame) -> DataFrame:
+    """``documents`` after line deduplication, with n_chars following the text; rows that lose all their lines go."""
+    cleaned = line_dedup.drop_repeated_lines(documents).where("n_dropped < n_lines")
+    if "n_chars" in documents.columns:
+        cleaned = cleaned.withColumn("n_chars", F.char_length("text").cast(documents.schema["n_chars"].dataType))
+    return cleaned.select(documents.columns)
+
+
+def distinct_documents(documents: DataFrame) -> DataFrame:
+    """``documents`` with one row of each group of near duplicates; rows without doc_id stay."""
+    groups = near_duplicates.near_duplicate_groups(documents)
+    repeated = groups.groupBy("doc_id").agg(F.max("kept").alias("stays"), F.count("*").alias("rows"))
+    repeated = saved(repeated.where("doc_id is not null and (not stays or rows > 1)"), "copies")
+    kept = documents.join(repeated.select("doc_id"), "doc_id", "left_anti").select(documents.columns)
+    again = documents.join(repeated.where("stays").select("doc_id"), "doc_id", "left_semi").select(documents.columns)
+    return kept.union(again.dropDuplicates(["doc_id"]))
+
+
+def documents_without_benchmark_passages(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
+    """Rows of ``documents`` in which no benchmark item was found."""
+    leaks = decontamination.find_benchmark_passages(documents, read_table(spark, tables_dir, "benchmark"))
+    return documents.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(documents.columns)
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of each web page."""
+    return main_text.extract_main_text(read_table(spark, tables_dir, "pages"), main_text.train_blocks())

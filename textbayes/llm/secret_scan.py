@@ -59,12 +59,17 @@ def train_character_models(samples: DataFrame) -> list[float]:
     characters are place 0. The counts are aggregated by Spark; at most 67 x 67 pairs reach the driver.
     """
     size = len(ALPHABET) + 1
-    counts = {True: [1.0] * size * size, False: [1.0] * size * size}
+    counts = {True: [0.0] * size * size, False: [0.0] * size * size}
     for row in _pairs(samples).groupBy("secret", _code(F.col("pair"), 1).alias("a"), _code(F.col("pair"), 2).alias("b")).count().collect():
-        counts[row.secret][size * row.a + row.b] += row["count"]
+        counts[row.secret][size * row.a + row.b] = row["count"]
+
     def logs(flat: list[float]) -> list[float]:
+        """Log probabilities of the second character; rare first characters lean on the overall shares."""
+        overall = [sum(flat[b::size]) + 1 for b in range(size)]
+        overall = [n / sum(overall) for n in overall]
         rows = [flat[i : i + size] for i in range(0, size * size, size)]
-        return [math.log(n / sum(row)) for row in rows for n in row]
+        return [math.log((n + 10 * share) / (sum(row) + 10)) for row in rows for n, share in zip(row, overall)]
+
     return [x - y for x, y in zip(logs(counts[True]), logs(counts[False]))]
 
 
