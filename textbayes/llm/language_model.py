@@ -217,7 +217,8 @@ def score_texts(documents: DataFrame) -> DataFrame:
 
     by_chunk = chunks.groupBy("chunk").cogroup(counted.groupBy("chunk"))
     histogram = np.zeros(CONTEXT_BUCKETS * BINS * BINS)
-    for row in by_chunk.applyInPandas(lambda a, b: deleted(a, b), "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).collect():
+    cells = by_chunk.applyInPandas(lambda a, b: deleted(a, b), "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n"))
+    for row in saved(cells, "deleted-counts").collect():
         histogram[row.cell] = row.n
     weights = learn_weights(histogram.reshape(CONTEXT_BUCKETS, BINS, BINS), even)
 
