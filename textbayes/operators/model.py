@@ -19,6 +19,8 @@ short lineage and survives lost executors.
 
 from __future__ import annotations
 
+import time
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -42,6 +44,8 @@ DOC_COUNTS = "doc_counts"
 TERM_COUNTS = "term_counts"
 VOCABULARY = "vocabulary"
 TOKEN_TOTALS = "token_totals"
+# One row for each complete version of a saved model; the newest one counts.
+PUBLISHED = "published"
 CLASS_COLUMNS = ("label", "n_docs", "n_tokens", "n_terms", "total_docs", "vocab_size", "tokenizer")
 
 
@@ -186,10 +190,16 @@ class NaiveBayesModel:
         cls, counts: DataFrame, keys: list[str], tokenizer: str, path: str | None, overwrite: bool, require_docs: bool
     ) -> "NaiveBayesModel":
         """Write combined counts (null term = document count) as the doc_counts and
-        term_counts tables, then the vocabulary and the per-class token totals."""
+        term_counts tables, then the vocabulary and the per-class token totals.
+
+        Every save writes a version folder of its own and publishes it last, so a save that
+        fails or stops half-way leaves the model published before it in place."""
         spark = counts.sparkSession
-        path = path or fresh_dir(spark, "model")
-        mode = "overwrite" if overwrite else "errorifexists"
+        root = path or fresh_dir(spark, "model")
+        if not overwrite and path_exists(spark, f"{root}/{PUBLISHED}"):
+            raise FileExistsError(f"{root} holds a model; pass overwrite=True to replace it")
+        version = f"version-{uuid.uuid4().hex[:12]}"
+        path, mode = f"{root}/{version}", "errorifexists"
         kind = F.when(F.col("term").isNull(), F.lit(DOC_COUNTS)).otherwise(F.lit(TERM_COUNTS))
         # Totals are observed while the tables are written, so they cost no extra pass.
         doc_obs = Observation("doc_counts")
@@ -232,6 +242,8 @@ class NaiveBayesModel:
             F.lit(tokenizer).alias("tokenizer"),
         )
         classes.write.mode(mode).parquet(f"{path}/{TOKEN_TOTALS}")
+        published = spark.range(1).select(F.lit(version).alias("version"), F.lit(time.time_ns()).alias("published_at"))
+        published.write.mode("append").parquet(f"{root}/{PUBLISHED}")
         return cls(
             spark=spark,
             doc_counts=doc_counts,
@@ -245,11 +257,13 @@ class NaiveBayesModel:
     # ----------------------------------------------------------------- storage
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "NaiveBayesModel":
-        """Load a saved model from its tables alone.
+        """Load the model last published under ``path`` from its tables alone.
 
         The per-class table (token_totals) records the tokenizer; any column beyond the
         known per-class ones is a sub-model key.
         """
+        newest = spark.read.parquet(f"{path}/{PUBLISHED}").orderBy(F.desc("published_at"), "version").first()
+        path = f"{path}/{newest.version}"
         classes = spark.read.parquet(f"{path}/{TOKEN_TOTALS}")
         keys = [c for c in classes.columns if c not in CLASS_COLUMNS]
         first = classes.select("tokenizer").limit(1).collect()

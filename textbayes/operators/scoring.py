@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from textbayes.functions.text import tokens
 from textbayes.operators.model import NaiveBayesModel
-from textbayes.operators.limits import MAX_BROADCAST_TERM_ROWS
+from textbayes.operators.limits import MAX_BROADCAST_BYTES, MAX_BROADCAST_TERM_ROWS
 from textbayes.operators.pairing import pair_with
 
 # Scores are compared after rounding to this many decimals, so that summation noise
@@ -80,10 +80,8 @@ def document_class_grid(model: NaiveBayesModel, doc_rows: DataFrame, id_cols, ca
     )
 
 
-def sentinel_salts(spark) -> int:
-    """How many salted sentinel keys carry document lengths into the term join: a few per
-    shuffle partition, so that no join task receives more than its share of documents."""
-    return max(64, 4 * int(spark.conf.get("spark.sql.shuffle.partitions")))
+# The most copies of a hot term's weights, and of the candidates, in a shuffled join.
+MAX_SALTS = 64
 
 
 # Sentinel terms start with a space, which no token of either tokenizer can contain.
@@ -94,16 +92,23 @@ HOT_TERMS = 1024
 
 
 def weights_fit_broadcast(model: NaiveBayesModel) -> bool:
-    """Whether the model's term weights may be broadcast: their counted row number is
-    within MAX_BROADCAST_TERM_ROWS."""
-    return model.term_rows() <= MAX_BROADCAST_TERM_ROWS
+    """Whether the weights of all (class, term) pairs and classes may be broadcast: their
+    counted rows and their estimated bytes are within the bounds of ``limits``."""
+    rows = model.term_rows()
+    if rows > MAX_BROADCAST_TERM_ROWS:
+        return False
+    size = model.term_counts.agg(F.sum(F.octet_length("term") + F.octet_length("label"))).first()[0] or 0
+    return size + 64 * (rows + model.class_stats.count()) <= MAX_BROADCAST_BYTES
 
 
 def hot_terms(model: NaiveBayesModel, n: int = HOT_TERMS) -> DataFrame:
-    """The model's ``n`` most frequent terms (at most ``n`` rows): the keys that would
-    otherwise pile up in one task of the scoring join."""
+    """(term, _salts) for the model's ``n`` most frequent terms, at most ``n`` rows: the keys
+    that would pile up in one task of a shuffled join. A term gets a salt for each thousandth
+    of all occurrences it has, up to ``MAX_SALTS``."""
     totals = model.term_counts.groupBy("term").agg(F.sum("n").alias("_n_all"))
-    return totals.orderBy(F.col("_n_all").desc(), F.col("term")).limit(n).select("term", F.lit(True).alias("_hot"))
+    total = model.class_stats.agg(F.sum("n_tokens")).first()[0] or 1
+    salts = F.least(F.lit(MAX_SALTS), F.ceil(F.col("_n_all") * 1000 / total)).cast("int")
+    return totals.orderBy(F.col("_n_all").desc(), F.col("term")).limit(n).select("term", salts.alias("_salts"))
 
 
 def score_documents(
@@ -125,7 +130,8 @@ def score_documents(
     """
     ids, keys = _ids(id_cols), model.keys
     doc_keys = [] if across_models else keys
-    salts = sentinel_salts(docs.sparkSession)
+    broadcast = weights_fit_broadcast(model)
+    salts = 1 if broadcast else MAX_SALTS
     salt = F.pmod(F.xxhash64(*[F.col(c) for c in doc_keys + ids]), F.lit(salts))
     sentinel = F.concat(F.lit(SENTINEL_PREFIX), salt.cast("string"))
     toks = docs.filter(F.col(text_col).isNotNull()).select(*doc_keys, *ids, tokens(text_col, model.tokenizer).alias("_toks"))
@@ -135,7 +141,6 @@ def score_documents(
         F.size("_toks").cast("bigint").alias("n_tokens"),
         F.explode(F.concat(F.array(sentinel), F.col("_toks"))).alias("term"),
     )
-    tf = rows.groupBy(*doc_keys, *ids, "term").agg(F.count(F.lit(1)).alias("tf"), F.max("n_tokens").alias("n_tokens"))
 
     term_weights = model.term_weights().select(
         *keys, "term", F.col("label").alias("candidate"), F.col("log_count").alias("w_tf"), F.lit(0.0).alias("w_len")
@@ -149,22 +154,23 @@ def score_documents(
     ).select(*keys, F.concat(F.lit(SENTINEL_PREFIX), F.col("_salt").cast("string")).alias("term"), "candidate", "w_tf", "w_len")
     weights = term_weights.unionByName(class_weights)
 
-    if weights_fit_broadcast(model):
-        # Small model (size checked): every task gets the weights; nothing is shuffled
-        # by term, so no key can be hot.
-        tf = tf.withColumn("_salt", F.lit(0))
+    if broadcast:
+        # Small model (size checked): each token meets the weights in the task that read it,
+        # and only sums per document and class are shuffled.
+        tf = rows.select(*doc_keys, *ids, "term", F.lit(1).alias("tf"), "n_tokens", F.lit(0).alias("_salt"))
         weights = F.broadcast(weights.withColumn("_salt", F.lit(0)))
     else:
         # Hot terms: each document row takes one of the salts, each class row is repeated
         # for every salt, so a word found in most documents is spread over many tasks.
         hot = F.broadcast(hot_terms(model, HOT_TERMS))
+        tf = rows.groupBy(*doc_keys, *ids, "term").agg(F.count(F.lit(1)).alias("tf"), F.max("n_tokens").alias("n_tokens"))
         tf = tf.join(hot, "term", "left").withColumn(
-            "_salt", F.when(F.col("_hot"), F.pmod(F.xxhash64(*[F.col(c) for c in doc_keys + ids]), F.lit(salts))).otherwise(0)
-        ).drop("_hot")
+            "_salt", F.when(F.col("_salts").isNotNull(), F.pmod(F.xxhash64(*[F.col(c) for c in doc_keys + ids]), F.col("_salts"))).otherwise(0)
+        ).drop("_salts")
         weights = weights.join(hot, "term", "left").withColumn(
             "_salt",
-            F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))),
-        ).drop("_hot")
+            F.explode(F.when(F.col("_salts").isNotNull(), F.sequence(F.lit(0), F.col("_salts") - 1)).otherwise(F.array(F.lit(0)))),
+        ).drop("_salts")
 
     parts = tf.join(weights, doc_keys + ["term", "_salt"]).select(
         *keys, *ids, "candidate", (F.col("tf") * F.col("w_tf") + F.col("n_tokens") * F.col("w_len")).alias("part")

@@ -246,32 +246,26 @@ def class_posteriors_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return class_posteriors(CorpusRun(spark, tables_dir).scores(), "path")
 
 
-def predict_by_doc_name_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Predictions grouped by file name alone, as legacy outputs were: the single best
-    (document, class) score among same-named test documents wins."""
-    run = CorpusRun(spark, tables_dir)
+def predictions_by_name(run: CorpusRun) -> DataFrame:
+    """The single best (document, class) score among same-named test documents wins."""
     scores = score_documents(run.model, run.test, ["path", "doc_name"])
     best = best_class(scores.drop("path"), "doc_name")
     counts = run.test.filter(F.col("text").isNotNull()).groupBy("doc_name").agg(F.count(F.lit(1)).alias("n_docs"))
     return best.join(counts, "doc_name").select("doc_name", F.col("best").alias("predicted"), "n_docs")
 
 
+def predict_by_doc_name_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predictions grouped by file name alone, as legacy outputs were."""
+    return predictions_by_name(CorpusRun(spark, tables_dir))
+
+
 def run_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents read and rows emitted by prediction per document and per file name."""
     run = CorpusRun(spark, tables_dir)
-    test = run.test
-    docs_in = test.agg(
-        F.count(F.lit(1)).alias("docs_in"),
-        F.count_distinct(F.when(F.col("text").isNotNull(), F.col("doc_name"))).alias("names"),
-    )
-    return docs_in.select(
-        F.explode(
-            F.array(
-                F.struct(F.lit("doc").alias("mode"), F.col("docs_in"), F.col("docs_in").alias("rows_out")),
-                F.struct(F.lit("doc_name").alias("mode"), F.col("docs_in"), F.col("names").alias("rows_out")),
-            )
-        ).alias("r")
-    ).select("r.mode", "r.docs_in", "r.rows_out")
+    outputs = {"doc": predict(run.model, run.test, ["path"]), "doc_name": predictions_by_name(run)}
+    docs_in = run.test.select("path").count()
+    rows = [(mode, docs_in, output.count()) for mode, output in outputs.items()]
+    return spark.createDataFrame(rows, "mode string, docs_in bigint, rows_out bigint")
 
 
 def unknown_term_share_job(spark: SparkSession, tables_dir: str) -> DataFrame:

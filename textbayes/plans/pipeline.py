@@ -2,8 +2,8 @@
 
 Steps: read the listing with its fixed schema, resolve current files, split by hash of
 the path, fit and save the model tables, predict the test side, and write predictions
-as 'doc_key TAB predicted' text and as a table. Documents read and predictions written
-are counted while the outputs are written (no extra pass over the data).
+as 'doc_key TAB predicted' text and as a table. Documents read are counted in the input
+and predictions in the output, so the two figures differ when one is lost.
 """
 
 from __future__ import annotations
@@ -44,9 +44,8 @@ def run_corpus_pipeline(spark: SparkSession, files: DataFrame, target: str, over
     obs = Observation("predictions")
     observed = written.observe(
         obs,
-        F.count(F.lit(1)).alias("documents_read"),
         F.count(F.lit(1)).alias("predictions_written"),
         F.count(F.when(F.col("predicted").isNotNull(), 1)).alias("documents_scored"),
     )
     prediction_lines(observed).write.mode(mode).text(f"{target}/predictions_text")
-    return PipelineResult(model, written, dict(obs.get), target)
+    return PipelineResult(model, written, {"documents_read": test.select("path").count(), **obs.get}, target)

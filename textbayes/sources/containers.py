@@ -1,7 +1,7 @@
 """Packed containers: many small documents compacted into keyed (class:file, text) records.
 
 The default container is Parquet (key, text); the SequenceFile layout of (Text, Text)
-records is also written and read for exchange with Hadoop tools. Reading splits each key
+records is also written and read for exchange with older tools. Reading splits each key
 into class and file name at the first ':'.
 """
 

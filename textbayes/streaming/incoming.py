@@ -1,8 +1,9 @@
 """Streaming classification of incoming documents.
 
-Messages are delivered at least once; a redelivered message repeats its whole row,
-``sent_at`` included. Deduplication keys on (msg_id, sent_at) under a watermark on
-``sent_at``, so its state is dropped once no further copy can arrive in time.
+Messages are delivered at least once and in any order. Deduplication keys on ``msg_id``
+alone and keeps every id seen, so a late first delivery is never taken for an old copy. The
+state is one row for each id, spread over the shuffle partitions; for long streams, use
+Spark's RocksDB state store, which keeps it on disk.
 
 Classification runs in ``foreachBatch`` with a model loaded once before the stream
 starts; predictions are written per batch to an idempotent sink. Hourly and per-sender
@@ -35,15 +36,14 @@ PREDICTION_SCHEMA = T.StructType(
 )
 
 
-def read_incoming(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
+def read_incoming(spark: SparkSession, source: str, files_per_batch: int = 8) -> DataFrame:
     """Incoming documents as a stream from a folder of Parquet files, in arrival order."""
     return spark.readStream.schema(INCOMING_DOCS).option("maxFilesPerTrigger", files_per_batch).parquet(source)
 
 
-def deduplicate(messages: DataFrame, redelivery_window: str = "1 day") -> DataFrame:
-    """Each message once across batches; copies arriving within ``redelivery_window`` of
-    the newest ``sent_at`` seen are recognised."""
-    return messages.withWatermark("sent_at", redelivery_window).dropDuplicates(["msg_id", "sent_at"])
+def deduplicate(messages: DataFrame) -> DataFrame:
+    """Each message once across batches and restarts, however late it comes."""
+    return messages.dropDuplicates(["msg_id"])
 
 
 def _run(query) -> None:
@@ -85,7 +85,11 @@ def stream_classify(spark: SparkSession, source: str, model_path: str, sink: str
     cached = [model.term_counts.persist(), model.class_stats.persist()]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(classify_batch(model, batch), sink, batch_id)
+        batch = batch.persist()  # scoring reads it twice; deduplication must run once
+        try:
+            write_batch(classify_batch(model, batch), sink, batch_id)
+        finally:
+            batch.unpersist()
 
     try:
         query = (

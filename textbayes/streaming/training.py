@@ -78,11 +78,13 @@ def current_model(spark: SparkSession, deltas_dir: str, path: str | None = None,
         F.sum("n_docs").cast("bigint").alias("n_docs")
     ).filter("n_docs > 0")
     terms = deltas.filter(F.col("n").isNotNull()).groupBy("label", "term").agg(F.sum("n").cast("bigint").alias("n")).filter("n > 0")
-    return NaiveBayesModel.from_counts(docs, terms, tokenizer=tokenizer, path=path)
+    return NaiveBayesModel.from_counts(docs, terms, tokenizer=tokenizer, path=path, overwrite=True)
 
 
-def stream_train_on_files(spark: SparkSession, source: str, work_dir: str, files_per_batch: int = 1) -> NaiveBayesModel:
-    """Consume a folder of corpus listing files as a stream and return the current model."""
+def stream_train_on_files(spark: SparkSession, source: str, work_dir: str, files_per_batch: int = 8) -> NaiveBayesModel:
+    """Consume the new files of a folder of corpus listings and return the current model.
+
+    Another run on the same ``work_dir`` goes on from the checkpoint and publishes a new version."""
     state_dir, deltas_dir = f"{work_dir}/path_state", f"{work_dir}/count_deltas"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
