@@ -5,7 +5,7 @@ and an even share for every known word and one unknown. The weights depend on ho
 was seen (context-frequency buckets). Expectation-maximisation learns them on deleted counts: each
 occurrence is taken out of the counts before it is predicted, so every training text serves as held-out text.
 
-Texts are encoded in chunks of about a million words, as rows of packed numbers. Counting sends each
+Texts are encoded in chunks of about 750,000 words, as rows of packed numbers. Counting sends each
 chunk's distinct words, then its distinct word pairs, to the task that owns their range of hashes, and
 the corpus-wide counts back. So a word in every text costs one entry per chunk, and nothing is collected
 but the histogram the weights are learned from, whose size is fixed.
@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 from textbayes.llm.tables import saved
 from textbayes.llm.words import mix, text_groups, word_hashes
 
-CHUNK_WORDS = 1_000_000
-RANGE_KEYS = 2_000_000
+CHUNK_WORDS = 750_000
+RANGE_KEYS = 1_000_000
 END = np.uint64(0x5851F42D4C957F2D)
 CONTEXT_BUCKETS = 20
 BINS = 64

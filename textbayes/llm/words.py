@@ -1,7 +1,7 @@
 """Words of whole texts as 64-bit hashes, computed for many texts at once.
 
 A word is a run of characters other than space, tab, LF, VT, FF and CR, with A-Z lower-cased.
-Texts are handled in groups of about a megabyte, so memory follows the longest text rather than
+Texts are handled in groups of about half a megabyte, so memory follows the longest text rather than
 the size of an Arrow batch.
 """
 
@@ -12,7 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-GROUP_BYTES = 1 << 20
+GROUP_BYTES = 1 << 19
 SPACE = np.zeros(256, bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
 _BASE = np.uint64(0x9E3779B97F4A7C15)
