@@ -6,12 +6,14 @@ be written to a quarantine table and counted per reason.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from textbayes.functions.keys import path_segment
 from textbayes.functions.text import tokens
 from textbayes.operators.corpus import version_ranks
+from textbayes.operators.model import NaiveBayesModel
+from textbayes.operators.scoring import document_lengths, document_term_frequencies, ready_to_join
 
 
 def null_document_status(docs: DataFrame, id_col: str = "path", text_col: str = "text") -> DataFrame:
@@ -26,25 +28,25 @@ def path_layout_issues(files: DataFrame, catalog: DataFrame, root: str = "/corpu
     In order: 'superseded' (a newer row lists the same path), 'unreadable' (null
     content), 'layout' (not exactly <root>/<taxonomy>/<label>/<name> for a catalog class),
     'retired' (its catalog class is retired), 'empty' (no token), 'ok'.
-    Returns file_id, path, issue.
+    Returns file_id, path, issue. File contents are reduced to two flags where they are read.
     """
-    versions = version_ranks(files).select("file_id", "version")
+    versions = version_ranks(files, F.col("raw").isNull().alias("_unreadable"), (F.size(tokens("raw")) == 0).alias("_empty"))
     parts = F.split(F.col("path"), "/")
     well_formed = (F.size(parts) == 5) & (F.get(parts, 0) == "") & (F.concat(F.lit("/"), F.get(parts, 1)) == root)
     cat = catalog.select(
         F.col("taxonomy").alias("_tax"), F.col("label").alias("_label"), F.col("status").alias("_status")
     )
-    located = files.join(versions, "file_id").withColumn("_tax", F.when(well_formed, path_segment("path", 3))).withColumn(
+    located = versions.withColumn("_tax", F.when(well_formed, path_segment("path", 3))).withColumn(
         "_label", F.when(well_formed, path_segment("path", 4))
     )
     # The catalog has one row per class, so this join never multiplies rows.
     joined = located.join(cat, ["_tax", "_label"], "left")
     issue = (
         F.when(F.col("version") > 1, "superseded")
-        .when(F.col("raw").isNull(), "unreadable")
+        .when(F.col("_unreadable"), "unreadable")
         .when(F.col("_status").isNull(), "layout")
         .when(F.col("_status") == "retired", "retired")
-        .when(F.size(tokens("raw")) == 0, "empty")
+        .when(F.col("_empty"), "empty")
         .otherwise("ok")
     )
     return joined.select("file_id", "path", issue.alias("issue"))
@@ -69,11 +71,12 @@ def packed_key_issues(records: DataFrame) -> DataFrame:
     'null_text', 'duplicate_key' (another record has the same key). Returns container,
     record_no, issue."""
     n_colons = F.size(F.split(F.col("key"), ":", -1)) - 1
+    records = records.select("container", "record_no", "key", F.col("text").isNull().alias("_no_text"))
     key_uses = records.groupBy("key").agg(F.count(F.lit(1)).alias("_uses"))
     issue = (
         F.when(n_colons == 0, "no_separator")
         .when(n_colons > 1, "extra_separator")
-        .when(F.col("text").isNull(), "null_text")
+        .when(F.col("_no_text"), "null_text")
         .when(F.col("_uses") > 1, "duplicate_key")
         .otherwise("ok")
     )
@@ -104,30 +107,32 @@ def file_name_collisions(docs: DataFrame) -> DataFrame:
 def train_test_overlap(split_docs: DataFrame, id_col: str = "path") -> DataFrame:
     """Test documents whose exact text also occurs on the training side.
 
-    Texts are matched by a SHA-256 digest and compared in full on a match, so only
-    fixed-size keys are shuffled for the join. Returns id, n_train_copies, n_same_label.
+    Texts are told apart by their SHA-256 digest and length, so no text is shuffled. Copies
+    are counted once per text and label; the join then adds one row of counts to each test
+    document, which lets Spark split a very common text over several tasks. Returns id,
+    n_train_copies, n_same_label.
     """
-    with_text = split_docs.filter(F.col("text").isNotNull()).withColumn("_h", F.sha2("text", 256))
-    train = (
-        with_text.filter(F.col("side") == "train")
-        .groupBy("_h", "text", "label")
-        .agg(F.count(F.lit(1)).alias("_copies"))
-        .select("_h", F.col("text").alias("_ttext"), F.col("label").alias("_tlabel"), "_copies")
+    same_text = ["_digest", "_length"]
+    hashed = split_docs.filter(F.col("text").isNotNull()).select(
+        id_col, "side", "label", F.sha2("text", 256).alias("_digest"), F.octet_length("text").alias("_length")
     )
-    test = with_text.filter(F.col("side") == "test").select(id_col, "_h", "text", "label")
-    matched = test.join(train, "_h").filter(F.col("text") == F.col("_ttext"))
-    return matched.groupBy(id_col).agg(
-        F.sum("_copies").cast("bigint").alias("n_train_copies"),
-        F.sum(F.when(F.col("_tlabel") == F.col("label"), F.col("_copies")).otherwise(0)).cast("bigint").alias("n_same_label"),
+    in_train = F.count(F.when(F.col("side") == "train", 1))
+    copies = (
+        hashed.groupBy(*same_text, "label")
+        .agg(in_train.alias("n_same_label"))
+        .withColumn("n_train_copies", F.sum("n_same_label").over(Window.partitionBy(*same_text)))
+        .filter("n_train_copies > 0")
     )
+    test = hashed.filter(F.col("side") == "test")
+    return test.join(copies, [*same_text, "label"]).select(id_col, "n_train_copies", "n_same_label")
 
 
-def unknown_term_share(test_docs: DataFrame, vocabulary: DataFrame, id_col: str = "path", text_col: str = "text", tokenizer: str = "whitespace") -> DataFrame:
-    """Per document: n_tokens, n_unknown (tokens outside the vocabulary) and their share."""
-    from textbayes.operators.scoring import document_lengths, document_term_frequencies
-
+def unknown_term_share(test_docs: DataFrame, model: NaiveBayesModel, id_col: str = "path", text_col: str = "text") -> DataFrame:
+    """Per document: n_tokens, n_unknown (tokens outside the model's vocabulary) and their share."""
+    tokenizer = model.tokenizer
     tf = document_term_frequencies(test_docs, id_col, text_col, tokenizer)
-    known = tf.join(vocabulary.select("term"), "term", "left_semi").groupBy(id_col).agg(
+    tf, vocabulary = ready_to_join(model, tf, model.vocabulary().select("term"), [id_col])
+    known = tf.join(vocabulary, ["term", "_salt"], "left_semi").groupBy(id_col).agg(
         F.sum("tf").cast("bigint").alias("_known")
     )
     lengths = document_lengths(test_docs, id_col, text_col, tokenizer)

@@ -6,24 +6,26 @@ version of a path is its row with the latest ``modified_at`` (ties: larger ``fil
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from textbayes.functions.keys import doc_key, path_label, path_name, path_segment
 from textbayes.functions.text import lines_to_text
 from textbayes.operators.limits import MAX_BROADCAST_IDS
+from textbayes.workspace import fresh_dir
+
 
 def _newest_first():
     return [F.col("modified_at").desc(), F.col("file_id").desc()]
 
 
-def version_ranks(files: DataFrame) -> DataFrame:
-    """(path, file_id, modified_at, version): version 1 is the current row of its path.
+def version_ranks(files: DataFrame, *columns: Column) -> DataFrame:
+    """(path, file_id, modified_at, columns..., version): version 1 is the current row of its path.
 
-    Only the narrow key columns are shuffled, never the file contents.
+    Only the narrow key columns and ``columns`` are shuffled, never the file contents.
     """
     w = Window.partitionBy("path").orderBy(*_newest_first())
-    return files.select("path", "file_id", "modified_at").withColumn("version", F.row_number().over(w))
+    return files.select("path", "file_id", "modified_at", *columns).withColumn("version", F.row_number().over(w))
 
 
 def current_files(files: DataFrame, max_broadcast_ids: int = MAX_BROADCAST_IDS) -> DataFrame:
@@ -31,7 +33,8 @@ def current_files(files: DataFrame, max_broadcast_ids: int = MAX_BROADCAST_IDS)
 
     The superseded rows are found on the narrow columns. When their number is within
     ``max_broadcast_ids`` they are removed by a broadcast anti-join, so the file contents
-    are never shuffled; otherwise a window over the full rows picks the newest row.
+    are never shuffled; otherwise a window over the full rows picks the newest row, and the
+    current files are written to the shared folder, so later steps don't shuffle them again.
     """
     superseded = version_ranks(files).filter(F.col("version") > 1).select("file_id")
     n_superseded = superseded.count()
@@ -40,7 +43,9 @@ def current_files(files: DataFrame, max_broadcast_ids: int = MAX_BROADCAST_IDS)
     if n_superseded <= max_broadcast_ids:
         return files.join(F.broadcast(superseded), "file_id", "left_anti")
     w = Window.partitionBy("path").orderBy(*_newest_first())
-    return files.withColumn("_version", F.row_number().over(w)).filter("_version = 1").drop("_version")
+    path = fresh_dir(files.sparkSession, "current-files")
+    files.withColumn("_version", F.row_number().over(w)).filter("_version = 1").drop("_version").write.parquet(path)
+    return files.sparkSession.read.schema(files.schema).parquet(path)
 
 
 def with_doc_columns(files: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ ever crossed with the vocabulary.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from textbayes.functions.text import tokens
@@ -111,6 +111,31 @@ def hot_terms(model: NaiveBayesModel, n: int = HOT_TERMS) -> DataFrame:
     return totals.orderBy(F.col("_n_all").desc(), F.col("term")).limit(n).select("term", salts.alias("_salts"))
 
 
+def spread_hot_terms(model: NaiveBayesModel, rows: DataFrame, weights: DataFrame, row_ids) -> tuple[DataFrame, DataFrame]:
+    """Both sides of a shuffled join on the term with a ``_salt`` column to join on as well.
+
+    Each row of a hot term takes one of the term's salts by its ids, and the term's weights are
+    repeated for every salt, so a word found in most documents is spread over many tasks.
+    """
+    hot = F.broadcast(hot_terms(model))
+    salt = F.pmod(F.xxhash64(*row_ids), F.col("_salts"))
+    every_salt = F.sequence(F.lit(0), F.col("_salts") - 1)
+    is_hot = F.col("_salts").isNotNull()
+    rows = rows.join(hot, "term", "left").withColumn("_salt", F.when(is_hot, salt).otherwise(0))
+    weights = weights.join(hot, "term", "left").withColumn(
+        "_salt", F.explode(F.when(is_hot, every_salt).otherwise(F.array(F.lit(0))))
+    )
+    return rows.drop("_salts"), weights.drop("_salts")
+
+
+def ready_to_join(model: NaiveBayesModel, rows: DataFrame, weights: DataFrame, row_ids) -> tuple[DataFrame, DataFrame]:
+    """``rows`` and per-term ``weights`` of the model to be joined on (term, _salt): the weights
+    are broadcast when their size is within bounds, otherwise hot terms are spread."""
+    if weights_fit_broadcast(model):
+        return rows.withColumn("_salt", F.lit(0)), F.broadcast(weights.withColumn("_salt", F.lit(0)))
+    return spread_hot_terms(model, rows, weights, row_ids)
+
+
 def score_documents(
     model: NaiveBayesModel, docs: DataFrame, id_cols, text_col: str = "text", across_models: bool = False
 ) -> DataFrame:
@@ -160,17 +185,8 @@ def score_documents(
         tf = rows.select(*doc_keys, *ids, "term", F.lit(1).alias("tf"), "n_tokens", F.lit(0).alias("_salt"))
         weights = F.broadcast(weights.withColumn("_salt", F.lit(0)))
     else:
-        # Hot terms: each document row takes one of the salts, each class row is repeated
-        # for every salt, so a word found in most documents is spread over many tasks.
-        hot = F.broadcast(hot_terms(model, HOT_TERMS))
         tf = rows.groupBy(*doc_keys, *ids, "term").agg(F.count(F.lit(1)).alias("tf"), F.max("n_tokens").alias("n_tokens"))
-        tf = tf.join(hot, "term", "left").withColumn(
-            "_salt", F.when(F.col("_salts").isNotNull(), F.pmod(F.xxhash64(*[F.col(c) for c in doc_keys + ids]), F.col("_salts"))).otherwise(0)
-        ).drop("_salts")
-        weights = weights.join(hot, "term", "left").withColumn(
-            "_salt",
-            F.explode(F.when(F.col("_salts").isNotNull(), F.sequence(F.lit(0), F.col("_salts") - 1)).otherwise(F.array(F.lit(0)))),
-        ).drop("_salts")
+        tf, weights = spread_hot_terms(model, tf, weights, doc_keys + ids)
 
     parts = tf.join(weights, doc_keys + ["term", "_salt"]).select(
         *keys, *ids, "candidate", (F.col("tf") * F.col("w_tf") + F.col("n_tokens") * F.col("w_len")).alias("part")
@@ -263,7 +279,8 @@ def token_log_likelihoods(model: NaiveBayesModel, docs: DataFrame, id_col: str =
     the token's log likelihood ln((n_ct + 1) / (T_c + V)), n_ct = 0 when unseen.
 
     Positions start at 1. This view is as large as tokens x classes and is meant for
-    inspecting scores; ``score_documents`` computes the same sums without it.
+    inspecting scores; ``score_documents`` computes the same sums without it. Tokens meet
+    the counts of their term once, before they are paired with the classes.
     """
     keys = model.keys
     toks = docs.filter(F.col(text_col).isNotNull()).select(
@@ -271,15 +288,25 @@ def token_log_likelihoods(model: NaiveBayesModel, docs: DataFrame, id_col: str =
     ).select(*keys, id_col, (F.col("pos") + 1).cast("bigint").alias("position"), "term")
     cands, n = _candidates_checked(model)
     cands = cands.withColumnRenamed("label", "candidate")
-    pairs = pair_with(toks, cands, n, keys=keys, small_id="candidate", row_ids=[id_col, "position"]).select(
-        *keys, id_col, "position", "term", "candidate", "log_denominator"
-    )
-    weights = model.term_weights().withColumnRenamed("label", "candidate")
-    return pairs.join(weights, keys + ["term", "candidate"], "left").select(
+    toks, weights = ready_to_join(model, toks, class_counts_of_terms(model), [*keys, id_col, "position"])
+    counted = toks.join(weights, keys + ["term", "_salt"], "left").drop("_salt")
+    pairs = pair_with(counted, cands, n, keys=keys, small_id="candidate", row_ids=[id_col, "position"])
+    return pairs.select(
         *keys,
         id_col,
         "position",
         "candidate",
         "term",
-        (F.coalesce(F.col("log_count"), F.lit(0.0)) - F.col("log_denominator")).alias("log_likelihood"),
+        (log_count_in("candidate") - F.col("log_denominator")).alias("log_likelihood"),
     )
+
+
+def class_counts_of_terms(model: NaiveBayesModel) -> DataFrame:
+    """(keys..., term, log_counts): ln(n_ct + 1) by class for each term, at most one entry per class."""
+    entries = F.collect_list(F.struct("label", "log_count"))
+    return model.term_weights().groupBy(*model.keys, "term").agg(F.map_from_entries(entries).alias("log_counts"))
+
+
+def log_count_in(label_col: str) -> Column:
+    """The entry of ``log_counts`` for a class; 0 for a term never seen in it."""
+    return F.coalesce(F.try_element_at("log_counts", F.col(label_col)), F.lit(0.0))

@@ -87,6 +87,13 @@ def train_test_split_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return CorpusRun(spark, tables_dir).split.select("path", "label", "bucket", "side")
 
 
+def copy_aware_split_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A split by the text instead of the path: exact copies stay on one side, so the test side
+    holds only unseen texts. Documents without text are split by their path."""
+    docs = CorpusRun(spark, tables_dir).documents
+    return hash_split(docs, F.coalesce("text", "path")).select("path", "label", "bucket", "side")
+
+
 def exact_stratified_split_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exactly ceil(0.8 n) training documents per class, in seeded hash order."""
     docs = CorpusRun(spark, tables_dir).documents
@@ -271,7 +278,7 @@ def run_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def unknown_term_share_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of each test document's tokens that lie outside the training vocabulary."""
     run = CorpusRun(spark, tables_dir)
-    return checks.unknown_term_share(run.test, run.model.vocabulary(), "path")
+    return checks.unknown_term_share(run.test, run.model, "path")
 
 
 # ---------------------------------------------------------------- evaluation
@@ -390,7 +397,9 @@ def path_layout_validation_job(spark: SparkSession, tables_dir: str) -> DataFram
     import logging
 
     t = Tables(spark, tables_dir)
-    issues = checks.path_layout_issues(t.corpus_files(), t.class_catalog())
+    found = fresh_dir(spark, "path_layout_issues")
+    checks.path_layout_issues(t.corpus_files(), t.class_catalog()).write.parquet(found)
+    issues = spark.read.parquet(found)
     counts = checks.quarantine_with_counts(issues, fresh_dir(spark, "path_layout_quarantine"))
     logging.getLogger(__name__).info("corpus files per issue: %s", counts)
     return issues
