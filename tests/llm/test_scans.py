@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from textbayes.llm.license_scan import evaluate, postfix, scan_licenses
+from textbayes.llm.license_scan import _automaton, evaluate, postfix, scan_licenses, scan_text
 from textbayes.llm.secret_scan import labelled_samples, scan_secrets, train_character_models
 
 RANDOM = "q7Xz0PbW4kLs9VtR2mYc8NdJ"  # made up
@@ -45,6 +45,11 @@ def test_license_expressions():
     assert evaluate(") or") == (set(), 0.0)
 
 
+def test_each_license_tag_counts_once():
+    text = "SPDX-License-Identifier: MIT\n" * 3 + "SPDX-License-Identifier: GPL-3.0-only\n" + "gnu lesser general public license"
+    assert scan_text(text, _automaton())[5:] == ("gpl-3,lgpl,mit", 3 / 5)
+
+
 def test_license_scan(spark):
     texts = [
         "Released UNDER the MIT-License. Under the MIT license", "CC BY-NC 4.0", "// SPDX-License-Identifier: Apache-2.0 OR ISC", None, "",

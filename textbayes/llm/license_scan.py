@@ -113,14 +113,11 @@ def scan_text(text: str, automaton: ahocorasick.Automaton) -> tuple:
     words = text.encode().translate(_FOLD).split()
     joined = f" {b' '.join(words).decode()} "
     places, base, labels, openness = [], set(), set(), []
-    seen = at = 0
+    seen, at, tagged = 0, 0, False
     for end, phrase in automaton.iter(joined):
         seen, at = seen + joined.count(" ", at, end + 1), end + 1
         if phrase == TAG:
-            for tag in _TAG_LINE.finditer(text.lower()):
-                named, value = evaluate(tag[1])
-                labels |= named
-                openness += [value] if named else []
+            tagged = True
             continue
         label = BASE_PHRASES.get(phrase)
         if label:
@@ -129,6 +126,10 @@ def scan_text(text: str, automaton: ahocorasick.Automaton) -> tuple:
         label = label or NOTICE_PHRASES[phrase]
         labels.add(label)
         openness.append(float(label in PERMISSIVE))
+    for tag in _TAG_LINE.finditer(text.lower()) if tagged else ():
+        named, value = evaluate(tag[1])
+        labels |= named
+        openness += [value] if named else []
     score = sum(openness) / len(openness) if openness else 0.0
     first, last = (min(places), max(places)) if places else (None, None)
     return len(words), len(places), first, last, ",".join(sorted(base)), ",".join(sorted(labels)), score
