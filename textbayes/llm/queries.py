@@ -82,15 +82,21 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _labelled(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
-    labels = read_table(spark, tables_dir, "labels").select("doc_id", F.col("quality").alias("good"))
-    return documents.select("doc_id", "text").join(labels, "doc_id")
+    """Texts and labels of up to ``TRAINING_DOCUMENTS`` labelled documents, chosen by a hash of their id.
+
+    The choice is made on ids alone, so no text is shuffled, and its bound makes it safe to broadcast.
+    """
+    labels = read_table(spark, tables_dir, "labels").select("doc_id", F.col("quality").alias("good")).where("good is not null")
+    present = labels.join(documents.select("doc_id"), "doc_id", "left_semi")
+    chosen = present.orderBy(F.xxhash64("doc_id"), "doc_id", "good").limit(quality.TRAINING_DOCUMENTS)
+    return documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
 
 
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality of each document, learned from the labels of four fifths of them."""
     docs = read_table(spark, tables_dir, "documents")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
-    model = quality.train_quality(_labelled(spark, docs, tables_dir).where(~held_out))
+    model = quality.train_quality(_labelled(spark, docs.where(~held_out), tables_dir))
     scored = quality.score_quality(docs.select("doc_id", "text"), model)
     return scored.select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= quality.ACCEPTED).cast("int").alias("predicted")
