@@ -20,6 +20,7 @@ def test_word_ids_are_those_of_the_whole_text():
     texts = [
         "It's here, we'll see. Don't!! 'quoted' a.'s b,'t ..'x '..y", "…!é,a “b”, c—d 3.14 x_y @#", "<|endoftext|> x <|startoftext|>a",
         "\x1c\x1d \x00 a b　c é, İI ẞ ﬁ", "", " \n", "a" * 300 + "!" * 90,
+        "<|endoftext|> Hello World", "Hello <| World |> HELLO hello",
     ]
     for text, ids in zip(texts, WordIds(TOKENIZER).encode(texts)):
         assert np.frombuffer(ids, np.uint32).tolist() == whole.encode(text, add_special_tokens=False).ids

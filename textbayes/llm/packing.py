@@ -44,7 +44,8 @@ class WordIds:
     """Token ids of texts as 32-bit numbers in bytes, remembering words already tokenised.
 
     Made for tokenizers that lower-case, drop white space and keep runs of punctuation apart from words, so
-    that a text's ids are those of its words one by one. Plain words go straight to the byte-pair model.
+    that a text's ids are those of its words one by one. Plain lower-case words go straight to the byte-pair
+    model, which lower-cases nothing itself.
     """
 
     def __init__(self, path: str):
@@ -56,10 +57,10 @@ class WordIds:
         self.known: dict[bytes, bytes] = {}
 
     def _learn(self, words: set[bytes]) -> None:
-        plain = [word for word in words if word.isalpha()]
+        plain = {word for word in words if word.isalpha() and word.islower()}
         for word in plain:
             self.known[word] = array("I", [token.id for token in self.model.tokenize(word.decode())]).tobytes()
-        others = [word for word in words if not word.isalpha()]
+        others = list(words - plain)
         for word, found in zip(others, self.tokenizer.encode_batch_fast([w.decode() for w in others], add_special_tokens=False)):
             self.known[word] = array("I", found.ids).tobytes()
 
