@@ -45,6 +45,15 @@ def test_license_expressions():
     assert evaluate(") or") == (set(), 0.0)
 
 
+@pytest.mark.parametrize("expression, found", [
+    ("MIT.", ({"mit"}, 1.0)), ("MIT. And more text", ({"mit"}, 1.0)), ("LGPL-2.1-or-later", ({"lgpl"}, 0.0)), ("AGPL-3.0-or-later */", ({"agpl-3"}, 0.0)),
+    ("EPL-2.0 OR Zlib", ({"epl-2.0", "zlib"}, 1.0)), ("(BSL-1.0 AND EPL-2.0).", ({"bsl-1.0", "epl-2.0"}, 0.0)), ("CC-BY-4.0", ({"cc-by-4.0"}, 1.0)),
+    ("LicenseRef-Own-1", ({"licenseref-own-1"}, 0.0)), ("NONE", (set(), 0.0)), ("-->", (set(), 0.0)), ("...", (set(), 0.0)),
+])
+def test_license_identifiers_of_any_name(expression, found):
+    assert evaluate(expression) == found
+
+
 def test_each_license_tag_counts_once():
     text = "SPDX-License-Identifier: MIT\n" * 3 + "SPDX-License-Identifier: GPL-3.0-only\n" + "gnu lesser general public license"
     assert scan_text(text, _automaton())[5:] == ("gpl-3,lgpl,mit", 3 / 5)

@@ -36,19 +36,28 @@ NOTICE_PHRASES = {
     "cc by sa": "cc-by-sa",
     "this is free and unencumbered software released into the public domain": "unlicense",
 }
-# Licence identifiers of expressions (lower case) and their labels.
+# Licence identifiers of expressions (lower case) and their labels. Any other identifier is its own label.
 IDENTIFIERS = {
     "mit": "mit", "apache-2.0": "apache-2", "cc-by-nc-4.0": "cc-by-nc", "cc-by-sa-4.0": "cc-by-sa", "cc0-1.0": "cc0",
     "gpl-2.0-only": "gpl-2", "gpl-2.0-or-later": "gpl-2", "gpl-2.0": "gpl-2", "gpl-3.0-only": "gpl-3", "gpl-3.0-or-later": "gpl-3",
-    "gpl-3.0": "gpl-3", "lgpl-2.1-only": "lgpl", "lgpl-3.0-only": "lgpl", "agpl-3.0-only": "agpl-3", "mpl-2.0": "mpl-2",
+    "gpl-3.0": "gpl-3", "lgpl-2.0-only": "lgpl", "lgpl-2.0-or-later": "lgpl", "lgpl-2.0": "lgpl", "lgpl-2.1-only": "lgpl",
+    "lgpl-2.1-or-later": "lgpl", "lgpl-2.1": "lgpl", "lgpl-3.0-only": "lgpl", "lgpl-3.0-or-later": "lgpl", "lgpl-3.0": "lgpl",
+    "agpl-3.0-only": "agpl-3", "agpl-3.0-or-later": "agpl-3", "agpl-3.0": "agpl-3", "mpl-2.0": "mpl-2",
     "bsd-2-clause": "bsd", "bsd-3-clause": "bsd", "isc": "isc", "unlicense": "unlicense",
 }
 TAG = "spdx license identifier"
 # Whether text under the label may be copied, changed and used commercially with no more than a notice.
-PERMISSIVE = {"mit", "apache-2", "bsd", "isc", "cc0", "unlicense"}
+PERMISSIVE = {
+    "mit", "apache-2", "bsd", "isc", "cc0", "unlicense", "0bsd", "mit-0", "zlib", "libpng", "libpng-2.0", "bsl-1.0", "cc-by-3.0", "cc-by-4.0",
+    "apache-1.1", "bsd-1-clause", "bsd-2-clause-patent", "bsd-3-clause-clear", "blueoak-1.0.0", "curl", "hpnd", "ncsa", "postgresql",
+    "psf-2.0", "python-2.0", "unicode-3.0", "unicode-dfs-2016", "upl-1.0", "wtfpl", "x11",
+}
+# What a tag holds where no licence is named.
+NO_LICENSE = {"none", "noassertion"}
 
 _TAG_LINE = re.compile(r"spdx-license-identifier:[ \t]*([^\r\n]*)")
 _TOKEN = re.compile(r"[()]|[a-z0-9.+:-]+")
+_IDENTIFIER = re.compile(r"(?:documentref-[a-z0-9.-]+:)?[a-z0-9](?:[a-z0-9.-]*[a-z0-9])?")
 _BINDING = {"or": 1, "and": 2, "with": 3}
 # Words are runs of digits, ASCII letters and characters beyond ASCII; A-Z is lower-cased.
 _FOLD = bytes(
@@ -57,7 +66,7 @@ _FOLD = bytes(
 
 
 def postfix(expression: str) -> list[str]:
-    """A licence expression in postfix order. A part that can't belong to it ends it."""
+    """A licence expression in postfix order. A full stop or a part that can't belong to it ends it."""
     out, stack, operand_next = [], [], True
     for token in _TOKEN.findall(expression.lower()):
         if token in _BINDING:
@@ -78,8 +87,10 @@ def postfix(expression: str) -> list[str]:
         elif token == "(":
             stack.append(token)
         else:
-            out.append(token)
+            out.append(token.rstrip("."))
             operand_next = False
+            if token.endswith("."):
+                break
     if operand_next and stack and stack[-1] in _BINDING:
         stack.pop()
     return out + [token for token in reversed(stack) if token != "("]
@@ -95,7 +106,9 @@ def evaluate(expression: str) -> tuple[set[str], float]:
             (right, y), (left, x) = values.pop(), values.pop()
             values.append((left, x) if token == "with" else (left | right, max(x, y) if token == "or" else min(x, y)))
         else:
-            label = IDENTIFIERS.get(token.rstrip("+"))
+            name = token.rstrip("+")
+            named = _IDENTIFIER.fullmatch(name) and name not in NO_LICENSE
+            label = IDENTIFIERS.get(name, name) if named else None
             values.append(({label}, float(label in PERMISSIVE)) if label else (set(), 0.0))
     return values[-1] if values else (set(), 0.0)
 
