@@ -81,6 +81,11 @@ def test_pages_of_unseen_layouts(model):
     assert len(block_features(blocks("<p>a</p>"))[0]) == len(block_features(blocks("<nav><a>b</a></nav>"))[0])
 
 
+def test_a_self_closing_drawing_hides_no_text():
+    found = blocks('<p>one <svg class="icon"/>two</p><p>three</p><svg><text>no</text></svg><p>four</p>')
+    assert [text for text, _, _ in found] == ["one two", "three", "four"]
+
+
 def test_page_text(spark, model):
     page = (
         "<html><head><title>T</title><script>var a='</p>';</script></head><body><nav><ul><li><a href='/'>Home</a></li></ul></nav>"

@@ -82,6 +82,8 @@ def blocks(page: str) -> list[tuple[str, int, tuple]]:
         if not match[2]:
             continue
         tag, ending = match[2].lower(), match[1]
+        if tag == "svg" and match[0].endswith("/>"):
+            continue
         if tag in HIDDEN_TAGS and not ending:
             end = _HIDDEN_ENDS[tag].search(page, at)
             at = end.end() if end else len(page)
