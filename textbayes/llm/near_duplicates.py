@@ -110,23 +110,23 @@ def linked_groups(ids: list[int], sets: list[np.ndarray]) -> dict[int, int]:
     """The smallest id reachable from each id over links between ``sets``, all of which are compared.
 
     A walk visits one document after the other and takes along all documents linked to it, so those
-    already reached are never compared again.
+    already reached are never compared again. Sets with the same id are one document, so they are linked.
     """
     owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
     codes = np.unique(np.concatenate(sets), return_inverse=True)[1]
-    sizes = np.array([len(s) for s in sets])
+    sizes, numbers = np.array([len(s) for s in sets]), np.array(ids)
     ends = np.cumsum(sizes)
     mark = np.zeros(int(codes.max()) + 1, bool)
     left = np.ones(len(sets), bool)
     rest_codes, rest_owner, stale = codes, owner, 0
     group = {}
-    for root in np.argsort(np.array(ids), kind="stable"):
+    for root in np.argsort(numbers, kind="stable"):
         if not left[root]:
             continue
         left[root], queue = False, [root]
         while queue:
             one = queue.pop()
-            group[ids[one]] = min(ids[root], group.get(ids[one], ids[root]))
+            group[ids[one]] = ids[root]
             if stale * 4 > len(rest_codes):
                 keep = left[rest_owner]
                 rest_codes, rest_owner, stale = rest_codes[keep], rest_owner[keep], 0
@@ -134,7 +134,8 @@ def linked_groups(ids: list[int], sets: list[np.ndarray]) -> dict[int, int]:
             mark[own] = True
             shared = np.bincount(rest_owner[mark[rest_codes]], minlength=len(sets))
             mark[own] = False
-            near = np.flatnonzero(left & (100 * shared >= SIMILARITY_PERCENT * (sizes + sizes[one] - shared)) & (shared > 0))
+            similar = (100 * shared >= SIMILARITY_PERCENT * (sizes + sizes[one] - shared)) & (shared > 0)
+            near = np.flatnonzero(left & (similar | (numbers == numbers[one])))
             left[near] = False
             stale += int(sizes[near].sum())
             queue.extend(near)
