@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from textbayes.llm import (
     decontamination,
+    fingerprints,
+    importance_sampling,
     language_model,
     license_scan,
     line_dedup,
@@ -17,6 +19,7 @@ from textbayes.llm import (
     packing,
     quality,
     secret_scan,
+    source_divergence,
     vector_search,
 )
 from textbayes.llm.tables import read_table, saved, unused_names
@@ -142,3 +145,18 @@ def documents_without_benchmark_passages(spark: SparkSession, documents: DataFra
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of each web page."""
     return main_text.extract_main_text(read_table(spark, tables_dir, "pages"), main_text.train_blocks())
+
+
+def source_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the sources of each language differ, and the terms that set each one apart."""
+    return source_divergence.source_divergence(read_table(spark, tables_dir, "documents"))
+
+
+def benchmark_like_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A tenth of the longer documents, drawn so that their words resemble the benchmark's."""
+    return importance_sampling.resample_towards(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def documents_by_fingerprint(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents whose fingerprints differ in two bits at most."""
+    return fingerprints.fingerprint_groups(read_table(spark, tables_dir, "documents"))

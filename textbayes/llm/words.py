@@ -44,7 +44,7 @@ def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers(_BASE, n), _powers(_BASE_INVERSE, n)
 
 
-def text_groups(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def text_groups(column: pa.Array, group_bytes: int = GROUP_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Consecutive texts as (index of the first, their UTF-8 bytes, byte offsets); null is empty."""
     texts = column.fill_null("").cast(pa.large_string())
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
@@ -54,14 +54,16 @@ def text_groups(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]
         data = np.frombuffer(texts.buffers()[2], np.uint8)
     first = 0
     while first < len(texts):
-        last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + GROUP_BYTES, "right")) - 1)
+        last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + group_bytes, "right")) - 1)
         yield first, data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first]
         first = last
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Start and end byte of every word; a word never crosses from one text into the next."""
-    word = ~SPACE[data]
+def word_spans(data: np.ndarray, offsets: np.ndarray, breaks: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end byte of every word; a word never crosses from one text into the next.
+
+    ``breaks`` marks the byte values that separate words."""
+    word = ~breaks[data]
     filled = offsets[:-1] < offsets[1:]
     heads, tails = offsets[:-1][filled], offsets[1:][filled] - 1
     first, last = word.copy(), word.copy()
