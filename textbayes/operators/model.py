@@ -52,11 +52,9 @@ CLASS_COLUMNS = ("label", "n_docs", "n_tokens", "n_terms", "total_docs", "vocab_
 def _read_counts(spark: SparkSession, path: str, keys: list[str]) -> tuple[DataFrame, DataFrame]:
     """The saved document counts (keys..., label, n_docs) and term counts (keys..., label, term, n)."""
     schema = spark.read.parquet(f"{path}/{COUNTS}").schema
-    key_fields = [schema[k] for k in keys]
-    doc_schema = T.StructType(key_fields + [T.StructField("label", T.StringType()), T.StructField("n", T.LongType())])
-    term_schema = T.StructType(
-        key_fields + [T.StructField("label", T.StringType()), T.StructField("term", T.StringType()), T.StructField("n", T.LongType())]
-    )
+    key_fields, count = [schema[k] for k in keys], T.StructField("n", schema["n"].dataType)
+    doc_schema = T.StructType(key_fields + [T.StructField("label", T.StringType()), count])
+    term_schema = T.StructType(key_fields + [T.StructField("label", T.StringType()), T.StructField("term", T.StringType()), count])
 
     def part(kind: str, part_schema: T.StructType) -> DataFrame:
         folder = f"{path}/{COUNTS}/kind={kind}"
@@ -163,7 +161,10 @@ class NaiveBayesModel:
         cls, counts: DataFrame, keys: list[str] = (), tokenizer: str = "whitespace", path: str | None = None, overwrite: bool = False
     ) -> "NaiveBayesModel":
         """Save a model from combined counts (keys..., label, term, n), one row per
-        (keys, label, term), where a null term holds the class's document count."""
+        (keys, label, term), where a null term holds the class's document count.
+
+        Counts may be fractional (double), as when a document counts partly in several
+        classes. The saved tables and per-class figures then hold doubles as well."""
         return cls._save(counts, list(keys), tokenizer, path, overwrite, require_docs=True)
 
     @classmethod
@@ -176,18 +177,29 @@ class NaiveBayesModel:
         path: str | None = None,
         overwrite: bool = False,
         require_docs: bool = True,
+        publish: bool = True,
     ) -> "NaiveBayesModel":
         """Build and save a model from document counts (keys, label, n_docs) and term
-        counts (keys, label, term, n). Counts of a repeated pair are added up."""
+        counts (keys, label, term, n). Counts of a repeated pair are added up.
+
+        With ``publish=False`` the model is saved beside the one published under ``path``,
+        which stays in place until ``publish`` is called on the new one."""
         keys = list(keys)
         doc_rows = doc_counts.select(*keys, "label", F.lit(None).cast("string").alias("term"), F.col("n_docs").cast("bigint").alias("n"))
         term_rows = term_counts.select(*keys, "label", "term", F.col("n").cast("bigint").alias("n"))
         counts = doc_rows.unionByName(term_rows).groupBy(*keys, "label", "term").agg(F.sum("n").cast("bigint").alias("n"))
-        return cls._save(counts, keys, tokenizer, path, overwrite, require_docs=require_docs)
+        return cls._save(counts, keys, tokenizer, path, overwrite or not publish, require_docs=require_docs, publish=publish)
 
     @classmethod
     def _save(
-        cls, counts: DataFrame, keys: list[str], tokenizer: str, path: str | None, overwrite: bool, require_docs: bool
+        cls,
+        counts: DataFrame,
+        keys: list[str],
+        tokenizer: str,
+        path: str | None,
+        overwrite: bool,
+        require_docs: bool,
+        publish: bool = True,
     ) -> "NaiveBayesModel":
         """Write combined counts (null term = document count) as the doc_counts and
         term_counts tables, then the vocabulary and the per-class token totals.
@@ -200,6 +212,7 @@ class NaiveBayesModel:
             raise FileExistsError(f"{root} holds a model; pass overwrite=True to replace it")
         version = f"version-{uuid.uuid4().hex[:12]}"
         path, mode = f"{root}/{version}", "errorifexists"
+        count_type = "double" if isinstance(counts.schema["n"].dataType, T.DoubleType) else "bigint"
         kind = F.when(F.col("term").isNull(), F.lit(DOC_COUNTS)).otherwise(F.lit(TERM_COUNTS))
         # Totals are observed while the tables are written, so they cost no extra pass.
         doc_obs = Observation("doc_counts")
@@ -216,35 +229,33 @@ class NaiveBayesModel:
             mode
         ).parquet(f"{path}/{VOCABULARY}")
         totals = term_counts.groupBy(*keys, "label").agg(
-            F.sum("n").cast("bigint").alias("n_tokens"), F.count(F.lit(1)).alias("n_terms")
+            F.sum("n").cast(count_type).alias("n_tokens"), F.count(F.lit(1)).alias("n_terms")
         )
         classes = doc_counts.join(totals, keys + ["label"], "full")
         if keys:
             vocab = spark.read.parquet(f"{path}/{VOCABULARY}").groupBy(*keys).agg(F.count(F.lit(1)).alias("vocab_size"))
-            n_docs = doc_counts.groupBy(*keys).agg(F.sum("n_docs").cast("bigint").alias("total_docs"))
+            n_docs = doc_counts.groupBy(*keys).agg(F.sum("n_docs").cast(count_type).alias("total_docs"))
             stats = vocab.join(n_docs, keys, "full").select(
                 *keys,
                 F.coalesce("vocab_size", F.lit(0)).cast("bigint").alias("vocab_size"),
-                F.coalesce("total_docs", F.lit(0)).cast("bigint").alias("total_docs"),
+                F.coalesce("total_docs", F.lit(0)).cast(count_type).alias("total_docs"),
             )
         else:
             stats = spark.createDataFrame(
-                [(int(vocab_obs.get["vocab_size"]), int(total_docs))], "vocab_size bigint, total_docs bigint"
+                [(int(vocab_obs.get["vocab_size"]), total_docs)], f"vocab_size bigint, total_docs {count_type}"
             )
         classes = attach_stats(classes, stats, keys).select(
             *keys,
             "label",
             "n_docs",
-            F.coalesce("n_tokens", F.lit(0)).cast("bigint").alias("n_tokens"),
+            F.coalesce("n_tokens", F.lit(0)).cast(count_type).alias("n_tokens"),
             F.coalesce("n_terms", F.lit(0)).cast("bigint").alias("n_terms"),
             "total_docs",
             "vocab_size",
             F.lit(tokenizer).alias("tokenizer"),
         )
         classes.write.mode(mode).parquet(f"{path}/{TOKEN_TOTALS}")
-        published = spark.range(1).select(F.lit(version).alias("version"), F.lit(time.time_ns()).alias("published_at"))
-        published.write.mode("append").parquet(f"{root}/{PUBLISHED}")
-        return cls(
+        model = cls(
             spark=spark,
             doc_counts=doc_counts,
             term_counts=term_counts,
@@ -253,8 +264,17 @@ class NaiveBayesModel:
             tokenizer=tokenizer,
             path=path,
         )
+        if publish:
+            model.publish()
+        return model
 
     # ----------------------------------------------------------------- storage
+    def publish(self) -> None:
+        """Make this saved version the one that ``load`` finds under its model path."""
+        root, version = self.path.rsplit("/", 1)
+        row = self.spark.range(1).select(F.lit(version).alias("version"), F.lit(time.time_ns()).alias("published_at"))
+        row.write.mode("append").parquet(f"{root}/{PUBLISHED}")
+
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "NaiveBayesModel":
         """Load the model last published under ``path`` from its tables alone.
@@ -299,6 +319,11 @@ class NaiveBayesModel:
         return self.class_stats.select(*self.keys, "vocab_size").distinct()
 
     # ----------------------------------------------------------------- views
+    def combined_counts(self) -> DataFrame:
+        """Both count tables in one: (keys..., label, term, n), a null term for documents."""
+        docs = self.doc_counts.select(*self.keys, "label", F.lit(None).cast("string").alias("term"), F.col("n_docs").alias("n"))
+        return docs.unionByName(self.term_counts.select(*self.keys, "label", "term", "n"))
+
     def summary(self) -> DataFrame:
         """One row per class with at least one training document: label, n_docs,
         n_tokens, n_terms, prior, vocab_size, unseen_likelihood."""

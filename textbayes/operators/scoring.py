@@ -91,13 +91,24 @@ SENTINEL_PREFIX = " "
 HOT_TERMS = 1024
 
 
-def weights_fit_broadcast(model: NaiveBayesModel) -> bool:
+def vocabulary_weights(model: NaiveBayesModel) -> DataFrame:
+    """(keys..., term, label, log_likelihood) for every vocabulary term in every candidate class."""
+    cands, n = _candidates_checked(model)
+    pairs = pair_with(model.vocabulary(), cands, n, keys=model.keys, small_id="label", row_ids=["term"])
+    seen = pairs.join(model.term_weights(), [*model.keys, "term", "label"], "left")
+    log_likelihood = F.coalesce("log_count", F.lit(0.0)) - F.col("log_denominator")
+    return seen.select(*model.keys, "term", "label", log_likelihood.alias("log_likelihood"))
+
+
+def weights_fit_broadcast(model: NaiveBayesModel, known_only: bool = False) -> bool:
     """Whether the weights of all (class, term) pairs and classes may be broadcast: their
-    counted rows and their estimated bytes are within the bounds of ``limits``."""
-    rows = model.term_rows()
+    counted rows and their estimated bytes are within the bounds of ``limits``. With
+    ``known_only`` every vocabulary term has a weight in every class."""
+    rows = (model.class_stats.agg(F.sum("vocab_size")).first()[0] or 0) if known_only else model.term_rows()
     if rows > MAX_BROADCAST_TERM_ROWS:
         return False
-    size = model.term_counts.agg(F.sum(F.octet_length("term") + F.octet_length("label"))).first()[0] or 0
+    pairs = vocabulary_weights(model) if known_only else model.term_counts
+    size = pairs.agg(F.sum(F.octet_length("term") + F.octet_length("label"))).first()[0] or 0
     return size + 64 * (rows + model.class_stats.count()) <= MAX_BROADCAST_BYTES
 
 
@@ -137,7 +148,12 @@ def ready_to_join(model: NaiveBayesModel, rows: DataFrame, weights: DataFrame, r
 
 
 def score_documents(
-    model: NaiveBayesModel, docs: DataFrame, id_cols, text_col: str = "text", across_models: bool = False
+    model: NaiveBayesModel,
+    docs: DataFrame,
+    id_cols,
+    text_col: str = "text",
+    across_models: bool = False,
+    known_only: bool = False,
 ) -> DataFrame:
     """Log score of every document with text under every candidate of its sub-model.
 
@@ -145,7 +161,8 @@ def score_documents(
     document is scored by its own sub-model. With ``across_models`` the documents carry
     no keys and each one is scored by every sub-model; its text is still read and
     tokenised once. Returns keys..., ids..., candidate, score. Unknown terms are scored at
-    1 / (T_c + V); an empty document scores its log prior.
+    1 / (T_c + V), or left out of the documents with ``known_only``; an empty document
+    scores its log prior.
 
     The text is read and tokenised once. Besides its distinct terms, every document emits
     one sentinel term that carries its length; the sentinel is salted by the document, and
@@ -155,7 +172,7 @@ def score_documents(
     """
     ids, keys = _ids(id_cols), model.keys
     doc_keys = [] if across_models else keys
-    broadcast = weights_fit_broadcast(model)
+    broadcast = weights_fit_broadcast(model, known_only)
     salts = 1 if broadcast else MAX_SALTS
     salt = F.pmod(F.xxhash64(*[F.col(c) for c in doc_keys + ids]), F.lit(salts))
     sentinel = F.concat(F.lit(SENTINEL_PREFIX), salt.cast("string"))
@@ -167,15 +184,17 @@ def score_documents(
         F.explode(F.concat(F.array(sentinel), F.col("_toks"))).alias("term"),
     )
 
-    term_weights = model.term_weights().select(
-        *keys, "term", F.col("label").alias("candidate"), F.col("log_count").alias("w_tf"), F.lit(0.0).alias("w_len")
+    # Either a term's weight holds its whole log likelihood, or the length part covers ln(T_c + V).
+    own, weight = (vocabulary_weights(model), "log_likelihood") if known_only else (model.term_weights(), "log_count")
+    term_weights = own.select(
+        *keys, "term", F.col("label").alias("candidate"), F.col(weight).alias("w_tf"), F.lit(0.0).alias("w_len")
     )
     class_weights = model.candidates().select(
         *keys,
         F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("_salt"),
         F.col("label").alias("candidate"),
         F.col("log_prior").alias("w_tf"),
-        (-F.col("log_denominator")).alias("w_len"),
+        (F.lit(0.0) if known_only else -F.col("log_denominator")).alias("w_len"),
     ).select(*keys, F.concat(F.lit(SENTINEL_PREFIX), F.col("_salt").cast("string")).alias("term"), "candidate", "w_tf", "w_len")
     weights = term_weights.unionByName(class_weights)
 
@@ -217,16 +236,24 @@ def best_class(scores: DataFrame, id_cols, keys=(), label_col: str = "candidate"
     return rows.groupBy(*keys, *ids).agg(F.min("_o").alias("_o")).select(*keys, *ids, "_o.best", "_o.score")
 
 
-def predict(model: NaiveBayesModel, docs: DataFrame, id_cols, text_col: str = "text", across_models: bool = False) -> DataFrame:
+def predict(
+    model: NaiveBayesModel,
+    docs: DataFrame,
+    id_cols,
+    text_col: str = "text",
+    across_models: bool = False,
+    known_only: bool = False,
+) -> DataFrame:
     """The most probable class of every document: ids..., predicted, score.
 
     Documents with null text (or whose sub-model has no candidate) get null predicted
     and score. ``id_cols`` may include columns that only ride along, such as the true
     label, as long as they are fixed per document. With ``across_models`` every
-    document is predicted by every sub-model (see ``score_documents``).
+    document is predicted by every sub-model, and with ``known_only`` tokens outside the
+    vocabulary are left out (see ``score_documents``).
     """
     ids, keys = _ids(id_cols), model.keys
-    scores = score_documents(model, docs, ids, text_col, across_models)
+    scores = score_documents(model, docs, ids, text_col, across_models, known_only)
     presence = docs.select(*keys, *ids) if not across_models else _pair_with_models(model, docs.select(*ids), ids)
     best = best_class(scores, ids, keys, presence=presence)
     return best.withColumnRenamed("best", "predicted")

@@ -6,13 +6,19 @@ as corpus files are, and they are scored with a model fitted on the whole corpus
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textbayes.operators import checks, evaluation
+from textbayes.operators.incremental import cutoff_column
 from textbayes.operators.model import NaiveBayesModel
+from textbayes.operators.promotion import retrain_and_promote
 from textbayes.operators.scoring import predict
+from textbayes.operators.semi_supervised import fit_with_unlabelled
 from textbayes.plans.corpus import CorpusRun
+from textbayes.plans.incremental import DEFAULT_CUTOFF
 from textbayes.plans.saved_models import incoming_messages
 from textbayes.workspace import fresh_dir
 
@@ -55,3 +61,21 @@ def accuracy_by_sender(preds: DataFrame, messages: DataFrame) -> DataFrame:
     joined = labelled.join(preds.select("msg_id", "predicted"), "msg_id", "left")
     acc = evaluation.accuracy(joined, by=["sender"])
     return acc.select("sender", F.col("n_test").alias("n_labelled"), "n_scored", "n_correct", "accuracy")
+
+
+def semi_supervised_train_job(spark: SparkSession, tables_dir: str, rounds: int = 5) -> DataFrame:
+    """Per-class figures of a model that also learned from incoming messages of unknown class."""
+    unlabelled = incoming_messages(spark, tables_dir).filter(F.col("label").isNull())
+    train = CorpusRun(spark, tables_dir).train
+    model = fit_with_unlabelled(train, unlabelled, "msg_id", rounds, path=fresh_dir(spark, "semi-supervised-model"))
+    return model.summary().select("label", "n_docs", "n_tokens", "prior", "vocab_size")
+
+
+def retrain_and_promote_job(spark: SparkSession, tables_dir: str, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
+    """The corpus model against one that also knows the labelled messages sent before
+    ``cutoff``, judged on those sent later; the better one ends up published."""
+    path = fresh_dir(spark, "promoted-model")
+    corpus_model(spark, tables_dir, path)
+    labelled = incoming_messages(spark, tables_dir).filter("label IS NOT NULL AND text IS NOT NULL")
+    earlier = F.col("sent_at") < cutoff_column(cutoff)
+    return retrain_and_promote(path, labelled.filter(earlier), labelled.filter(~earlier), "msg_id")
