@@ -17,11 +17,14 @@ from textbayes.operators.model import NaiveBayesModel
 from textbayes.operators.scoring import class_posteriors, score_documents
 from textbayes.workspace import fresh_dir
 
+# Class probabilities too small to change any count, score or prior in double precision.
+NEGLIGIBLE = 1e-18
+
 
 def expected_counts(model: NaiveBayesModel, docs: DataFrame, frequencies: DataFrame, id_col: str) -> DataFrame:
     """(label, term, n): what documents of unknown class add to each class's counts, given
     their class probabilities under ``model``; a null term counts documents."""
-    chances = class_posteriors(score_documents(model, docs, id_col), id_col)
+    chances = class_posteriors(score_documents(model, docs, id_col), id_col).filter(F.col("probability") > NEGLIGIBLE)
     weight = F.sum(F.col("tf") * F.col("probability"))
     return frequencies.join(chances, id_col).groupBy(F.col("candidate").alias("label"), "term").agg(weight.alias("n"))
 
