@@ -5,12 +5,16 @@ from datetime import datetime, timezone
 import pytest
 from pyspark.sql import functions as F
 
+from textbayes.operators.corpus import corpus_documents
 from textbayes.operators.model import EmptyTrainingSetError, NaiveBayesModel
 from textbayes.operators.scoring import score_documents
+from textbayes.operators.split import hash_split
 from textbayes.plans import corpus
 from textbayes.plans.incremental import incremental_model_update
-from textbayes.sources.tables import Tables
+from textbayes.sources.tables import CORPUS_FILES, Tables
+from textbayes.streaming import training
 from textbayes.streaming.incoming import stream_dedup
+from textbayes.streaming.sinks import write_batch
 from textbayes.streaming.training import stream_train_on_files
 
 DOCS = "label string, text string"
@@ -59,6 +63,37 @@ def test_training_runs_twice_and_goes_on_with_new_files(spark, tables_dir, tmp_p
     assert figures(stream_train_on_files(spark, feed, work)) == full
 
 
+@pytest.mark.parametrize("written", [False, True])
+def test_training_goes_on_after_a_stop_in_the_middle_of_a_batch(spark, tmp_path, monkeypatch, written):
+    feed, work = str(tmp_path / "feed"), str(tmp_path / "work")
+    day = lambda n: datetime(2026, 1, n, tzinfo=timezone.utc)
+    path = lambda label, i: f"/corpus/Country/{label}/{i}.txt"
+    first = [(i, path("ab"[i % 2], i), f"old{i}\nword\n", 1, day(1)) for i in range(20)]
+    second = [(100 + i, path("ab"[i % 2], i), f"new{i}\nword", 1, day(2)) for i in range(0, 20, 3)]
+    second += [(200, path("b", 1), "older than what is known", 1, datetime(2025, 1, 1, tzinfo=timezone.utc)), (201, path("a", 50), None, 1, day(2))]
+    spark.createDataFrame(first, CORPUS_FILES).coalesce(1).write.parquet(feed)
+    stream_train_on_files(spark, feed, work)
+    spark.createDataFrame(second, CORPUS_FILES).coalesce(1).write.mode("append").parquet(feed)
+
+    def stopping(changes, sink, batch_id):
+        if written:
+            write_batch(changes, sink, batch_id)
+        else:
+            changes.count()
+        raise RuntimeError("stopped in the middle of a batch")
+
+    monkeypatch.setattr(training, "write_batch", stopping)
+    with pytest.raises(Exception, match="stopped in the middle"):
+        stream_train_on_files(spark, feed, work)
+    monkeypatch.undo()
+    files = spark.createDataFrame(first + second, CORPUS_FILES)
+    want = NaiveBayesModel.fit(hash_split(corpus_documents(files), "path").filter("side = 'train'"))
+    model = stream_train_on_files(spark, feed, work)
+    assert figures(model) == figures(want)
+    counts = lambda m: {(r.label, r.term): r.n for r in m.term_counts.collect()}
+    assert counts(model) == counts(want)
+
+
 def test_small_models_score_without_moving_terms(spark, tmp_path):
     model = NaiveBayesModel.fit(spark.createDataFrame([("a", "x y"), ("b", "y z")], DOCS), path=str(tmp_path / "model"))
     scores = score_documents(model, spark.createDataFrame([("1", "x x q")], "doc_id string, text string"), "doc_id")

@@ -1,8 +1,8 @@
 """Idempotent per-batch sinks for ``foreachBatch``.
 
 Each micro-batch is written to its own folder ``<sink>/batch_id=<n>``. A batch that is
-replayed after a restart finds its folder already committed and is skipped, so nothing
-is written twice and a downstream stream reading the sink never sees a batch twice.
+replayed after a restart finds its folder already committed and writes nothing, so a
+downstream stream reading the sink never sees a batch twice.
 """
 
 from __future__ import annotations
@@ -22,11 +22,15 @@ def is_committed(spark: SparkSession, path: str) -> bool:
 
 
 def write_batch(df: DataFrame, sink: str, batch_id: int) -> None:
-    """Write one micro-batch's rows once; a replayed batch that already committed is skipped."""
+    """Write one micro-batch's rows once.
+
+    A replayed batch that already committed still runs, since that is what brings the
+    stream's state up to date, but its rows are thrown away."""
     path = batch_path(sink, batch_id)
     if is_committed(df.sparkSession, path):
-        return
-    df.write.mode("overwrite").parquet(path)
+        df.write.format("noop").mode("overwrite").save()
+    else:
+        df.write.mode("overwrite").parquet(path)
 
 
 def latest_per_key(spark: SparkSession, sink: str, keys: list[str]) -> DataFrame:

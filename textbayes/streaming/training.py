@@ -1,100 +1,98 @@
 """Keeping model counts current while corpus files arrive as a stream.
 
-Each micro-batch of listed files is reduced to the newest row per path. Those paths'
-previous current versions are looked up in the saved per-path state, and the batch
-emits signed count deltas: the new version's counts are added and the replaced
-version's counts removed. Deltas and the batch's new path versions are written per batch
-(idempotently), so the current model is the sum of all deltas and a replayed batch never
-counts twice. Only the paths of the batch are read back from the state.
+Spark's state store remembers the current version of every path, partitioned by a hash of
+the path. A micro-batch looks up the state of its own paths only. A file that is newer than
+the version remembered adds its counts, and the replaced version's counts are taken back.
+
+Each batch's count changes are written to a folder of its own, and a replayed batch doesn't
+write them again, so nothing counts twice. After every run the changes so far
+are folded into one table of totals, so the next run reads that and the newer changes.
+
+The state holds the text of each current file. On a long-running stream, use Spark's RocksDB
+state store, which keeps it on disk and compacts it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import time
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from textbayes.operators.corpus import with_doc_columns
-from textbayes.operators.incremental import signed_counts
-from textbayes.operators.limits import MAX_BROADCAST_IDS
+from textbayes.functions.keys import path_label
+from textbayes.functions.text import lines_to_text, tokens
 from textbayes.operators.model import NaiveBayesModel
 from textbayes.operators.split import hash_split
 from textbayes.sources.tables import CORPUS_FILES
-from textbayes.streaming.sinks import batch_path, is_committed
-
-STATE_COLUMNS = ["path", "file_id", "modified_at", "label", "side", "text"]
-
-
-def _newest(df: DataFrame) -> DataFrame:
-    w = Window.partitionBy("path").orderBy(F.col("modified_at").desc(), F.col("file_id").desc())
-    return df.withColumn("_r", F.row_number().over(w)).filter("_r = 1").drop("_r")
-
-
-def _previous_versions(spark: SparkSession, state_dir: str, batch_id: int, paths: DataFrame, n_paths: int) -> DataFrame | None:
-    """The current version, before this batch, of each path in ``paths`` (None at the start)."""
-    if batch_id == 0:
-        return None
-    state = spark.read.parquet(state_dir).filter(F.col("batch_id") < batch_id).select(*STATE_COLUMNS)
-    keys = F.broadcast(paths) if n_paths <= MAX_BROADCAST_IDS else paths
-    return _newest(state.join(keys, "path", "left_semi"))
-
-
-def apply_file_batch(spark: SparkSession, files: DataFrame, batch_id: int, state_dir: str, deltas_dir: str, tokenizer: str = "whitespace") -> None:
-    """Turn one batch of listed files into saved path versions and signed count deltas."""
-    delta_path, state_path = batch_path(deltas_dir, batch_id), batch_path(state_dir, batch_id)
-    if is_committed(spark, delta_path) and is_committed(spark, state_path):
-        return
-    current = hash_split(with_doc_columns(_newest(files)), "path").select(*STATE_COLUMNS).persist()
-    try:
-        n_paths = current.count()
-        prev = _previous_versions(spark, state_dir, batch_id, current.select("path"), n_paths)
-        if prev is None:
-            newer = current
-            retracted = current.limit(0)
-        else:
-            p = prev.select(*[F.col(c).alias(f"p_{c}") for c in STATE_COLUMNS])
-            joined = current.join(p, current["path"] == p["p_path"], "left")
-            is_newer = F.col("p_path").isNull() | (
-                F.struct("modified_at", "file_id") > F.struct("p_modified_at", "p_file_id")
-            )
-            newer = joined.filter(is_newer).select(*STATE_COLUMNS)
-            retracted = joined.filter(is_newer & F.col("p_path").isNotNull()).select(
-                *[F.col(f"p_{c}").alias(c) for c in STATE_COLUMNS]
-            )
-        signed = newer.withColumn("sign", F.lit(1)).unionByName(retracted.withColumn("sign", F.lit(-1)))
-        doc_delta, term_delta = signed_counts(signed.filter("side = 'train'"), tokenizer)
-        deltas = doc_delta.select("label", F.lit(None).cast("string").alias("term"), "n_docs", F.lit(None).cast("bigint").alias("n")).unionByName(
-            term_delta.select("label", "term", F.lit(None).cast("bigint").alias("n_docs"), "n")
-        )
-        deltas.write.mode("overwrite").parquet(delta_path)
-        newer.write.mode("overwrite").parquet(state_path)
-    finally:
-        current.unpersist()
-
-
-def current_model(spark: SparkSession, deltas_dir: str, path: str | None = None, tokenizer: str = "whitespace") -> NaiveBayesModel:
-    """The model given by all count deltas so far (pairs and classes at 0 are dropped)."""
-    deltas = spark.read.parquet(deltas_dir)
-    docs = deltas.filter(F.col("term").isNull() & F.col("n_docs").isNotNull()).groupBy("label").agg(
-        F.sum("n_docs").cast("bigint").alias("n_docs")
-    ).filter("n_docs > 0")
-    terms = deltas.filter(F.col("n").isNotNull()).groupBy("label", "term").agg(F.sum("n").cast("bigint").alias("n")).filter("n > 0")
-    return NaiveBayesModel.from_counts(docs, terms, tokenizer=tokenizer, path=path, overwrite=True)
+from textbayes.streaming.sinks import write_batch
+from textbayes.workspace import path_exists
+
+STATE = "modified_at long, file_id long, text string"
+CHANGES = "path string, text string, sign int"
+
+
+def _replace_version(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """The texts that one path's new rows add (sign 1) and replace (sign -1)."""
+    rows = [row for batch in batches for row in batch[["modified_at", "file_id", "text"]].itertuples(index=False, name=None)]
+    newest = max(rows, key=lambda row: row[:2])
+    old = state.get if state.exists else None
+    if old is None or newest[:2] > old[:2]:
+        state.update(newest)
+        texts = [(newest[2], 1)] + ([(old[2], -1)] if old else [])
+        yield pd.DataFrame([(key[0], *text) for text in texts], columns=["path", "text", "sign"])
+
+
+def changed_texts(files: DataFrame) -> DataFrame:
+    """(path, text, sign) from a stream of listed files: each path's new current text, and the
+    one it replaces. Rows older than the version known, or repeated, change nothing."""
+    rows = files.select("path", F.unix_micros("modified_at").alias("modified_at"), "file_id", lines_to_text("raw").alias("text"))
+    return rows.groupBy("path").applyInPandasWithState(_replace_version, CHANGES, STATE, "update", GroupStateTimeout.NoTimeout)
+
+
+def count_changes(texts: DataFrame, tokenizer: str = "whitespace") -> DataFrame:
+    """(label, term, n): signed counts of the training side's texts; a null term counts documents."""
+    docs = hash_split(texts.filter(F.col("text").isNotNull()), "path").filter("side = 'train'")
+    terms = F.explode(F.concat(F.array(F.lit(None).cast("string")), tokens("text", tokenizer)))
+    return docs.select(path_label("path").alias("label"), "sign", terms.alias("term")).groupBy("label", "term").agg(F.sum("sign").alias("n"))
+
+
+def fold_changes(spark: SparkSession, work_dir: str) -> DataFrame:
+    """The sum of all count changes written so far, saved for the next call to start from."""
+    folds, through = f"{work_dir}/folds", -1
+    changes = spark.read.schema("label string, term string, n long, batch_id long").parquet(f"{work_dir}/count_changes")
+    total = changes.drop("batch_id").limit(0)
+    if path_exists(spark, folds):
+        last = spark.read.parquet(folds).orderBy(F.desc("folded_at")).first()
+        through, total = last.through, spark.read.parquet(last.totals)
+    newer = changes.filter(F.col("batch_id") > through)
+    newest = newer.agg(F.max("batch_id")).first()[0]
+    if newest is None:
+        return total
+    totals = f"{work_dir}/totals/through={newest}-{time.time_ns()}"
+    counts = total.unionByName(newer.drop("batch_id")).groupBy("label", "term").agg(F.sum("n").alias("n"))
+    counts.filter(F.col("n") > 0).write.parquet(totals)
+    row = spark.range(1).select(F.lit(newest).alias("through"), F.lit(totals).alias("totals"), F.lit(time.time_ns()).alias("folded_at"))
+    row.write.mode("append").parquet(folds)
+    return spark.read.parquet(totals)
 
 
 def stream_train_on_files(spark: SparkSession, source: str, work_dir: str, files_per_batch: int = 8) -> NaiveBayesModel:
     """Consume the new files of a folder of corpus listings and return the current model.
 
-    Another run on the same ``work_dir`` goes on from the checkpoint and publishes a new version."""
-    state_dir, deltas_dir = f"{work_dir}/path_state", f"{work_dir}/count_deltas"
+    Another run on the same ``work_dir`` goes on from the checkpoint, even if the last one
+    stopped in the middle of a batch, and publishes a new version of the model."""
+    files = spark.readStream.schema(CORPUS_FILES).option("maxFilesPerTrigger", files_per_batch).parquet(source)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        apply_file_batch(spark, batch, batch_id, state_dir, deltas_dir)
+        write_batch(count_changes(batch), f"{work_dir}/count_changes", batch_id)
 
     query = (
-        spark.readStream.schema(CORPUS_FILES)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(source)
-        .writeStream.foreachBatch(handle)
+        changed_texts(files)
+        .writeStream.outputMode("update")
+        .foreachBatch(handle)
         .option("checkpointLocation", f"{work_dir}/checkpoint")
         .trigger(availableNow=True)
         .start()
@@ -102,4 +100,4 @@ def stream_train_on_files(spark: SparkSession, source: str, work_dir: str, files
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
-    return current_model(spark, deltas_dir, path=f"{work_dir}/model")
+    return NaiveBayesModel.from_combined_counts(fold_changes(spark, work_dir), path=f"{work_dir}/model", overwrite=True)
