@@ -81,6 +81,7 @@ LABELS = T.StructType(
 
 SCHEMAS = {
     "corpus_files": CORPUS_FILES,
+    "archive_files": CORPUS_FILES,
     "packed_docs": PACKED_DOCS,
     "model_lines": MODEL_LINES,
     "incoming_docs": INCOMING_DOCS,
@@ -93,6 +94,7 @@ SCHEMAS = {
 # Columns that spread each table's rows evenly when a scan yields too few partitions.
 SPREAD_KEYS = {
     "corpus_files": ["path"],
+    "archive_files": ["path"],
     "packed_docs": ["container", "record_no"],
     "model_lines": ["model", "file", "line_no"],
     "incoming_docs": ["msg_id"],
@@ -130,6 +132,9 @@ class Tables:
     def corpus_files(self) -> DataFrame:
         return read_table(self.spark, self.dir, "corpus_files")
 
+    def archive_files(self) -> DataFrame:
+        return read_table(self.spark, self.dir, "archive_files")
+
     def packed_docs(self) -> DataFrame:
         return read_table(self.spark, self.dir, "packed_docs")
 
