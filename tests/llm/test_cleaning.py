@@ -1,6 +1,7 @@
 """Line deduplication, quality and page text on small made-up rows."""
 
 import random
+import time
 
 import numpy as np
 import pytest
@@ -96,3 +97,16 @@ def test_page_text(spark, model):
     got = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string, n_chars int"), model).collect()
     text = "Fish & chips\nOne two bold.\nIt costs 3 < 4 pounds in most places."
     assert [(r.page_id, r.text, r.n_chars) for r in got] == [(1, text, len(text)), (2, "", 0), (3, "", 0), (None, "", 0), (1, text, len(text))]
+
+
+def test_page_ids_stay_exact_beside_null_ones(spark, model):
+    rows = [(2**60 + 1, "u", "<p>x</p>"), (None, "u", None)]
+    got = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1), model).collect()
+    assert {r.page_id for r in got} == {2**60 + 1, None}
+
+
+@pytest.mark.parametrize("part", ["<div ", "<div class='a'>x", "<div><p>x", "<!-- ", "<"])
+def test_badly_closed_pages_take_linear_time(part):
+    started = time.monotonic()
+    block_features(blocks("<p>first</p>" + part * (1_000_000 // len(part))))
+    assert time.monotonic() - started < 30

@@ -1,6 +1,9 @@
 """Secrets and licences in small texts. All credentials here are made up for the tests."""
 
+import random
 import re
+import string
+import time
 
 import pytest
 
@@ -71,3 +74,21 @@ def test_license_scan(spark):
         (0, 0, None, None, "", ""), (6, 1, 1, 1, "apache-2", "apache-2"), (40_003, 1, 40_000, 40_000, "cc-by-nc", "cc-by-nc"),
     ]
     assert scan_licenses(frame.where("false")).count() == 0
+
+
+def test_random_strings_without_digits_and_of_any_length(spark, ratios):
+    rng = random.Random(2)
+    letters = ["".join(rng.choices(string.ascii_letters, k=24)) for _ in range(40)]  # made up
+    names = ["_".join(rng.choices("read table user name connected components ordinary words of program".split(), k=5)) for _ in range(40)]
+    long = "".join(rng.choices(string.ascii_letters + string.digits, k=1_000_000))  # made up
+    frame = spark.createDataFrame(list(enumerate([*letters, *names, long])), "doc_id long, text string")
+    started = time.monotonic()
+    found = {r.doc_id: [(s.kind, s.start, s.end) for s in r.spans] for r in scan_secrets(frame, ratios).collect()}
+    assert time.monotonic() - started < 60
+    assert all(found[i] == [("random", 0, 24)] for i in range(40)) and found[80] == [("random", 0, 1_000_000)]
+    assert not any(found[40 + i] for i in range(40))
+
+
+def test_license_scan_keeps_large_ids_beside_null_ones(spark):
+    frame = spark.createDataFrame([(2**60 + 1, "cc by nc"), (None, "x")], "doc_id long, text string").coalesce(1)
+    assert {r.doc_id for r in scan_licenses(frame).collect()} == {2**60 + 1, None}

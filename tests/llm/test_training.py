@@ -80,3 +80,8 @@ def test_language_model_counts_and_scores(spark):
     assert score_texts(frame.where("false")).count() == 0
     untrained = score_texts(frame.where("doc_id > 50")).collect()
     assert all(r.n_known == 0 and r.score == 0 == r.train_tokens for r in untrained)
+
+
+def test_packed_ids_stay_exact_beside_null_ones(spark):
+    frame = spark.createDataFrame([(2**60 + 1, "some words"), (None, "other words")], "doc_id long, text string").coalesce(1)
+    assert {r.doc_id for r in pack(frame, TOKENIZER).collect()} == {2**60 + 1, None}

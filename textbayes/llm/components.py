@@ -19,7 +19,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     Each round hangs a node's larger neighbours onto its smallest one, then does the same for the
     smaller neighbours, so every component shrinks to a star in a number of rounds that grows with
     the logarithm of its size. Minima are combined before the shuffle, and each round's links are
-    written, so a lost executor repeats one round at most. Rows with a null end are left out.
+    written, so a lost executor repeats one round at most. The minima are written too: a node with very
+    many neighbours then meets its minimum in a plain join, which Spark can split over many tasks. Rows
+    with a null end are left out.
     """
     ends = links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("component"))
     nodes = ends.where("node = component").select("node", "component")
@@ -27,7 +29,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     before = _shape(current)
     while before[0]:
         both = current.union(current.select("component", "node"))
-        least = both.groupBy("node").agg(F.min("component").alias("low"))
+        least = saved(both.groupBy("node").agg(F.min("component").alias("low")), "minima")
         large = (
             both.join(least, "node")
             .where("component > node")
@@ -35,7 +37,7 @@ def connected_components(links: DataFrame) -> DataFrame:
             .distinct()
         )
         large = saved(large, "links")
-        least = large.groupBy("node").agg(F.min("component").alias("low"))
+        least = saved(large.groupBy("node").agg(F.min("component").alias("low")), "minima")
         small = large.join(least, "node").where("component > low")
         small = small.select(F.col("component").alias("node"), F.col("low").alias("component"))
         current = saved(small.union(least).distinct(), "links")

@@ -11,7 +11,7 @@ import re
 from collections.abc import Iterator
 
 import ahocorasick
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -154,17 +154,20 @@ def scan_licenses(documents: DataFrame) -> DataFrame:
     ``n_words`` counts words; ``n_base`` counts the places of base phrases, ``first_word`` and
     ``last_word`` are the smallest and largest of them (null without any); ``base_labels`` and
     ``labels`` list distinct labels in order. ``score`` is the share of notices and expressions that
-    are permissive, 0 without any. A null text is empty. Other columns are ignored.
+    are permissive, 0 without any. A null text is empty. Null ids stay null, and repeated rows give
+    repeated results. Other columns are ignored.
     """
-    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    names = ["n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score"]
+    kinds = [pa.int64()] * 4 + [pa.string()] * 2 + [pa.float64()]
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         automaton = _automaton()
         for batch in batches:
-            rows = [scan_text(text or "", automaton) for text in batch["text"]]
-            out = pd.DataFrame(rows, columns=["n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score"])
-            out.insert(0, "doc_id", batch["doc_id"].to_numpy())
-            yield out.astype({"doc_id": "Int64", "first_word": "Int64", "last_word": "Int64"})
+            rows = [scan_text(text or "", automaton) for text in batch.column(1).to_pylist()]
+            found = [pa.array([row[i] for row in rows], kind) for i, kind in enumerate(kinds)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *found], ["doc_id", *names])
 
-    return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInPandas(
+    return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
         scan,
         "doc_id long, n_words long, n_base long, first_word long, last_word long, base_labels string, labels string, score double",
     )

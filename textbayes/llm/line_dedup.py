@@ -48,10 +48,12 @@ def drop_repeated_lines(documents: DataFrame, min_documents: int = 2, min_length
         .select("id", "mark", "pos", F.xxhash64("key").alias("a"), F.xxhash64(F.lit(1), "key").alias("b"))
     )
     keys = saved(keys, "line-hashes")
-    repeated = (
+    # Once written, it meets a very common line in a plain join, which Spark can split over many tasks.
+    repeated = saved(
         keys.select("a", "b", "id").distinct()
         .groupBy("a", "b").agg(F.count("*").alias("n"), F.min("id").alias("keeper"))
-        .where(F.col("n") >= min_documents).select("a", "b", "keeper")
+        .where(F.col("n") >= min_documents).select("a", "b", "keeper"),
+        "repeated-lines",
     )
     dropped = (
         keys.join(repeated, ["a", "b"]).where("id > keeper")

@@ -11,10 +11,10 @@ import html
 import random
 import re
 from collections.abc import Iterator
-from functools import cache
+from functools import lru_cache
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -44,30 +44,71 @@ HINTS = {
 _HINT_OF = {word: hint for hint, words in HINTS.items() for word in words.split()}
 
 _MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^>"'])*)>|<[!?/][^>]*>""", re.S)
-_CUT_TAG = re.compile(r"<[a-zA-Z/!?][^>]*\Z")
+_CUT_TAG = re.compile(r"<[a-zA-Z/!?][^>]*+\Z")
 _NAMES = re.compile(r"""(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _HIDDEN_ENDS = {tag: re.compile(rf"</{tag}\s*>", re.I) for tag in HIDDEN_TAGS}
 
 
-@cache
+@lru_cache(maxsize=20_000)
 def _hints(attributes: str) -> frozenset[str]:
     words = re.findall(r"[a-z]+", " ".join(a or b or c for a, b, c in _NAMES.findall(attributes)).lower())
     return frozenset(_HINT_OF[word] for word in words if word in _HINT_OF)
 
 
-def blocks(page: str) -> list[tuple[str, int, tuple]]:
-    """(text, characters inside links, ancestors) of each leaf block with text, in page order.
+class OpenElements:
+    """The block-level elements open at some place of a page, as running counts.
 
-    Ancestors are pairs of tag and hints. White space is one space; character references are decoded. An
-    open paragraph or list item ends where the next one starts, and a tag cut off at the end is dropped.
+    Opening, closing and describing them takes the same time at any depth."""
+
+    def __init__(self) -> None:
+        self.stack: list[tuple[str, frozenset[str]]] = []
+        self.places: dict[str, list[int]] = {}
+        self.hinted: list[int] = []
+        self.hints = dict.fromkeys(HINTS, 0)
+
+    def last(self, *tags: str) -> int:
+        """The place of the innermost open element with one of ``tags``; -1 if there is none."""
+        return max((self.places[tag][-1] for tag in tags if self.places.get(tag)), default=-1)
+
+    def open(self, tag: str, hints: frozenset[str]) -> None:
+        self.places.setdefault(tag, []).append(len(self.stack))
+        if hints:
+            self.hinted.append(len(self.stack))
+        for hint in hints:
+            self.hints[hint] += 1
+        self.stack.append((tag, hints))
+
+    def close(self, place: int) -> None:
+        """Close the element at ``place`` and all inside it."""
+        while len(self.stack) > place:
+            tag, hints = self.stack.pop()
+            self.places[tag].pop()
+            if hints:
+                self.hinted.pop()
+            for hint in hints:
+                self.hints[hint] -= 1
+
+    def described(self) -> tuple[bool, ...]:
+        """Whether each known tag is open, each hint is given by any open element, and by the nearest with hints."""
+        nearest = self.stack[self.hinted[-1]][1] if self.hinted else ()
+        return (*(bool(self.places.get(tag)) for tag in KNOWN_TAGS), *(n > 0 for n in self.hints.values()), *(hint in nearest for hint in HINTS))
+
+
+def blocks(page: str) -> list[tuple[str, int, tuple[bool, ...]]]:
+    """(text, characters inside links, description of the ancestors) of each leaf block with text, in page order.
+
+    White space is one space; character references are decoded. An open paragraph or list item ends where
+    the next one starts, and a tag cut off at the end is dropped. The time grows with the page's length,
+    however badly its elements are closed.
     """
-    found, stack, parts, linked, links, at = [], [], [], 0, 0, 0
+    found, ancestors, parts, linked, links, at = [], OpenElements(), [], 0, 0, 0
+    markup_end = page.rfind(">") + 1
 
     def close() -> None:
         nonlocal parts, linked
-        text = " ".join(html.unescape("".join(parts)).split())
+        text = " ".join(html.unescape("".join(parts)).split()) if parts else ""
         if text:
-            found.append((text, min(linked, len(text)), tuple(stack)))
+            found.append((text, min(linked, len(text)), ancestors.described()))
         parts, linked = [], 0
 
     def add(piece: str) -> None:
@@ -76,10 +117,12 @@ def blocks(page: str) -> list[tuple[str, int, tuple]]:
             parts.append(piece)
             linked += len(piece) if links else 0
 
-    while match := _MARKUP.search(page, at):
+    while match := _MARKUP.search(page, at, markup_end):
         add(page[at : match.start()])
         at = match.end()
         if not match[2]:
+            if match[0].startswith("<!--") and not match[0].endswith("-->"):
+                at = len(page)
             continue
         tag, ending = match[2].lower(), match[1]
         if tag == "svg" and match[0].endswith("/>"):
@@ -96,31 +139,22 @@ def blocks(page: str) -> list[tuple[str, int, tuple]]:
             continue
         close()
         if ending or tag in ("p", "li", "td", "th", "tr", "dt", "dd", "option"):
-            inner = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == tag), None)
-            border = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] in ("ul", "ol", "table", "dl", "select")), -1)
-            if inner is not None and (ending or inner > border):
-                del stack[inner:]
+            inner = ancestors.last(tag)
+            if inner >= 0 and (ending or inner > ancestors.last("ul", "ol", "table", "dl", "select")):
+                ancestors.close(inner)
         if not ending and tag not in VOID_TAGS:
-            stack.append((tag, _hints(match[3]) if match[3] else frozenset()))
+            ancestors.open(tag, _hints(match[3]) if match[3] else frozenset())
     add(_CUT_TAG.sub("", page[at:]))
     close()
     return found
 
 
-@cache
-def _ancestry(stack: tuple) -> tuple[float, ...]:
-    tags = {tag for tag, _ in stack}
-    hints = set().union(*(hint for _, hint in stack))
-    nearest = next((hint for _, hint in reversed(stack) if hint), frozenset())
-    return tuple(float(tag in tags) for tag in KNOWN_TAGS) + tuple(float(hint in hints) for hint in HINTS) + tuple(float(hint in nearest) for hint in HINTS)
-
-
-def block_features(found: list[tuple[str, int, tuple]]) -> np.ndarray:
+def block_features(found: list[tuple[str, int, tuple[bool, ...]]]) -> np.ndarray:
     """A row of numbers for each block."""
     return np.array([
-        (*_ancestry(stack), np.log1p(len(text)), linked / len(text), float(text[-1] in ".!?:\"'"), float("©" in text), float(text.count(" ") < 3))
-        for text, linked, stack in found
-    ])
+        (*ancestors, np.log1p(len(text)), linked / len(text), text[-1] in ".!?:\"'", "©" in text, text.count(" ") < 3)
+        for text, linked, ancestors in found
+    ], float)
 
 
 def example_page(rng: random.Random) -> tuple[str, set[str]]:
@@ -192,13 +226,14 @@ def extract_main_text(pages: DataFrame, model: ChainModel) -> DataFrame:
     ``n_chars`` counts code points. A null or empty page, or one without an article, has an empty text.
     Null ids and urls stay null; repeated rows give repeated results. Other columns are ignored.
     """
-    def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, len(batch), 200):
-                part = batch.iloc[at : at + 200]
-                texts = main_texts([page or "" for page in part["html"]], model)
-                yield pd.DataFrame({"page_id": part["page_id"].astype("Int64"), "url": part["url"], "text": texts, "n_chars": [len(t) for t in texts]})
+            for at in range(0, batch.num_rows, 200):
+                part = batch.slice(at, 200)
+                texts = main_texts([page or "" for page in part.column(2).to_pylist()], model)
+                found = [pa.array(texts, pa.string()), pa.array([len(text) for text in texts], pa.int64())]
+                yield pa.RecordBatch.from_arrays([*part.columns[:2], *found], ["page_id", "url", "text", "n_chars"])
 
-    return pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), F.col("html").cast("string")).mapInPandas(
+    return pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), F.col("html").cast("string")).mapInArrow(
         extract, "page_id long, url string, text string, n_chars long"
     )

@@ -152,18 +152,17 @@ def pack(documents: DataFrame, tokenizer_path: str) -> DataFrame:
     total = int((plan["n"] * plan["tier"]).where(plan["offset"] == 0, 0).sum())
     steps = max(1, -(-total // STEP_TOKENS))
     names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens"]
+    added = ["sequence_id", "offset", "window_tokens", "step_group"]
 
-    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = plan["length"].to_numpy() << 48 | plan["rank"].to_numpy()
         for batch in batches:
-            rank = (batch["earlier"] + batch["nth"]).to_numpy()
-            run = plan.iloc[np.searchsorted(first, batch["length"].to_numpy() << 48 | rank, "right") - 1]
+            length, earlier, nth = (batch.column(name).to_numpy() for name in ("length", "earlier", "nth"))
+            rank = earlier + nth
+            run = plan.iloc[np.searchsorted(first, length << 48 | rank, "right") - 1]
             nth = rank - run["rank"].to_numpy()
-            yield batch[names].assign(
-                sequence_id=run["window"].to_numpy() + nth, offset=run["offset"].to_numpy(), window_tokens=run["tier"].to_numpy(),
-                step_group=(run["in_tier"].to_numpy() + nth) % steps,
-            ).astype({"doc_id": "Int64"})
+            places = [run["window"].to_numpy() + nth, run["offset"].to_numpy(), run["tier"].to_numpy(), (run["in_tier"].to_numpy() + nth) % steps]
+            yield pa.RecordBatch.from_arrays([*(batch.column(name) for name in names), *map(pa.array, places)], [*names, *added])
 
     ranked = pieces.join(each.select("length", "task", "earlier"), ["length", "task"])
-    schema = ", ".join(f"{name} long" for name in [*names, "sequence_id", "offset", "window_tokens", "step_group"])
-    return ranked.mapInPandas(place, schema)
+    return ranked.mapInArrow(place, ", ".join(f"{name} long" for name in [*names, *added]))

@@ -126,11 +126,20 @@ def documents_without_repeated_lines(documents: DataFrame) -> DataFrame:
     return cleaned.select(documents.columns)
 
 
-def distinct_documents(documents: DataFrame) -> DataFrame:
-    """``documents`` with one row of each group of near duplicates; rows without doc_id stay."""
-    groups = near_duplicates.near_duplicate_groups(documents)
-    repeated = groups.groupBy("doc_id").agg(F.max("kept").alias("stays"), F.count("*").alias("rows"))
-    repeated = saved(repeated.where("doc_id is not null and (not stays or rows > 1)"), "copies")
+def distinct_documents(documents: DataFrame, originals: DataFrame | None = None) -> DataFrame:
+    """``documents`` with one row of each group of near duplicates; rows without doc_id stay.
+
+    ``originals`` (doc_id, text) may hold the texts before cleaning. Copies are then also recognised by the
+    lines that cleaning took from them, so that no rest of a copy stays. Of the originals' groups, the
+    smallest doc_id that is still among ``documents`` stays.
+    """
+    texts = documents.select("doc_id", "text")
+    groups = near_duplicates.near_duplicate_groups(texts if originals is None else texts.union(originals.select("doc_id", "text")))
+    rows = documents.where("doc_id is not null").groupBy("doc_id").agg(F.count("*").alias("rows"))
+    members = saved(groups.select("doc_id", "component_id").distinct().join(rows, "doc_id"), "members")
+    firsts = saved(members.groupBy("component_id").agg(F.min("doc_id").alias("first")), "first-members")
+    members = members.join(firsts, "component_id").select("doc_id", "rows", (F.col("doc_id") == F.col("first")).alias("stays"))
+    repeated = saved(members.where("not stays or rows > 1"), "copies")
     kept = documents.join(repeated.select("doc_id"), "doc_id", "left_anti").select(documents.columns)
     again = documents.join(repeated.where("stays").select("doc_id"), "doc_id", "left_semi").select(documents.columns)
     return kept.union(again.dropDuplicates(["doc_id"]))

@@ -20,9 +20,11 @@ PATTERNS = {
     "hex": r"[0-9a-f]{24,}",
 }
 MIN_ASSIGNED = 6
-# Strings that the Markov models judge: long enough to tell, with a digit and a letter.
+# Strings that the Markov models judge: long enough to tell, and with a letter.
 CANDIDATE = r"[A-Za-z0-9+/_-]{20,}"
 THRESHOLD = 0.7
+# Fewer different characters are filling or a ruled line; a random hexadecimal string of 20 has fewer once in three million.
+MIN_DISTINCT = 6
 SAMPLE_DOCUMENTS = 2000
 SAMPLE_STRINGS = 3000
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-"
@@ -79,7 +81,11 @@ def _code(text: Column, at: Column | int) -> Column:
 
 
 def labelled_samples(documents: DataFrame) -> DataFrame:
-    """(text, secret): random hexadecimal, base-64 and upper-case strings, and words of up to 2,000 documents."""
+    """(text, secret): random hexadecimal, base-64 and upper-case strings, and words of up to 2,000 documents,
+    alone and joined into names.
+
+    The documents are chosen by a hash of their ids, thinned out before they are put in order, so no text
+    is moved for the choice and the ids to order don't grow with the corpus."""
     spark: SparkSession = documents.sparkSession
     digest = F.sha2(F.col("id").cast("string"), 256)
     random = spark.range(SAMPLE_STRINGS).select(
@@ -89,9 +95,20 @@ def labelled_samples(documents: DataFrame) -> DataFrame:
             F.upper(F.regexp_replace(F.base64(F.unhex(digest)), "[^A-Za-z0-9]", "")),
         )).alias("text")
     ).withColumn("secret", F.lit(True))
-    some = documents.where("text is not null").select("doc_id", "text").orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_DOCUMENTS)
-    words = some.select(F.explode(F.regexp_extract_all("text", F.lit(r"[A-Za-z_-]{4,}"), F.lit(0))).alias("text"))
-    return random.union(words.withColumn("secret", F.lit(False)))
+    ids = documents.where("doc_id is not null").select("doc_id")
+    some = ids.where(F.pmod(F.xxhash64("doc_id"), F.lit(max(1, ids.count() // (4 * SAMPLE_DOCUMENTS)))) == 0)
+    chosen = some.distinct().orderBy(F.xxhash64(F.lit(1), "doc_id"), "doc_id").limit(SAMPLE_DOCUMENTS)
+    texts = documents.where("text is not null").join(F.broadcast(chosen), "doc_id").select("text")
+    # Neighbouring words joined like the names in programs, paths and addresses.
+    run = F.explode(F.regexp_extract_all("text", F.lit(r"[A-Za-z]{2,}(?: [A-Za-z]{2,}){2}"), F.lit(0))).alias("run")
+    names = texts.select(run).select(F.get(F.array(
+        F.concat(F.translate("run", " ", "_"), F.lit("_"), F.char_length("run")),
+        F.concat(F.translate("run", " ", "-"), F.char_length("run")),
+        F.translate("run", " ", "/"),
+        F.replace(F.initcap("run"), F.lit(" "), F.lit("")),
+    ), F.pmod(F.xxhash64("run"), F.lit(4))).alias("text"))
+    words = texts.select(F.explode(F.regexp_extract_all("text", F.lit(r"[A-Za-z_-]{4,}"), F.lit(0))).alias("text"))
+    return random.union(words.union(names).withColumn("secret", F.lit(False)))
 
 
 def scan_secrets(documents: DataFrame, ratios: list[float]) -> DataFrame:
@@ -99,7 +116,8 @@ def scan_secrets(documents: DataFrame, ratios: list[float]) -> DataFrame:
 
     Spans are sorted by start, then by kind: assign, access, hex, random. Random spans come from the
     Markov models and never overlap the others. Places count code points, with the end exclusive. A null
-    or empty text has no spans. Other columns are ignored.
+    or empty text has no spans. Null ids stay null, and repeated rows give repeated results. Other columns
+    are ignored.
     """
     text = F.col("text")
     docs = documents.select(F.col("doc_id").cast("long"), F.coalesce(text.cast("string"), F.lit("")).alias("text"))
@@ -108,7 +126,7 @@ def scan_secrets(documents: DataFrame, ratios: list[float]) -> DataFrame:
         found["assign"], lambda span: F.char_length(F.regexp_extract(span["value"], PATTERNS["assign"], 1)) >= MIN_ASSIGNED
     )
     found["random"] = F.filter(
-        _spans(text, CANDIDATE), lambda span: span["value"].rlike("[0-9]") & span["value"].rlike("[A-Za-z]")
+        _spans(text, CANDIDATE), lambda span: span["value"].rlike("[A-Za-z]")
     )
     located = docs.select("doc_id", *[spans.alias(kind) for kind, spans in found.items()])
     base = F.concat(*PATTERNS)
@@ -116,12 +134,11 @@ def scan_secrets(documents: DataFrame, ratios: list[float]) -> DataFrame:
     table = F.from_json(F.lit(json.dumps(ratios)), "array<double>")
 
     def looks_random(span: Column) -> Column:
-        steps = F.sequence(F.lit(1), F.char_length(span["value"]) - 1)
-        ratio = F.aggregate(
-            steps, F.lit(0.0),
-            lambda total, i: total + F.get(table, _code(span["value"], i) * size + _code(span["value"], i + 1)),
-        )
-        return ratio / F.size(steps) > THRESHOLD
+        codes = F.transform(F.split(span["value"], ""), lambda c: F.call_function("instr", F.lit(ALPHABET), c))
+        n = F.char_length(span["value"]) - 1
+        pairs = F.zip_with(F.slice(codes, F.lit(1), n), F.slice(codes, F.lit(2), n), lambda a, b: F.get(table, a * size + b))
+        mean = F.aggregate(pairs, F.lit(0.0), lambda total, ratio: total + ratio) / n
+        return (F.size(F.array_distinct(codes)) >= MIN_DISTINCT) & (mean > THRESHOLD)
 
     free = F.filter("random", lambda one: ~F.exists(base, lambda other: (one["start"] < other["end"]) & (other["start"] < one["end"])))
     located = located.withColumn("random", F.when(F.size("random") > 0, F.filter(free, looks_random)).otherwise(F.col("random")))
