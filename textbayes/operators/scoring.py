@@ -100,18 +100,26 @@ def vocabulary_weights(model: NaiveBayesModel) -> DataFrame:
     return seen.select(*model.keys, "term", "label", log_likelihood.alias("log_likelihood"))
 
 
-def weights_fit_broadcast(model: NaiveBayesModel, known_only: bool = False) -> bool:
-    """Whether the weights of all (class, term) pairs and classes may be broadcast: their
-    counted rows and their estimated bytes are within the bounds of ``limits``. With
-    ``known_only`` every vocabulary term has a weight in every class."""
-    rows = (model.class_stats.agg(F.sum("vocab_size")).first()[0] or 0) if known_only else model.term_rows()
+def _fit_broadcast(model: NaiveBayesModel, pairs: DataFrame, rows: int) -> bool:
+    """Whether ``rows`` weights of (term, label) pairs and all classes are within the bounds of ``limits``."""
     if rows > MAX_BROADCAST_TERM_ROWS:
         return False
-    pairs = vocabulary_weights(model) if known_only else model.term_counts
     size = pairs.agg(F.sum(F.octet_length("term") + F.octet_length("label"))).first()[0] or 0
     return size + 64 * (rows + model.class_stats.count()) <= MAX_BROADCAST_BYTES
 
 
+def weights_fit_broadcast(model: NaiveBayesModel) -> bool:
+    """Whether the weights of all (class, term) pairs and classes may be broadcast: their
+    counted rows and their estimated bytes are within the bounds of ``limits``."""
+    return _fit_broadcast(model, model.term_counts, model.term_rows())
+
+
+def vocabulary_weights_fit_broadcast(model: NaiveBayesModel) -> bool:
+    """The same for weights of every vocabulary term in every class."""
+    rows = model.class_stats.agg(F.sum("vocab_size")).first()[0] or 0
+    return _fit_broadcast(model, vocabulary_weights(model), rows)
+
+
 def hot_terms(model: NaiveBayesModel, n: int = HOT_TERMS) -> DataFrame:
     """(term, _salts) for the model's ``n`` most frequent terms, at most ``n`` rows: the keys
     that would pile up in one task of a shuffled join. A term gets a salt for each thousandth
@@ -172,7 +180,7 @@ def score_documents(
     """
     ids, keys = _ids(id_cols), model.keys
     doc_keys = [] if across_models else keys
-    broadcast = weights_fit_broadcast(model, known_only)
+    broadcast = vocabulary_weights_fit_broadcast(model) if known_only else weights_fit_broadcast(model)
     salts = 1 if broadcast else MAX_SALTS
     salt = F.pmod(F.xxhash64(*[F.col(c) for c in doc_keys + ids]), F.lit(salts))
     sentinel = F.concat(F.lit(SENTINEL_PREFIX), salt.cast("string"))
