@@ -1,8 +1,10 @@
 """Exact top-k search by inner product, as tiled matrix products.
 
-Vectors are packed into shards of a few thousand rows, queries into tiles. Every tile meets every shard
-once in a matrix product, which keeps only each query's best candidates. Those short lists are merged
-in a tree: groups of shards first, then groups of groups, so no task gathers the lists of all shards.
+Vectors are packed into shards of a few thousand rows, queries into tiles. Groups of shards and groups of
+tiles span a grid, and each cell of it is the work of one task: it holds its tiles, lets its shards pass by
+one after another, and keeps each query's best candidates so far. A vector is therefore moved once for each
+group of tiles (131,072 queries), a query once for each group of shards (524,288 vectors), rather than once
+for each shard. The cells' short lists are merged in a tree, so no task gathers the lists of all shards.
 """
 
 from __future__ import annotations
@@ -11,14 +13,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from textbayes.llm.tables import saved
 
 SHARD_ROWS = 8192
 TILE_ROWS = 2048
+GROUP_PARTS = 64
 FAN_IN = 16
+# Queries multiplied at once: with a shard, a product of 32 MB.
+PRODUCT_ROWS = 512
+NO_ID = np.iinfo(np.int64).max
+NO_SCORE = np.iinfo(np.int64).min
 
 _PACKED = "part long, ids binary, vectors binary, width int"
 
@@ -53,23 +60,61 @@ def products(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
     return queries @ vectors.T
 
 
-def best_of_tile(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int) -> pd.DataFrame:
-    """Each query's k best candidates of one shard, without itself; ties go to the smaller id."""
-    order = np.argsort(ids, kind="stable")
-    ids, scores = ids[order], products(queries, vectors[order])
-    found = []
-    for query, row in zip(query_ids, scores):
-        left, right = np.searchsorted(ids, query, "left"), np.searchsorted(ids, query, "right")
-        if left < right:
-            row[left:right] = np.iinfo(np.int64).min
-        n = min(k, len(row) - (right - left))
-        if n <= 0:
-            continue
-        least = np.partition(row, len(row) - n)[len(row) - n]
-        above = np.flatnonzero(row > least)
-        picked = np.concatenate([above, np.flatnonzero(row == least)[: n - len(above)]])
-        found.append(pd.DataFrame({"query_id": query, "vec_id": ids[picked], "score": row[picked]}))
-    return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype="int64")
+def best_of_shard(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Ids and scores of each query's k best candidates of one shard, without itself.
+
+    ``ids`` ascend, and ties go to the smaller one. Both results have a row for each query and at most k
+    columns, in no order; places without a candidate hold ``NO_ID`` and ``NO_SCORE``.
+    """
+    scores = products(queries, vectors)
+    own = np.minimum(np.searchsorted(ids, query_ids), len(ids) - 1)
+    itself = np.flatnonzero(ids[own] == query_ids)
+    scores[itself, own[itself]] = NO_SCORE
+    n = min(k, len(ids))
+    least = np.partition(scores, len(ids) - n, axis=1)[:, len(ids) - n, None]
+    picked = scores >= least
+    # Where more are tied at the last place than fit, those with the smallest ids stay.
+    for row in np.flatnonzero(np.count_nonzero(picked, axis=1) > n):
+        tied = np.flatnonzero(scores[row] == least[row])
+        picked[row, tied[len(tied) - (np.count_nonzero(picked[row]) - n) :]] = False
+    at = np.nonzero(picked)[1].reshape(-1, n)
+    best = np.take_along_axis(scores, at, 1)
+    return np.where(ids[at] == query_ids[:, None], NO_ID, ids[at]), best
+
+
+def _search(k: int):
+    """Searches the cells of a partition, each of which has its tiles before its shards."""
+
+    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        cell, tiles = None, []
+
+        def lists() -> Iterator[pd.DataFrame]:
+            for query_ids, _, ids, scores in tiles:
+                query, at = np.nonzero(ids != NO_ID)
+                yield pd.DataFrame({"query_id": query_ids[query], "vec_id": ids[query, at], "score": scores[query, at], "part": cell[1]})
+
+        for batch in batches:
+            for row in batch.itertuples():
+                if cell != (row.width, row.shards, row.tiles):
+                    yield from lists()
+                    cell, tiles = (row.width, row.shards, row.tiles), []
+                ids, matrix = np.frombuffer(row.ids, np.int64), np.frombuffer(row.vectors, np.int64).reshape(-1 if row.width else len(row.ids) // 8, row.width)
+                if not row.candidates:
+                    for at in range(0, len(ids), PRODUCT_ROWS):
+                        own = slice(at, at + PRODUCT_ROWS)
+                        tiles.append((ids[own], matrix[own], np.zeros((len(ids[own]), 0), np.int64), np.zeros((len(ids[own]), 0), np.int64)))
+                    continue
+                order = np.argsort(ids, kind="stable")
+                ids, matrix = ids[order], matrix[order]
+                for i, (query_ids, queries, known, known_scores) in enumerate(tiles):
+                    found, scores = best_of_shard(query_ids, queries, ids, matrix, k)
+                    found, scores = np.hstack([known, found]), np.hstack([known_scores, scores])
+                    # ~score puts the highest first and can't overflow.
+                    order = np.lexsort((found, ~scores), axis=1)[:, :k]
+                    tiles[i] = query_ids, queries, np.take_along_axis(found, order, 1), np.take_along_axis(scores, order, 1)
+        yield from lists()
+
+    return search
 
 
 def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
@@ -85,24 +130,22 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
 
     shards = saved(one_each(vectors).mapInPandas(_packed(SHARD_ROWS), _PACKED), "shards")
     tiles = saved(one_each(queries).mapInPandas(_packed(TILE_ROWS), _PACKED), "query-tiles")
-    numbered = shards.select("part", "width").withColumnRenamed("part", "shard")
-    places = tiles.select("part", "width").join(numbered, "width")
-    pairs = (
-        places.join(tiles.select("part", "width", F.col("ids").alias("query_ids"), F.col("vectors").alias("queries")), ["part", "width"])
-        .join(shards.withColumnRenamed("part", "shard"), ["shard", "width"])
-    )
-
-    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for row in batch.itertuples():
-                matrix = lambda data: np.frombuffer(data, np.int64).reshape(-1, row.width)
-                best = best_of_tile(
-                    np.frombuffer(row.query_ids, np.int64), matrix(row.queries), np.frombuffer(row.ids, np.int64), matrix(row.vectors), k
-                )
-                yield best.assign(part=row.shard)
-
-    lists = saved(pairs.mapInPandas(search, "query_id long, vec_id long, score long, part long"), "top-lists")
-    groups = shards.count()
+    count, cores = shards.count(), vectors.sparkSession.sparkContext.defaultParallelism
+    # Few shards are spread over all cores; many share a group, up to what a task can search in minutes.
+    groups = -(-count // max(1, min(GROUP_PARTS, count // (2 * cores)))) or 1
+    tile_groups = -(-tiles.count() // GROUP_PARTS) or 1
+
+    def group(n: int) -> Column:
+        return F.pmod(F.xxhash64("part"), F.lit(n)).cast("int")
+
+    def every(n: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+
+    cell = ["width", "shards", "tiles"]
+    asked = tiles.select("*", group(tile_groups).alias("tiles"), F.lit(False).alias("candidates")).select("*", every(groups).alias("shards"))
+    searched = shards.select("*", group(groups).alias("shards"), F.lit(True).alias("candidates")).select("*", every(tile_groups).alias("tiles"))
+    cells = asked.unionByName(searched).repartition(groups * tile_groups, *cell).sortWithinPartitions(*cell, "candidates")
+    lists = saved(cells.mapInPandas(_search(k), "query_id long, vec_id long, score long, part long"), "top-lists")
 
     def merged(lists: DataFrame, *keys: str) -> DataFrame:
         best_first = Window.partitionBy("query_id", *keys).orderBy(F.desc("score"), "vec_id")
