@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from textbayes.operators import checks, confidence, limits, scoring
 from textbayes.operators.model import NaiveBayesModel
 from textbayes.plans import confidence as jobs
-from textbayes.plans import corpus
+from textbayes.plans import corpus, incoming
 
 TRAIN = [("a", "red red blue the"), ("a", "red green the the"), ("b", "blue blue sky the"), ("c", "sky green the")]
 TEST = [("1", "a", "red red the"), ("2", "b", "blue sky sky new"), ("3", "c", "the"), ("4", "a", ""), ("5", "b", None)]
@@ -160,3 +160,26 @@ def test_reports_agree_with_accuracy(spark, tables_dir):
     assert all(x.coverage >= y.coverage for x, y in zip(curve, curve[1:]))
     assert jobs.explain_predictions_job(spark, tables_dir).groupBy("path").count().agg(F.max("count")).first()[0] == 5
     assert all(r.divergence is None or 0 <= r.divergence <= math.log(2) for r in jobs.saved_model_drift_job(spark, tables_dir).collect())
+
+
+def test_class_mix_shift_covers_every_class(spark):
+    # Made up: one feed follows the priors, one sends a single class, one has no prediction.
+    preds = [("even", "A")] * 3 + [("even", "B")] + [("odd", "C")] * 2 + [("odd", None), ("silent", None)]
+    priors = spark.createDataFrame([("A", 0.75), ("B", 0.25), ("C", 0.0)], "label string, prior double")
+    shifts = confidence.class_mix_shift(spark.createDataFrame(preds, "sender string, predicted string"), priors, ["sender"])
+    got = {(r.sender, r.label): (r.n, r.share, r["shift"], r.distance) for r in shifts.collect()}
+    assert got == {
+        ("even", "A"): (3, 0.75, 0.0, 0.0),
+        ("even", "B"): (1, 0.25, 0.0, 0.0),
+        ("even", "C"): (0, 0.0, 0.0, 0.0),
+        ("odd", "A"): (0, 0.0, -0.75, 1.0),
+        ("odd", "B"): (0, 0.0, -0.25, 1.0),
+        ("odd", "C"): (2, 1.0, 1.0, 1.0),
+    }
+
+
+def test_sender_mix_job_sums_to_one(spark, odd_dir):
+    rows = incoming.sender_class_mix_job(spark, odd_dir).groupBy("sender", "day").agg(
+        F.sum("share").alias("share"), F.sum("prior").alias("prior"), F.max("distance").alias("distance")
+    ).collect()
+    assert rows and all(abs(r.share - 1) < 1e-9 and abs(r.prior - 1) < 1e-9 and 0 <= r.distance <= 1 for r in rows)

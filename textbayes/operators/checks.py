@@ -6,7 +6,7 @@ be written to a quarantine table and counted per reason.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from textbayes.functions.keys import path_segment
@@ -157,12 +157,16 @@ def corpus_profile(docs: DataFrame, tokenizer: str = "whitespace") -> DataFrame:
     )
 
 
+def utc_date(time_col: str) -> Column:
+    """The date of a timestamp in UTC, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(time_col) / 86_400_000_000).cast("int"))
+
+
 def late_arrivals(messages: DataFrame, lateness_seconds: int = 3600) -> DataFrame:
     """Per sender and event day (UTC, whatever the session time zone): messages sent more than ``lateness_seconds`` after
     they were produced, and the largest delay in whole seconds."""
     delay = F.unix_micros("sent_at") - F.unix_micros("event_time")
     late = messages.withColumn("_delay", delay).filter(F.col("_delay") > lateness_seconds * 1_000_000)
-    day = F.date_from_unix_date(F.floor(F.unix_micros("event_time") / 86_400_000_000).cast("int"))
-    return late.groupBy("sender", day.alias("day")).agg(
+    return late.groupBy("sender", utc_date("event_time").alias("day")).agg(
         F.count(F.lit(1)).alias("n_late"), F.floor(F.max("_delay") / 1_000_000).cast("bigint").alias("max_delay_seconds")
     )

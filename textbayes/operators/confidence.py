@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from textbayes.operators.model import NaiveBayesModel
 from textbayes.operators.ordering import top_n_per_group
+from textbayes.operators.pairing import pair_with
 from textbayes.operators.scoring import (
     RANK_DECIMALS,
     class_counts_of_terms,
@@ -103,12 +104,12 @@ def model_drift(old: NaiveBayesModel, new: NaiveBayesModel) -> DataFrame:
     def classes(model: NaiveBayesModel, name: str) -> DataFrame:
         share = F.col("n_docs") / F.col("total_docs")
         return model.class_stats.filter("n_docs is not null").select(
-            "label", share.alias(f"{name}_prior"), (F.col("n_tokens") + n_terms).alias(f"{name}_size")
+            "label", share.alias(f"{name}_prior"), (F.col("n_tokens") / F.lit(model.smoothing) + n_terms).alias(f"{name}_size")
         )
 
     both = classes(old, "old").join(classes(new, "new"), "label", "full")
-    counts = old.term_counts.select("label", "term", F.col("n").alias("old_n")).join(
-        new.term_counts.select("label", "term", F.col("n").alias("new_n")), ["label", "term"], "full"
+    counts = old.term_counts.select("label", "term", (F.col("n") / F.lit(old.smoothing)).alias("old_n")).join(
+        new.term_counts.select("label", "term", (F.col("n") / F.lit(new.smoothing)).alias("new_n")), ["label", "term"], "full"
     )
 
     def part(old_n, new_n):
@@ -129,3 +130,21 @@ def model_drift(old: NaiveBayesModel, new: NaiveBayesModel) -> DataFrame:
         (new_prior - old_prior).alias("prior_change"),
         F.when(in_both, divergence).alias("divergence"),
     )
+
+
+def class_mix_shift(preds: DataFrame, priors: DataFrame, by: list[str]) -> DataFrame:
+    """How far the mix of predicted classes in each group of ``preds`` (by..., predicted) is from ``priors``
+    (label, prior).
+
+    One row per group with a prediction and class, predicted there or not: by..., label, n, share, prior,
+    shift = share - prior, and distance, half the sum of the group's absolute shifts: 0 for the same mix
+    and 1 for nothing in common.
+    """
+    counts = preds.filter("predicted IS NOT NULL").groupBy(*by, F.col("predicted").alias("label")).agg(F.count(F.lit(1)).alias("n"))
+    groups = counts.groupBy(*by).agg(F.sum("n").alias("_n_all"))
+    classes = priors.select("label", "prior")
+    every = pair_with(groups, classes, classes.count(), row_ids=by).join(counts, [*by, "label"], "left")
+    n = F.coalesce("n", F.lit(0)).cast("bigint")
+    share = n / F.col("_n_all")
+    rows = every.select(*by, "label", n.alias("n"), share.alias("share"), "prior", (share - F.col("prior")).alias("shift"))
+    return rows.withColumn("distance", F.sum(F.abs("shift")).over(Window.partitionBy(*by)) / 2)

@@ -79,4 +79,6 @@ def merge_into(base: NaiveBayesModel, doc_delta: DataFrame, term_delta: DataFram
         .agg(F.sum("n").cast("bigint").alias("n"))
         .filter(F.col("n") > 0)
     )
-    return NaiveBayesModel.from_counts(docs, terms, tokenizer=base.tokenizer, path=path, overwrite=overwrite)
+    return NaiveBayesModel.from_counts(
+        docs, terms, tokenizer=base.tokenizer, path=path, overwrite=overwrite, smoothing=base.smoothing
+    )

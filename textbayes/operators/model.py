@@ -8,6 +8,8 @@ V distinct training terms. Then
     unseen term       = 1 / (T_c + V)                (also for terms outside the vocabulary)
     score(d, c)       = ln P(c) + sum over tokens t of d of ln P(t | c)
 
+Another smoothing strength a gives (n_ct + a) / (T_c + a V). It is saved with the model.
+
 Only observed (class, term) pairs are stored, never the dense classes x vocabulary grid.
 A model may hold several independent sub-models told apart by key columns (one per
 taxonomy, fold or training share); each sub-model has its own priors, V and classes, and
@@ -19,11 +21,12 @@ short lineage and survives lost executors.
 
 from __future__ import annotations
 
+import copy
 import time
 import uuid
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -46,7 +49,7 @@ VOCABULARY = "vocabulary"
 TOKEN_TOTALS = "token_totals"
 # One row for each complete version of a saved model; the newest one counts.
 PUBLISHED = "published"
-CLASS_COLUMNS = ("label", "n_docs", "n_tokens", "n_terms", "total_docs", "vocab_size", "tokenizer")
+CLASS_COLUMNS = ("label", "n_docs", "n_tokens", "n_terms", "total_docs", "vocab_size", "tokenizer", "smoothing")
 
 
 def _read_counts(spark: SparkSession, path: str, keys: list[str]) -> tuple[DataFrame, DataFrame]:
@@ -131,6 +134,7 @@ class NaiveBayesModel:
     keys: list[str] = field(default_factory=list)
     tokenizer: str = "whitespace"
     path: str | None = None
+    smoothing: float = 1.0
 
     # ----------------------------------------------------------------- fitting
     @classmethod
@@ -143,6 +147,7 @@ class NaiveBayesModel:
         tokenizer: str = "whitespace",
         path: str | None = None,
         overwrite: bool = False,
+        smoothing: float = 1.0,
     ) -> "NaiveBayesModel":
         """Count the training documents and save the model tables under ``path``.
 
@@ -154,7 +159,7 @@ class NaiveBayesModel:
         # One pass over the text: every document adds one null-term row (its document
         # count) beside its tokens, and a single aggregation yields both count tables.
         counts = combined_counts(docs, keys, label_col, text_col, tokenizer)
-        return cls._save(counts, keys, tokenizer, path, overwrite, require_docs=True)
+        return cls._save(counts, keys, tokenizer, path, overwrite, require_docs=True, smoothing=smoothing)
 
     @classmethod
     def from_combined_counts(
@@ -178,6 +183,7 @@ class NaiveBayesModel:
         overwrite: bool = False,
         require_docs: bool = True,
         publish: bool = True,
+        smoothing: float = 1.0,
     ) -> "NaiveBayesModel":
         """Build and save a model from document counts (keys, label, n_docs) and term
         counts (keys, label, term, n). Counts of a repeated pair are added up.
@@ -188,7 +194,9 @@ class NaiveBayesModel:
         doc_rows = doc_counts.select(*keys, "label", F.lit(None).cast("string").alias("term"), F.col("n_docs").cast("bigint").alias("n"))
         term_rows = term_counts.select(*keys, "label", "term", F.col("n").cast("bigint").alias("n"))
         counts = doc_rows.unionByName(term_rows).groupBy(*keys, "label", "term").agg(F.sum("n").cast("bigint").alias("n"))
-        return cls._save(counts, keys, tokenizer, path, overwrite or not publish, require_docs=require_docs, publish=publish)
+        return cls._save(
+            counts, keys, tokenizer, path, overwrite or not publish, require_docs=require_docs, publish=publish, smoothing=smoothing
+        )
 
     @classmethod
     def _save(
@@ -200,6 +208,7 @@ class NaiveBayesModel:
         overwrite: bool,
         require_docs: bool,
         publish: bool = True,
+        smoothing: float = 1.0,
     ) -> "NaiveBayesModel":
         """Write combined counts (null term = document count) as the doc_counts and
         term_counts tables, then the vocabulary and the per-class token totals.
@@ -253,16 +262,18 @@ class NaiveBayesModel:
             "total_docs",
             "vocab_size",
             F.lit(tokenizer).alias("tokenizer"),
+            F.lit(float(smoothing)).alias("smoothing"),
         )
         classes.write.mode(mode).parquet(f"{path}/{TOKEN_TOTALS}")
         model = cls(
             spark=spark,
             doc_counts=doc_counts,
             term_counts=term_counts,
-            class_stats=spark.read.parquet(f"{path}/{TOKEN_TOTALS}").drop("tokenizer"),
+            class_stats=spark.read.parquet(f"{path}/{TOKEN_TOTALS}").drop("tokenizer", "smoothing"),
             keys=keys,
             tokenizer=tokenizer,
             path=path,
+            smoothing=float(smoothing),
         )
         if publish:
             model.publish()
@@ -279,25 +290,33 @@ class NaiveBayesModel:
     def load(cls, spark: SparkSession, path: str) -> "NaiveBayesModel":
         """Load the model last published under ``path`` from its tables alone.
 
-        The per-class table (token_totals) records the tokenizer; any column beyond the
-        known per-class ones is a sub-model key.
+        The per-class table (token_totals) records the tokenizer and the smoothing strength
+        (1 in models saved without one); any column beyond the known per-class ones is a
+        sub-model key.
         """
         newest = spark.read.parquet(f"{path}/{PUBLISHED}").orderBy(F.desc("published_at"), "version").first()
         path = f"{path}/{newest.version}"
         classes = spark.read.parquet(f"{path}/{TOKEN_TOTALS}")
         keys = [c for c in classes.columns if c not in CLASS_COLUMNS]
-        first = classes.select("tokenizer").limit(1).collect()
+        first = [row.asDict() for row in classes.limit(1).collect()]
         doc_counts, term_counts = _read_counts(spark, path, keys)
         return cls(
             spark=spark,
             doc_counts=doc_counts,
             term_counts=term_counts,
-            class_stats=classes.drop("tokenizer"),
+            class_stats=classes.drop("tokenizer", "smoothing"),
             keys=keys,
             tokenizer=first[0]["tokenizer"] if first else "whitespace",
             path=path,
+            smoothing=first[0].get("smoothing", 1.0) if first else 1.0,
         )
 
+    def with_smoothing(self, smoothing: float) -> "NaiveBayesModel":
+        """The same counts under another smoothing strength; nothing is saved."""
+        other = copy.copy(self)
+        other.smoothing = float(smoothing)
+        return other
+
     def term_rows(self) -> int:
         """Number of stored (class, term) pairs, counted once per model object."""
         if not hasattr(self, "_term_rows"):
@@ -319,6 +338,10 @@ class NaiveBayesModel:
         return self.class_stats.select(*self.keys, "vocab_size").distinct()
 
     # ----------------------------------------------------------------- views
+    def _size(self) -> Column:
+        """T_c / a + V. Dividing the counts by the strength a turns every formula into add-one smoothing."""
+        return F.col("n_tokens") / F.lit(self.smoothing) + F.col("vocab_size")
+
     def combined_counts(self) -> DataFrame:
         """Both count tables in one: (keys..., label, term, n), a null term for documents."""
         docs = self.doc_counts.select(*self.keys, "label", F.lit(None).cast("string").alias("term"), F.col("n_docs").alias("n"))
@@ -335,7 +358,7 @@ class NaiveBayesModel:
             "n_terms",
             (F.col("n_docs") / F.col("total_docs")).alias("prior"),
             "vocab_size",
-            (F.lit(1.0) / (F.col("n_tokens") + F.col("vocab_size"))).alias("unseen_likelihood"),
+            (F.lit(1.0) / self._size()).alias("unseen_likelihood"),
         )
 
     def priors(self) -> DataFrame:
@@ -343,23 +366,23 @@ class NaiveBayesModel:
         return self.summary().select(*self.keys, "label", "n_docs", "prior")
 
     def likelihoods(self) -> DataFrame:
-        """(label, term, n, likelihood = (n + 1) / (T_c + V)) for observed pairs."""
-        stats = self.class_stats.select(*self.keys, "label", (F.col("n_tokens") + F.col("vocab_size")).alias("_den"))
+        """(label, term, n, likelihood = (n + a) / (T_c + a V)) for observed pairs."""
+        stats = self.class_stats.select(*self.keys, "label", self._size().alias("_den"))
         return self.term_counts.join(stats, self.keys + ["label"]).select(
-            *self.keys, "label", "term", "n", ((F.col("n") + 1) / F.col("_den")).alias("likelihood")
+            *self.keys, "label", "term", "n", ((F.col("n") / F.lit(self.smoothing) + 1) / F.col("_den")).alias("likelihood")
         )
 
     def candidates(self) -> DataFrame:
         """Classes that can be predicted (those with tokens): keys..., label, log_prior
-        (0 when the class has no document count) and log_denominator = ln(T_c + V)."""
+        (0 when the class has no document count) and log_denominator = ln(T_c / a + V)."""
         return self.class_stats.filter(F.col("n_tokens") > 0).select(
             *self.keys,
             "label",
             F.coalesce(F.log(F.col("n_docs") / F.col("total_docs")), F.lit(0.0)).alias("log_prior"),
-            F.log(F.col("n_tokens") + F.col("vocab_size")).alias("log_denominator"),
+            F.log(self._size()).alias("log_denominator"),
         )
 
     def term_weights(self) -> DataFrame:
-        """(keys..., term, label, log_count = ln(n_ct + 1)): the part of a token's log
+        """(keys..., term, label, log_count = ln(n_ct / a + 1)): the part of a token's log
         likelihood that differs from an unseen term's."""
-        return self.term_counts.select(*self.keys, "term", "label", F.log1p(F.col("n")).alias("log_count"))
+        return self.term_counts.select(*self.keys, "term", "label", F.log1p(F.col("n") / F.lit(self.smoothing)).alias("log_count"))

@@ -22,6 +22,7 @@ def extended(model_path: str, new_docs: DataFrame) -> NaiveBayesModel:
         tokenizer=current.tokenizer,
         path=model_path,
         publish=False,
+        smoothing=current.smoothing,
     )
 
 

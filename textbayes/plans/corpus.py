@@ -17,6 +17,7 @@ from textbayes.functions.keys import path_label, path_name, doc_key
 from textbayes.functions.text import legacy_text, lines_to_text, space_tokens, whitespace_tokens
 from textbayes.operators import checks, evaluation, sketches
 from textbayes.operators.corpus import corpus_documents, path_versions, taxonomy
+from textbayes.operators.cross_validation import fold_models
 from textbayes.operators.model import NaiveBayesModel, counts_for_models
 from textbayes.operators.ordering import top_n_per_group, with_global_position
 from textbayes.operators.pairing import attach_stats
@@ -319,13 +320,9 @@ def cross_validated_accuracy_job(spark: SparkSession, tables_dir: str, folds: in
     Each document is then scored by its own fold's model only.
     """
     run = CorpusRun(spark, tables_dir)
-    docs = run.split.withColumn("fold", (F.col("bucket") % folds).cast("bigint"))
-    members = {f: F.col("fold") != f for f in range(folds)}
-    model = NaiveBayesModel.from_combined_counts(counts_for_models(docs, "model_fold", members), keys=["model_fold"])
-    test = docs.withColumn("model_fold", F.col("fold"))
-    preds = predict(model, test, ["path", "label"])
-    per_fold_acc = evaluation.accuracy(preds, by=["model_fold"])
-    return per_fold_acc.select(F.col("model_fold").alias("fold"), "n_test", "n_scored", "n_correct", "accuracy")
+    model, docs = fold_models(run.split, folds)
+    preds = predict(model, docs, ["path", "label"])
+    return evaluation.accuracy(preds, by=["fold"]).select("fold", "n_test", "n_scored", "n_correct", "accuracy")
 
 
 def learning_curve_job(spark: SparkSession, tables_dir: str) -> DataFrame:

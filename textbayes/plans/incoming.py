@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textbayes.operators import checks, evaluation
+from textbayes.operators.confidence import class_mix_shift
 from textbayes.operators.incremental import cutoff_column
 from textbayes.operators.model import NaiveBayesModel
 from textbayes.operators.promotion import retrain_and_promote
@@ -55,6 +56,14 @@ def late_arrivals_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return checks.late_arrivals(incoming_messages(spark, tables_dir))
 
 
+def sender_class_mix_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each feed's daily mix of predicted classes against the priors of the corpus, to flag feeds that drift."""
+    model = corpus_model(spark, tables_dir)
+    messages = incoming_messages(spark, tables_dir).withColumn("day", checks.utc_date("event_time"))
+    preds = classify_messages(model, messages, ["sender", "day"])
+    return class_mix_shift(preds, model.priors(), ["sender", "day"])
+
+
 def accuracy_by_sender(preds: DataFrame, messages: DataFrame) -> DataFrame:
     """Accuracy per feed over messages with a known label."""
     labelled = messages.filter(F.col("label").isNotNull()).select("msg_id", "sender", "label")
