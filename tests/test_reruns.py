@@ -100,3 +100,13 @@ def test_small_models_score_without_moving_terms(spark, tmp_path):
     plan = scores._jdf.queryExecution().executedPlan().toString()
     exchanges = [line for line in plan.split("\n") if "Exchange hashpartitioning" in line]
     assert len(exchanges) == 1 and "term" not in exchanges[0]
+
+
+def test_documents_stay_whole_when_sub_models_score_them(spark):
+    train = [(0, "a", "x y"), (0, "b", "y z"), (1, "a", "x"), (1, "b", "z z")]
+    model = NaiveBayesModel.fit(spark.createDataFrame(train, "fold int, label string, text string"), keys=["fold"])
+    model._term_rows = 6_000_000  # as many weights as five folds of a large corpus have
+    docs = spark.createDataFrame([(0, "1", "x x q"), (1, "2", "z")], "fold int, doc_id string, text string")
+    plan = score_documents(model, docs, "doc_id")._jdf.queryExecution().executedPlan().toString()
+    exchanges = [line for line in plan.split("\n") if "Exchange hashpartitioning" in line]
+    assert sum("doc_id" in line for line in exchanges) == 1 and not any("term" in line for line in exchanges)

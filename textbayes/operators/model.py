@@ -26,7 +26,7 @@ import time
 import uuid
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -342,6 +342,9 @@ class NaiveBayesModel:
         """T_c / a + V. Dividing the counts by the strength a turns every formula into add-one smoothing."""
         return F.col("n_tokens") / F.lit(self.smoothing) + F.col("vocab_size")
 
+    def _log_prior(self) -> Column:
+        return F.coalesce(F.log(F.col("n_docs") / F.col("total_docs")), F.lit(0.0)).alias("log_prior")
+
     def combined_counts(self) -> DataFrame:
         """Both count tables in one: (keys..., label, term, n), a null term for documents."""
         docs = self.doc_counts.select(*self.keys, "label", F.lit(None).cast("string").alias("term"), F.col("n_docs").alias("n"))
@@ -375,11 +378,18 @@ class NaiveBayesModel:
     def candidates(self) -> DataFrame:
         """Classes that can be predicted (those with tokens): keys..., label, log_prior
         (0 when the class has no document count) and log_denominator = ln(T_c / a + V)."""
+        return self.class_stats.filter(F.col("n_tokens") > 0).select(
+            *self.keys, "label", self._log_prior(), F.log(self._size()).alias("log_denominator")
+        )
+
+    def numbered_candidates(self, strengths: list[float]) -> DataFrame:
+        """The candidates with a number each, ``class``, and ``log_denominators`` for the smoothing ``strengths``."""
         return self.class_stats.filter(F.col("n_tokens") > 0).select(
             *self.keys,
             "label",
-            F.coalesce(F.log(F.col("n_docs") / F.col("total_docs")), F.lit(0.0)).alias("log_prior"),
-            F.log(self._size()).alias("log_denominator"),
+            self._log_prior(),
+            F.array(*[F.log(self.with_smoothing(a)._size()) for a in strengths]).alias("log_denominators"),
+            F.row_number().over(Window.orderBy(*self.keys, "label")).alias("class"),
         )
 
     def term_weights(self) -> DataFrame:

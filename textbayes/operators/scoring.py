@@ -5,21 +5,23 @@ T_c + V and ln(0 + 1) = 0, so
 
     score(d, c) = ln P(c) - len(d) * ln(T_c + V) + sum over terms t of d seen in c of tf(d, t) * ln(n_ct + 1)
 
-The first two terms come from pairing each document with the (small, size-checked)
-candidate table; the sum comes from an equi-join of term frequencies with the observed
-term counts on the term. Both feed one aggregation per (document, class). No document is
-ever crossed with the vocabulary.
+The sum comes from an equi-join of term frequencies with the observed term counts on the
+term and one aggregation per (document, class); the first two terms are then added from the
+(small, size-checked) table of classes. No document is ever crossed with the vocabulary.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from textbayes.functions.text import tokens
 from textbayes.operators.model import NaiveBayesModel
-from textbayes.operators.limits import MAX_BROADCAST_BYTES, MAX_BROADCAST_TERM_ROWS
+from textbayes.operators.limits import MAX_BROADCAST_BYTES, MAX_BROADCAST_CLASSES, MAX_BROADCAST_TERM_ROWS
 from textbayes.operators.pairing import pair_with
+from textbayes.workspace import fresh_dir
 
 # Scores are compared after rounding to this many decimals, so that summation noise
 # between engines or plans never decides a ranking; ties go to the smaller label.
@@ -89,6 +91,12 @@ SENTINEL_PREFIX = " "
 # The most frequent model terms whose join rows are spread over salts; the list is
 # bounded by this size, so it can always be broadcast.
 HOT_TERMS = 1024
+# Estimated bytes of a broadcast term besides its text, and of each of its weights by class number or name.
+TERM_BYTES = 128
+NUMBERED_WEIGHT_BYTES = 12
+NAMED_WEIGHT_BYTES = 32
+# The most (document, class) sums that one task should hold.
+SUMS_PER_TASK = 1 << 20
 
 
 def vocabulary_weights(model: NaiveBayesModel) -> DataFrame:
@@ -100,24 +108,24 @@ def vocabulary_weights(model: NaiveBayesModel) -> DataFrame:
     return seen.select(*model.keys, "term", "label", log_likelihood.alias("log_likelihood"))
 
 
-def _fit_broadcast(model: NaiveBayesModel, pairs: DataFrame, rows: int) -> bool:
-    """Whether ``rows`` weights of (term, label) pairs and all classes are within the bounds of ``limits``."""
-    if rows > MAX_BROADCAST_TERM_ROWS:
+def _fit_broadcast(model: NaiveBayesModel, weights: int, weight_bytes: int) -> bool:
+    """Whether one row per vocabulary term, with so many weights of classes in all, is within the bounds of ``limits``."""
+    if weights > MAX_BROADCAST_TERM_ROWS:
         return False
-    size = pairs.agg(F.sum(F.octet_length("term") + F.octet_length("label"))).first()[0] or 0
-    return size + 64 * (rows + model.class_stats.count()) <= MAX_BROADCAST_BYTES
+    size = model.vocabulary().agg(F.sum(F.octet_length("term") + TERM_BYTES)).first()[0] or 0
+    return size + weight_bytes * weights <= MAX_BROADCAST_BYTES
 
 
-def weights_fit_broadcast(model: NaiveBayesModel) -> bool:
-    """Whether the weights of all (class, term) pairs and classes may be broadcast: their
-    counted rows and their estimated bytes are within the bounds of ``limits``."""
-    return _fit_broadcast(model, model.term_counts, model.term_rows())
+def weights_fit_broadcast(model: NaiveBayesModel, weight_bytes: int = NUMBERED_WEIGHT_BYTES) -> bool:
+    """Whether the weights of all (class, term) pairs may be broadcast: their counted number
+    and their estimated bytes are within the bounds of ``limits``."""
+    return _fit_broadcast(model, model.term_rows(), weight_bytes)
 
 
 def vocabulary_weights_fit_broadcast(model: NaiveBayesModel) -> bool:
     """The same for weights of every vocabulary term in every class."""
-    rows = model.class_stats.agg(F.sum("vocab_size")).first()[0] or 0
-    return _fit_broadcast(model, vocabulary_weights(model), rows)
+    weights = model.class_stats.agg(F.sum("vocab_size")).first()[0] or 0
+    return _fit_broadcast(model, weights, NUMBERED_WEIGHT_BYTES)
 
 
 def hot_terms(model: NaiveBayesModel, n: int = HOT_TERMS) -> DataFrame:
@@ -150,11 +158,40 @@ def spread_hot_terms(model: NaiveBayesModel, rows: DataFrame, weights: DataFrame
 def ready_to_join(model: NaiveBayesModel, rows: DataFrame, weights: DataFrame, row_ids) -> tuple[DataFrame, DataFrame]:
     """``rows`` and per-term ``weights`` of the model to be joined on (term, _salt): the weights
     are broadcast when their size is within bounds, otherwise hot terms are spread."""
-    if weights_fit_broadcast(model):
+    if weights_fit_broadcast(model, NAMED_WEIGHT_BYTES):
         return rows.withColumn("_salt", F.lit(0)), F.broadcast(weights.withColumn("_salt", F.lit(0)))
     return spread_hot_terms(model, rows, weights, row_ids)
 
 
+def _by_class_number(weights: DataFrame, classes: DataFrame, keys, group_cols) -> DataFrame:
+    """``weights`` (keys..., term, label, weight) as one row per term: group_cols..., term, weights by class number."""
+    numbers = classes.select(*[F.col(k).alias(f"_{k}") for k in keys], F.col("label").alias("_label"), "class")
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in [*keys, "label"]]
+    few = classes.count() <= MAX_BROADCAST_CLASSES
+    numbered = weights.join(F.broadcast(numbers) if few else numbers, same)
+    entries = F.collect_list(F.struct("class", F.col("weight").cast("double")))
+    return numbered.groupBy(*group_cols, "term").agg(F.map_from_entries(entries).alias("weights"))
+
+
+def _counts_by_class_number(model: NaiveBayesModel, classes: DataFrame, group_cols) -> DataFrame:
+    """The model's term counts as one row per term, written once per model to the shared folder."""
+    known = model.__dict__.setdefault("_counts_by_class", {})
+    grouping = tuple(group_cols)
+    if grouping not in known:
+        path = fresh_dir(model.spark, "counts-by-class")
+        counts = model.term_counts.withColumnRenamed("n", "weight")
+        _by_class_number(counts, classes, model.keys, group_cols).write.parquet(path)
+        known[grouping] = model.spark.read.parquet(path)
+    return known[grouping]
+
+
+def _kept_together(docs: DataFrame, ids: list[str], n_classes: int) -> DataFrame:
+    """``docs`` partitioned by their ids, so that their terms and scores are added up without another
+    shuffle, in enough partitions that none has many more than ``SUMS_PER_TASK`` scores."""
+    parallelism = docs.sparkSession.sparkContext.defaultParallelism
+    return docs.repartition(max(parallelism, math.ceil(docs.count() * n_classes / SUMS_PER_TASK)), *ids)
+
+
 def score_documents(
     model: NaiveBayesModel,
     docs: DataFrame,
@@ -171,54 +208,91 @@ def score_documents(
     tokenised once. Returns keys..., ids..., candidate, score. Unknown terms are scored at
     1 / (T_c + V), or left out of the documents with ``known_only``; an empty document
     scores its log prior.
+    """
+    scores = scores_by_smoothing(model, docs, id_cols, [model.smoothing], text_col, across_models, known_only)
+    return scores.select(*model.keys, *_ids(id_cols), "candidate", F.col("scores")[0].alias("score"))
+
+
+def scores_by_smoothing(
+    model: NaiveBayesModel,
+    docs: DataFrame,
+    id_cols,
+    strengths: list[float],
+    text_col: str = "text",
+    across_models: bool = False,
+    known_only: bool = False,
+) -> DataFrame:
+    """Like ``score_documents``, with the scores under each of the smoothing ``strengths`` in an array ``scores``.
 
-    The text is read and tokenised once. Besides its distinct terms, every document emits
-    one sentinel term that carries its length; the sentinel is salted by the document, and
-    the candidate table is repeated once per salt. A single join on the term then gives
-    both the matched-term parts tf * ln(n_ct + 1) and the per-class parts
-    ln P(c) - len(d) * ln(T_c + V), and one aggregation per (document, class) adds them.
+    The text is read and tokenised once. Besides its terms, every document emits one sentinel
+    term, which carries its length and meets every class. A term's weights are one row, a map by
+    class number, so that models of many classes are small enough to broadcast. Then a document
+    stays in one task, and nothing but its text is shuffled. The weights of larger models are
+    joined by a shuffle on the term.
     """
     ids, keys = _ids(id_cols), model.keys
     doc_keys = [] if across_models else keys
     broadcast = vocabulary_weights_fit_broadcast(model) if known_only else weights_fit_broadcast(model)
+    classes = model.numbered_candidates(strengths)
+    n_classes = classes.count()
+    docs = docs.filter(F.col(text_col).isNotNull()).select(*doc_keys, *ids, F.col(text_col).alias("_text"))
+    if broadcast:
+        docs = _kept_together(docs, ids, n_classes)
     salts = 1 if broadcast else MAX_SALTS
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in doc_keys + ids]), F.lit(salts))
-    sentinel = F.concat(F.lit(SENTINEL_PREFIX), salt.cast("string"))
-    toks = docs.filter(F.col(text_col).isNotNull()).select(*doc_keys, *ids, tokens(text_col, model.tokenizer).alias("_toks"))
-    rows = toks.select(
+    sentinel = F.concat(F.lit(SENTINEL_PREFIX), F.pmod(F.xxhash64(*doc_keys, *ids), F.lit(salts)).cast("string"))
+    rows = docs.select(*doc_keys, *ids, tokens("_text", model.tokenizer).alias("_toks")).select(
         *doc_keys,
         *ids,
         F.size("_toks").cast("bigint").alias("n_tokens"),
         F.explode(F.concat(F.array(sentinel), F.col("_toks"))).alias("term"),
     )
-
-    # Either a term's weight holds its whole log likelihood, or the length part covers ln(T_c + V).
-    own, weight = (vocabulary_weights(model), "log_likelihood") if known_only else (model.term_weights(), "log_count")
-    term_weights = own.select(
-        *keys, "term", F.col("label").alias("candidate"), F.col(weight).alias("w_tf"), F.lit(0.0).alias("w_len")
+    is_sentinel = F.col("term").startswith(SENTINEL_PREFIX)
+    tf = rows.groupBy(*doc_keys, *ids, "term").agg(
+        F.count(F.lit(1)).alias("tf"), F.sum(F.when(is_sentinel, F.col("n_tokens")).otherwise(0)).alias("n_tokens")
     )
-    class_weights = model.candidates().select(
-        *keys,
-        F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("_salt"),
-        F.col("label").alias("candidate"),
-        F.col("log_prior").alias("w_tf"),
-        (F.lit(0.0) if known_only else -F.col("log_denominator")).alias("w_len"),
-    ).select(*keys, F.concat(F.lit(SENTINEL_PREFIX), F.col("_salt").cast("string")).alias("term"), "candidate", "w_tf", "w_len")
-    weights = term_weights.unionByName(class_weights)
+
+    # For one strength the weights are ready to add up; for several they are counts.
+    if known_only:
+        likelihoods = vocabulary_weights(model).withColumnRenamed("log_likelihood", "weight")
+        weights = _by_class_number(likelihoods, classes, keys, doc_keys)
+    else:
+        weights = _counts_by_class_number(model, classes, doc_keys)
+        if len(strengths) == 1:
+            log_counts = F.transform_values("weights", lambda _, n: F.log1p(n / F.lit(float(strengths[0]))))
+            weights = weights.withColumn("weights", log_counts)
+    no_weight = F.map_from_entries(F.collect_list(F.struct("class", F.lit(0.0)))).alias("weights")
+    every_salt = F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("_salt")
+    every_class = classes.groupBy(*doc_keys).agg(no_weight).select(*doc_keys, "weights", every_salt)
+    every_class = every_class.select(*doc_keys, F.concat(F.lit(SENTINEL_PREFIX), F.col("_salt").cast("string")).alias("term"), "weights")
+    weights = weights.unionByName(every_class)
 
     if broadcast:
-        # Small model (size checked): each token meets the weights in the task that read it,
-        # and only sums per document and class are shuffled.
-        tf = rows.select(*doc_keys, *ids, "term", F.lit(1).alias("tf"), "n_tokens", F.lit(0).alias("_salt"))
-        weights = F.broadcast(weights.withColumn("_salt", F.lit(0)))
+        joined = tf.join(F.broadcast(weights), doc_keys + ["term"])
     else:
-        tf = rows.groupBy(*doc_keys, *ids, "term").agg(F.count(F.lit(1)).alias("tf"), F.max("n_tokens").alias("n_tokens"))
         tf, weights = spread_hot_terms(model, tf, weights, doc_keys + ids)
-
-    parts = tf.join(weights, doc_keys + ["term", "_salt"]).select(
-        *keys, *ids, "candidate", (F.col("tf") * F.col("w_tf") + F.col("n_tokens") * F.col("w_len")).alias("part")
+        joined = tf.join(weights, doc_keys + ["term", "_salt"])
+    parts = joined.select(
+        *doc_keys,
+        *ids,
+        "tf",
+        "n_tokens",
+        F.when(is_sentinel, F.col("tf")).otherwise(0).alias("n_docs"),
+        F.explode("weights").alias("class", "weight"),
+    )
+    ready = known_only or len(strengths) == 1
+    added = [F.col("weight") if ready else F.log1p(F.col("weight") / F.lit(float(a))) for a in strengths]
+    sums = parts.groupBy(*doc_keys, *ids, "class").agg(
+        F.sum("n_docs").alias("n_docs"),
+        F.sum("n_tokens").alias("n_tokens"),
+        *[F.sum(F.col("tf") * part).alias(f"_sum{i}") for i, part in enumerate(added)],
     )
-    return parts.groupBy(*keys, *ids, "candidate").agg(F.sum("part").alias("score"))
+    named = classes.select("class", *[k for k in keys if k not in doc_keys], F.col("label").alias("candidate"), "log_prior", "log_denominators")
+    length = F.lit(0) if known_only else F.col("n_tokens")
+    scores = [
+        F.col(f"_sum{i}") + F.col("n_docs") * F.col("log_prior") - length * F.col("log_denominators")[i] for i in range(len(strengths))
+    ]
+    scored = sums.join(F.broadcast(named) if n_classes <= MAX_BROADCAST_CLASSES else named, "class")
+    return scored.select(*keys, *ids, "candidate", F.array(*scores).alias("scores"))
 
 
 def rank_key(score_col: str = "score", label_col: str = "candidate"):
