@@ -8,7 +8,7 @@ from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import functions as F
 
-from textbayes.operators.cross_validation import misfiled_documents, tuned_model
+from textbayes.operators.cross_validation import accuracy_by_smoothing, misfiled_documents, tuned_model
 from textbayes.operators.model import NaiveBayesModel
 from textbayes.operators.walk_forward import walk_forward_accuracy, with_replacement_time
 from textbayes.plans import corpus, validation
@@ -88,6 +88,12 @@ def test_smoothing_is_chosen_by_cross_validation_and_saved(spark):
     assert math.isclose(seen.likelihood, (terms[seen.term] + chosen) / (sum(terms.values()) + chosen * size))
 
 
+def test_all_smoothing_strengths_read_the_documents_once(spark):
+    found = accuracy_by_smoothing(with_buckets(spark, made_up(4, 20)), "path", [0.1, 1.0, 2.0])
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_extract_all") == 1 and len(found.collect()) == 3
+
+
 def test_walk_forward_matches_a_plain_version(spark):
     monday = datetime(2026, 1, 5, tzinfo=timezone.utc)
     rng = random.Random(5)

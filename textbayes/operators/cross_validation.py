@@ -3,14 +3,11 @@ classifier does on unseen text, which documents look misfiled, and how strongly
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from textbayes.operators.evaluation import accuracy
 from textbayes.operators.model import NaiveBayesModel, counts_for_models
-from textbayes.operators.scoring import RANK_DECIMALS, predict, score_documents
+from textbayes.operators.scoring import RANK_DECIMALS, score_documents, scores_by_smoothing
 
 
 def fold_models(docs: DataFrame, folds: int = 5) -> tuple[NaiveBayesModel, DataFrame]:
@@ -44,15 +41,19 @@ def misfiled_documents(docs: DataFrame, id_col: str, folds: int = 5) -> DataFram
 def accuracy_by_smoothing(docs: DataFrame, id_col: str, strengths: list[float], folds: int = 5) -> DataFrame:
     """Cross-validated accuracy for each smoothing strength: smoothing, n_scored, n_correct, accuracy.
 
-    The fold models are counted once; a strength only changes how their counts are weighed.
+    The fold models are counted once and the documents read once; a strength only changes how
+    the counts are weighed.
     """
     model, docs = fold_models(docs, folds)
-    preds = [
-        predict(model.with_smoothing(a), docs, [id_col, "label"]).select("label", "predicted", F.lit(float(a)).alias("smoothing"))
-        for a in strengths
-    ]
-    found = accuracy(reduce(DataFrame.unionByName, preds), by=["smoothing"])
-    return found.select("smoothing", "n_scored", "n_correct", "accuracy")
+    scores = scores_by_smoothing(model, docs, [id_col, "label"], strengths)
+    best = [F.min(F.struct(-F.round(F.col("scores")[i], RANK_DECIMALS), "candidate")) for i in range(len(strengths))]
+    found = scores.groupBy(id_col, "label").agg(F.array(*best).alias("best"))
+    correct = [F.count(F.when(F.col("best")[i]["candidate"] == F.col("label"), 1)) for i in range(len(strengths))]
+    totals = found.agg(F.count(F.lit(1)).alias("n_scored"), F.array(*correct).alias("correct"))
+    each = F.explode(F.arrays_zip(F.array(*[F.lit(float(a)) for a in strengths]).alias("smoothing"), F.col("correct").alias("n_correct")))
+    return totals.select("n_scored", each.alias("t")).select(
+        "t.smoothing", "n_scored", "t.n_correct", F.try_divide("t.n_correct", "n_scored").alias("accuracy")
+    )
 
 
 def tuned_model(
