@@ -66,6 +66,12 @@ def test_misfiled_documents_match_a_plain_version(spark):
         assert got[path][2] is None if margin is None else math.isclose(got[path][2], margin, abs_tol=1e-9)
 
 
+def test_large_fold_models_judge_documents_without_moving_their_terms(spark, monkeypatch):
+    monkeypatch.setattr(NaiveBayesModel, "term_rows", lambda self: 6_000_000)
+    plan = misfiled_documents(with_buckets(spark, made_up(3, 20)), "path")._jdf.queryExecution().executedPlan().toString()
+    assert not any("Exchange hashpartitioning" in line and "term#" in line for line in plan.split("\n"))
+
+
 def test_smoothing_is_chosen_by_cross_validation_and_saved(spark):
     rows, strengths = made_up(4, 50), [0.01, 1.0, 20.0]
     correct = {
