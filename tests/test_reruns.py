@@ -110,3 +110,13 @@ def test_documents_stay_whole_when_sub_models_score_them(spark):
     plan = score_documents(model, docs, "doc_id")._jdf.queryExecution().executedPlan().toString()
     exchanges = [line for line in plan.split("\n") if "Exchange hashpartitioning" in line]
     assert sum("doc_id" in line for line in exchanges) == 1 and not any("term" in line for line in exchanges)
+
+
+def test_documents_stay_whole_when_every_sub_model_scores_them(spark):
+    train = [(1000, "a", "x y"), (1000, "b", "y z"), (2000, "a", "x y"), (2000, "b", "y z z")]
+    model = NaiveBayesModel.fit(spark.createDataFrame(train, "cut int, label string, text string"), keys=["cut"])
+    model._term_rows = 6_000_000  # as many weights as eight nested training sets of a large corpus have
+    scores = score_documents(model, spark.createDataFrame([("1", "x x q")], "doc_id string, text string"), "doc_id", across_models=True)
+    plan = scores._jdf.queryExecution().executedPlan().toString()
+    assert not any("Exchange hashpartitioning" in line and "term#" in line for line in plan.split("\n"))
+    assert scores.count() == 4
