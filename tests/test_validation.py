@@ -8,8 +8,10 @@ from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import functions as F
 
+from textbayes.operators import scoring
 from textbayes.operators.cross_validation import accuracy_by_smoothing, misfiled_documents, tuned_model
-from textbayes.operators.model import NaiveBayesModel
+from textbayes.operators.model import NaiveBayesModel, counts_for_models
+from textbayes.operators.scoring import predict
 from textbayes.operators.walk_forward import walk_forward_accuracy, with_replacement_time
 from textbayes.plans import corpus, validation
 from textbayes.workspace import fresh_dir
@@ -72,6 +74,31 @@ def test_large_fold_models_judge_documents_without_moving_their_terms(spark, mon
     assert not any("Exchange hashpartitioning" in line and "term#" in line for line in plan.split("\n"))
 
 
+def test_models_too_large_to_broadcast_at_once_score_in_several_passes(spark, monkeypatch):
+    docs, strengths = with_buckets(spark, made_up(3, 60)), [0.1, 1.0]
+    model = NaiveBayesModel.from_combined_counts(
+        counts_for_models(docs, "cut", {n: F.col("bucket") < n for n in (20, 40, 60)}), keys=["cut"]
+    )
+
+    def all_results():
+        found = [misfiled_documents(docs, "path"), accuracy_by_smoothing(docs, "path", strengths), predict(model, docs, "path", across_models=True)]
+        return [sorted(tuple(round(x, 9) if isinstance(x, float) else x for x in row) for row in rows.collect()) for rows in found]
+
+    def moved(*args):
+        raise AssertionError("terms are shuffled")
+
+    want = all_results()
+    monkeypatch.setattr(scoring, "MAX_BROADCAST_TERM_ROWS", model.class_stats.agg(F.max("n_terms")).first()[0] + 40)
+    monkeypatch.setattr(scoring, "spread_hot_terms", moved)
+    assert all_results() == want
+
+
+def test_a_task_counts_the_terms_of_a_bounded_amount_of_text(spark, monkeypatch):
+    monkeypatch.setattr(scoring, "TEXT_PER_TASK", 100)
+    docs = spark.createDataFrame([(i, "boat " * 20) for i in range(50)], "id int, _text string")
+    assert scoring._kept_together(docs, ["id"], 3).rdd.getNumPartitions() == 50
+
+
 def test_smoothing_is_chosen_by_cross_validation_and_saved(spark):
     rows, strengths = made_up(4, 50), [0.01, 1.0, 20.0]
     correct = {

@@ -383,13 +383,16 @@ class NaiveBayesModel:
         )
 
     def numbered_candidates(self, strengths: list[float]) -> DataFrame:
-        """The candidates with a number each, ``class``, and ``log_denominators`` for the smoothing ``strengths``."""
+        """The candidates with a number each, ``class``, ``log_denominators`` for the smoothing ``strengths``,
+        and how many terms the class (``n_terms``) and its model (``vocab_size``) have."""
         return self.class_stats.filter(F.col("n_tokens") > 0).select(
             *self.keys,
             "label",
             self._log_prior(),
             F.array(*[F.log(self.with_smoothing(a)._size()) for a in strengths]).alias("log_denominators"),
             F.row_number().over(Window.orderBy(*self.keys, "label")).alias("class"),
+            "n_terms",
+            "vocab_size",
         )
 
     def term_weights(self) -> DataFrame:

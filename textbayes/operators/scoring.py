@@ -13,6 +13,7 @@ term and one aggregation per (document, class); the first two terms are then add
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -95,8 +96,11 @@ HOT_TERMS = 1024
 TERM_BYTES = 128
 NUMBERED_WEIGHT_BYTES = 12
 NAMED_WEIGHT_BYTES = 32
-# The most (document, class) sums that one task should hold.
+# The most (document, class) sums that one task should hold, and the most bytes of text it should count terms of.
 SUMS_PER_TASK = 1 << 20
+TEXT_PER_TASK = 8 << 20
+# The most passes over the documents, each with as many classes as can be broadcast, before terms are shuffled instead.
+MAX_PASSES = 32
 
 
 def vocabulary_weights(model: NaiveBayesModel) -> DataFrame:
@@ -108,12 +112,16 @@ def vocabulary_weights(model: NaiveBayesModel) -> DataFrame:
     return seen.select(*model.keys, "term", "label", log_likelihood.alias("log_likelihood"))
 
 
+def _within_bounds(weights: int, term_bytes: float, weight_bytes: int = NUMBERED_WEIGHT_BYTES) -> bool:
+    return weights <= MAX_BROADCAST_TERM_ROWS and term_bytes + weight_bytes * weights <= MAX_BROADCAST_BYTES
+
+
 def _fit_broadcast(model: NaiveBayesModel, weights: int, weight_bytes: int) -> bool:
     """Whether one row per vocabulary term, with so many weights of classes in all, is within the bounds of ``limits``."""
     if weights > MAX_BROADCAST_TERM_ROWS:
         return False
     size = model.vocabulary().agg(F.sum(F.octet_length("term") + TERM_BYTES)).first()[0] or 0
-    return size + weight_bytes * weights <= MAX_BROADCAST_BYTES
+    return _within_bounds(weights, size, weight_bytes)
 
 
 def weights_fit_broadcast(model: NaiveBayesModel, weight_bytes: int = NUMBERED_WEIGHT_BYTES) -> bool:
@@ -187,9 +195,37 @@ def _counts_by_class_number(model: NaiveBayesModel, classes: DataFrame, group_co
 
 def _kept_together(docs: DataFrame, ids: list[str], n_classes: int) -> DataFrame:
     """``docs`` partitioned by their ids, so that their terms and scores are added up without another
-    shuffle, in enough partitions that none has many more than ``SUMS_PER_TASK`` scores."""
+    shuffle, in enough partitions that none has many more than ``SUMS_PER_TASK`` scores or ``TEXT_PER_TASK`` bytes."""
     parallelism = docs.sparkSession.sparkContext.defaultParallelism
-    return docs.repartition(max(parallelism, math.ceil(docs.count() * n_classes / SUMS_PER_TASK)), *ids)
+    size = docs.agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum(F.octet_length("_text")), F.lit(0)).alias("bytes")).first()
+    tasks = max(size.n * n_classes / SUMS_PER_TASK, size.bytes / TEXT_PER_TASK)
+    return docs.repartition(max(parallelism, math.ceil(tasks)), *ids)
+
+
+def _class_ranges(model: NaiveBayesModel, classes: DataFrame, known_only: bool) -> list[tuple[int, int]]:
+    """Ranges (first, last) of class numbers whose weights can be broadcast one range after the other.
+
+    Empty if a class alone is over the bounds of ``limits`` or more than ``MAX_PASSES`` ranges are needed.
+    """
+    n_classes = classes.count()
+    if vocabulary_weights_fit_broadcast(model) if known_only else weights_fit_broadcast(model):
+        return [(1, n_classes)]
+    if n_classes > MAX_BROADCAST_CLASSES:
+        return []
+    term_bytes = model.vocabulary().agg(F.avg(F.octet_length("term") + TERM_BYTES)).first()[0] or 0
+    ranges, first, weights, terms = [], 1, 0, {}
+    for row in classes.select("class", "n_terms", "vocab_size", F.array(*[F.col(k).cast("string") for k in model.keys]).alias("model")).orderBy("class").collect():
+        own, of = row.vocab_size if known_only else row.n_terms, tuple(row.model)
+        # Classes of one model share its terms.
+        more = {**terms, of: min(row.vocab_size, terms.get(of, 0) + own)}
+        if weights and not _within_bounds(weights + own, term_bytes * sum(more.values())):
+            ranges.append((first, row["class"] - 1))
+            first, weights, more = row["class"], 0, {of: own}
+        weights, terms = weights + own, more
+        if not _within_bounds(weights, term_bytes * sum(terms.values())):
+            return []
+    ranges.append((first, n_classes))
+    return ranges if 1 < len(ranges) <= MAX_PASSES else []
 
 
 def score_documents(
@@ -199,6 +235,7 @@ def score_documents(
     text_col: str = "text",
     across_models: bool = False,
     known_only: bool = False,
+    summary: Callable[[DataFrame], DataFrame] = lambda scores: scores,
 ) -> DataFrame:
     """Log score of every document with text under every candidate of its sub-model.
 
@@ -207,10 +244,13 @@ def score_documents(
     no keys and each one is scored by every sub-model; its text is still read and
     tokenised once. Returns keys..., ids..., candidate, score. Unknown terms are scored at
     1 / (T_c + V), or left out of the documents with ``known_only``; an empty document
-    scores its log prior.
+    scores its log prior. A ``summary`` is returned instead as in ``scores_by_smoothing``.
     """
-    scores = scores_by_smoothing(model, docs, id_cols, [model.smoothing], text_col, across_models, known_only)
-    return scores.select(*model.keys, *_ids(id_cols), "candidate", F.col("scores")[0].alias("score"))
+
+    def one_score(scores: DataFrame) -> DataFrame:
+        return summary(scores.select(*model.keys, *_ids(id_cols), "candidate", F.col("scores")[0].alias("score")))
+
+    return scores_by_smoothing(model, docs, id_cols, [model.smoothing], text_col, across_models, known_only, one_score)
 
 
 def scores_by_smoothing(
@@ -221,21 +261,62 @@ def scores_by_smoothing(
     text_col: str = "text",
     across_models: bool = False,
     known_only: bool = False,
+    summary: Callable[[DataFrame], DataFrame] = lambda scores: scores,
 ) -> DataFrame:
     """Like ``score_documents``, with the scores under each of the smoothing ``strengths`` in an array ``scores``.
 
     The text is read and tokenised once. Besides its terms, every document emits one sentinel
     term, which carries its length and meets every class. A term's weights are one row, a map by
     class number, so that models of many classes are small enough to broadcast. Then a document
-    stays in one task, and nothing but its text is shuffled. The weights of larger models are
-    joined by a shuffle on the term.
+    stays in one task, and nothing but its text is shuffled. A larger model takes several such
+    passes, each with some of the classes. Only if a single class is too large, or too many passes
+    would be needed, are the weights joined by a shuffle on the term.
+
+    With a ``summary`` of scores per document, each pass's summary is returned instead of its scores.
+    Several passes give a document several rows, which the caller has to combine.
     """
-    ids, keys = _ids(id_cols), model.keys
-    doc_keys = [] if across_models else keys
-    broadcast = vocabulary_weights_fit_broadcast(model) if known_only else weights_fit_broadcast(model)
+    passes = [summary(scores) for scores in _score_passes(model, docs, _ids(id_cols), strengths, text_col, across_models, known_only)]
+    # Several are written one after the other, so that only one's weights are in memory.
+    if len(passes) == 1:
+        return passes[0]
+    spark = passes[0].sparkSession
+    work = fresh_dir(spark, "scores")
+    for i, scores in enumerate(passes):
+        scores.write.parquet(f"{work}/pass={i}")
+    return spark.read.schema(passes[0].schema).parquet(*[f"{work}/pass={i}" for i in range(len(passes))])
+
+
+def _score_passes(
+    model: NaiveBayesModel, docs: DataFrame, ids: list[str], strengths: list[float], text_col: str, across_models: bool, known_only: bool
+) -> list[DataFrame]:
+    """The scores of ``scores_by_smoothing``, those of some classes in each table."""
+    doc_keys = [] if across_models else model.keys
     classes = model.numbered_candidates(strengths)
-    n_classes = classes.count()
     docs = docs.filter(F.col(text_col).isNotNull()).select(*doc_keys, *ids, F.col(text_col).alias("_text"))
+    ranges = _class_ranges(model, classes, known_only)
+    if len(ranges) < 2:
+        return [_class_scores(model, docs, ids, strengths, doc_keys, classes, known_only, bool(ranges))]
+    passes = []
+    for first, last in ranges:
+        some = classes.filter(F.col("class").between(first, last))
+        own = docs.join(F.broadcast(some.select(*doc_keys).distinct()), doc_keys, "left_semi") if doc_keys else docs
+        passes.append(_class_scores(model, own, ids, strengths, doc_keys, some, known_only, True, (first, last)))
+    return passes
+
+
+def _class_scores(
+    model: NaiveBayesModel,
+    docs: DataFrame,
+    ids: list[str],
+    strengths: list[float],
+    doc_keys: list[str],
+    classes: DataFrame,
+    known_only: bool,
+    broadcast: bool,
+    numbers: tuple[int, int] | None = None,
+) -> DataFrame:
+    """Scores of ``docs`` (doc_keys..., ids..., _text) under ``classes``, which have the ``numbers`` from first to last (None: all)."""
+    keys, n_classes = model.keys, classes.count()
     if broadcast:
         docs = _kept_together(docs, ids, n_classes)
     salts = 1 if broadcast else MAX_SALTS
@@ -256,7 +337,10 @@ def scores_by_smoothing(
         likelihoods = vocabulary_weights(model).withColumnRenamed("log_likelihood", "weight")
         weights = _by_class_number(likelihoods, classes, keys, doc_keys)
     else:
-        weights = _counts_by_class_number(model, classes, doc_keys)
+        weights = _counts_by_class_number(model, model.numbered_candidates(strengths), doc_keys)
+        if numbers:
+            own = F.map_filter("weights", lambda number, _: number.between(*numbers))
+            weights = weights.withColumn("weights", own).filter(F.size("weights") > 0)
         if len(strengths) == 1:
             log_counts = F.transform_values("weights", lambda _, n: F.log1p(n / F.lit(float(strengths[0]))))
             weights = weights.withColumn("weights", log_counts)
@@ -335,9 +419,9 @@ def predict(
     vocabulary are left out (see ``score_documents``).
     """
     ids, keys = _ids(id_cols), model.keys
-    scores = score_documents(model, docs, ids, text_col, across_models, known_only)
+    scores = score_documents(model, docs, ids, text_col, across_models, known_only, lambda scores: best_class(scores, ids, keys))
     presence = docs.select(*keys, *ids) if not across_models else _pair_with_models(model, docs.select(*ids), ids)
-    best = best_class(scores, ids, keys, presence=presence)
+    best = best_class(scores, ids, keys, "best", presence)
     return best.withColumnRenamed("best", "predicted")
 
 
