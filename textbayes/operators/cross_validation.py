@@ -28,12 +28,14 @@ def misfiled_documents(docs: DataFrame, id_col: str, folds: int = 5) -> DataFram
     label's (null if the model doesn't know the label). Documents without text are left out.
     """
     model, docs = fold_models(docs, folds)
-    scores = score_documents(model, docs, [id_col, "label"])
-    # The best class and the label's own score come from one aggregation over the scores.
     order = F.struct((-F.round("score", RANK_DECIMALS)).alias("k"), F.col("candidate").alias("predicted"), F.col("score"))
-    judged = scores.groupBy(id_col, "label").agg(
-        F.min(order).alias("best"), F.max(F.when(F.col("candidate") == F.col("label"), F.col("score"))).alias("own")
-    )
+    own = F.when(F.col("candidate") == F.col("label"), F.col("score"))
+
+    def best_and_own(scores: DataFrame) -> DataFrame:
+        return scores.groupBy(id_col, "label").agg(F.min(order).alias("best"), F.max(own).alias("own"))
+
+    judged = score_documents(model, docs, [id_col, "label"], summary=best_and_own)
+    judged = judged.groupBy(id_col, "label").agg(F.min("best").alias("best"), F.max("own").alias("own"))
     found = judged.select(id_col, "label", "best.predicted", (F.col("best.score") - F.col("own")).alias("margin"))
     return found.filter(~F.col("predicted").eqNullSafe(F.col("label")))
 
@@ -45,9 +47,11 @@ def accuracy_by_smoothing(docs: DataFrame, id_col: str, strengths: list[float],
     the counts are weighed.
     """
     model, docs = fold_models(docs, folds)
-    scores = scores_by_smoothing(model, docs, [id_col, "label"], strengths)
-    best = [F.min(F.struct(-F.round(F.col("scores")[i], RANK_DECIMALS), "candidate")) for i in range(len(strengths))]
-    found = scores.groupBy(id_col, "label").agg(F.array(*best).alias("best"))
+    best = [F.min(F.struct((-F.round(F.col("scores")[i], RANK_DECIMALS)).alias("k"), "candidate")) for i in range(len(strengths))]
+    found = scores_by_smoothing(
+        model, docs, [id_col, "label"], strengths, summary=lambda scores: scores.groupBy(id_col, "label").agg(F.array(*best).alias("best"))
+    )
+    found = found.groupBy(id_col, "label").agg(F.array(*[F.min(F.col("best")[i]) for i in range(len(strengths))]).alias("best"))
     correct = [F.count(F.when(F.col("best")[i]["candidate"] == F.col("label"), 1)) for i in range(len(strengths))]
     totals = found.agg(F.count(F.lit(1)).alias("n_scored"), F.array(*correct).alias("correct"))
     each = F.explode(F.arrays_zip(F.array(*[F.lit(float(a)) for a in strengths]).alias("smoothing"), F.col("correct").alias("n_correct")))
