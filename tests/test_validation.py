@@ -99,6 +99,11 @@ def test_a_task_counts_the_terms_of_a_bounded_amount_of_text(spark, monkeypatch)
     assert scoring._kept_together(docs, ["id"], 3).rdd.getNumPartitions() == 50
 
 
+def test_many_classes_are_scored_in_more_tasks(spark):
+    docs = spark.range(500).select("id", F.lit("boat").alias("_text"))
+    assert scoring._kept_together(docs, ["id"], 20_000).rdd.getNumPartitions() >= 50
+
+
 def test_smoothing_is_chosen_by_cross_validation_and_saved(spark):
     rows, strengths = made_up(4, 50), [0.01, 1.0, 20.0]
     correct = {

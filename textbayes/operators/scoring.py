@@ -97,7 +97,7 @@ TERM_BYTES = 128
 NUMBERED_WEIGHT_BYTES = 12
 NAMED_WEIGHT_BYTES = 32
 # The most (document, class) sums that one task should hold, and the most bytes of text it should count terms of.
-SUMS_PER_TASK = 1 << 20
+SUMS_PER_TASK = 1 << 17
 TEXT_PER_TASK = 8 << 20
 # The most passes over the documents, each with as many classes as can be broadcast, before terms are shuffled instead.
 MAX_PASSES = 32
