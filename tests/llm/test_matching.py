@@ -106,7 +106,6 @@ def test_verbatim_benchmark_items_of_any_length_are_found(spark):
 def test_paraphrases_are_found_as_by_comparing_everything(spark, monkeypatch):
     """Each document holds an item with up to half of its words replaced; its answer may be gone too."""
     monkeypatch.setattr(decontamination, "BLOCK_PARTS", 30)  # several passes
-    monkeypatch.setattr(decontamination, "SPACE_PASSAGES", 150)  # some of the corpus passages
     rng = random.Random(9)
     items, docs = [], []
     for i in range(60):
@@ -141,6 +140,20 @@ def test_latent_space_learns_related_words_from_the_corpus(spark):
     assert cosine(101, 105) > 0.9 and abs(cosine(101, 205)) < 0.2
 
 
+def test_latent_space_learns_from_every_document(spark, monkeypatch):
+    learned, latent_space = [], decontamination.latent_space
+
+    def watched(texts, *args):
+        learned.append(texts.where("not item").count())
+        return latent_space(texts, *args)
+
+    monkeypatch.setattr(decontamination, "latent_space", watched)
+    docs = spark.range(10_000).selectExpr("id as doc_id", "concat('a', id % 90, ' b', id % 70, ' c', id % 50) as text")
+    items = spark.createDataFrame([(1, "a5 b5 c5")], "item_id long, text string")
+    found = find_benchmark_passages(docs, items).where("overlap = 1")
+    assert sorted(r.doc_id for r in found.collect()) == [5, 3155, 6305, 9455] and learned == [10_000]
+
+
 def test_benchmark_passages_of_empty_tables(spark):
     docs, items = spark.createDataFrame([(1, "a b c")], "doc_id long, text string"), spark.createDataFrame([], "item_id long, text string")
     assert find_benchmark_passages(docs, items).count() == 0

@@ -2,9 +2,9 @@
 
 1. Words are hashed to features, whose inverse passage frequencies are counted over the whole corpus.
 2. Items are cut into parts no longer than a passage. A distributed randomised singular value
-   decomposition of the TF-IDF vectors of these parts and of passages of the corpus gives a latent space,
-   which so learns from the corpus which words go together. Up to ``SPACE_PASSAGES`` passages are drawn
-   for this from all documents; parts and passages have equal weight as a whole.
+   decomposition of the TF-IDF vectors of these parts and of all passages of the corpus gives a latent
+   space, which so learns from the corpus which words go together. Parts and passages have equal weight
+   as a whole.
 3. Each document's overlapping passages are compared with the parts by cosine in that space. A part with
    less weight than the passage fills only a share of it, so it needs only that share of the cosine.
 4. The whole items of close parts are confirmed on their words: by the longest common subsequence alone,
@@ -35,7 +35,10 @@ STRIDE = 20
 BLOCK_PARTS = 32768
 # Parts compared with a group of passages at once.
 TILE_PARTS = 1024
-SPACE_PASSAGES = 8192
+# Words of texts taken together.
+GROUP_WORDS = 1 << 17
+# Words in fewer than one of so many passages get no latent coordinates, unless an item has them.
+PASSAGES_PER_WORD = 4096
 RANK = 96
 MIN_COSINE = 0.35
 SAME_TEXT = 0.75
@@ -48,58 +51,62 @@ _FOLD = np.array([c if c >= 128 or chr(c).isalnum() else 32 for c in range(256)]
 
 def _features(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     words, at = word_hashes(_FOLD[data], offsets)
-    return (words >> np.uint64(64 - FEATURE_BITS)).astype(np.int64), at
+    return (words >> np.uint64(64 - FEATURE_BITS)).astype(np.int32), at
+
+
+def _encoded(texts: pa.Array) -> pa.Array:
+    """The features of each text's words; a null text has none."""
+    features, ends = [np.zeros(0, np.int32)], [np.zeros(1, np.int64)]
+    for _, data, offsets in text_groups(texts):
+        found, at = _features(data, offsets)
+        features.append(found)
+        ends.append(ends[-1][-1] + at[1:])
+    return pa.ListArray.from_arrays(pa.array(np.concatenate(ends), pa.int32()), pa.array(np.concatenate(features)))
+
+
+def _word_groups(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Consecutive texts as (index of the first, their features, where each text begins among them and the end)."""
+    offsets, features = column.offsets.to_numpy().astype(np.int64), column.values.to_numpy()
+    first = 0
+    while first < len(column):
+        last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + GROUP_WORDS, "right")) - 1)
+        yield first, features[offsets[first] : offsets[last]].astype(np.int64), offsets[first : last + 1] - offsets[first]
+        first = last
+
+
+def _passages(at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Texts cut evenly into passages: each one's text and first word, and the passage of each word."""
+    length = np.diff(at)
+    count = -(-length // PASSAGE_WORDS)
+    text = np.repeat(np.arange(len(count)), count)
+    number = np.arange(len(text)) - np.repeat(np.cumsum(count) - count, count)
+    start = at[text] - -(number * length[text]) // count[text]
+    return text, start, np.repeat(np.arange(len(text)), np.diff(np.append(start, at[-1])))
 
 
 def passage_frequencies(documents: DataFrame) -> tuple[np.ndarray, int]:
-    """Inverse passage frequency of each feature over the texts of ``documents``, and the number of passages."""
+    """Inverse passage frequency of each feature over ``documents`` (words array<int>), and the number of passages."""
     size = 1 << FEATURE_BITS
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen, passages = np.zeros(size, np.int64), 0
         for batch in batches:
-            for _, data, offsets in text_groups(batch.column(0)):
-                features, _ = _features(data, offsets)
-                passage = np.arange(len(features)) // PASSAGE_WORDS
-                once = np.unique((passage << FEATURE_BITS) | features) & (size - 1)
-                seen += np.bincount(once, minlength=size)
-                passages += -(-len(features) // PASSAGE_WORDS)
+            for _, features, at in _word_groups(batch.column(0)):
+                _, start, passage = _passages(at)
+                once = np.sort((passage << FEATURE_BITS) | features)
+                seen += np.bincount(once[np.diff(once, prepend=-1) != 0] & (size - 1), minlength=size)
+                passages += len(start)
         used = np.flatnonzero(seen)
         yield pa.RecordBatch.from_arrays([pa.array(np.append(used, -1)), pa.array(np.append(seen[used], passages))], ["feature", "n"])
 
-    rows = documents.select("text").mapInArrow(count, "feature long, n long").groupBy("feature").agg(F.sum("n").alias("n")).toPandas()
+    rows = documents.select("words").mapInArrow(count, "feature long, n long").groupBy("feature").agg(F.sum("n").alias("n")).toPandas()
     known = rows["feature"] >= 0
     total = int(rows.loc[~known, "n"].sum())
-    out = np.full(size, np.log1p(total))
+    out = np.full(size, np.log1p(max(total, 1)))
     out[rows.loc[known, "feature"]] = np.log1p(total / rows.loc[known, "n"].to_numpy())
     return out, total
 
 
-def corpus_passages(documents: DataFrame, total: int, wanted: int = SPACE_PASSAGES) -> DataFrame:
-    """(words array<long>): about ``wanted`` of the ``total`` passages of ``documents`` and never more, or all if there are fewer.
-
-    Only documents drawn by a hash are read as words, and an eighth of their passages is taken, so that
-    the choice costs little and long documents don't fill it.
-    """
-    share = 1.0 if total <= wanted else 0.9 * wanted / total
-    drawn = min(1.0, 8 * share)
-
-    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            out, ids = [], batch.column(1).to_numpy(zero_copy_only=False)
-            for first, data, offsets in text_groups(batch.column(0)):
-                features, at = _features(data, offsets)
-                for i, (start, end) in enumerate(zip(at[:-1].tolist(), at[1:].tolist())):
-                    begins = np.arange(start, end, PASSAGE_WORDS)
-                    chance = np.random.default_rng(abs(int(ids[first + i]))).random(len(begins))
-                    out += [features[b : min(b + PASSAGE_WORDS, end)].tolist() for b in begins[chance * drawn < share].tolist()]
-            yield pa.RecordBatch.from_arrays([pa.array(out, pa.list_(pa.int64()))], ["words"])
-
-    number = F.xxhash64("doc_id", "text")
-    some = documents.select("text", number.alias("number")).where(F.pmod("number", F.lit(1 << 40)) < int(drawn * (1 << 40)))
-    return some.mapInArrow(choose, "words array<long>").limit(wanted)
-
-
 def _parts(words: np.ndarray) -> list[np.ndarray]:
     """An item's words cut evenly into parts no longer than a passage."""
     return np.array_split(words, -(-len(words) // PASSAGE_WORDS))
@@ -109,47 +116,64 @@ def _part_count(items: DataFrame) -> int:
     return items.agg(F.sum(F.ceil(F.size("words") / PASSAGE_WORDS))).first()[0] or 0
 
 
-def latent_space(texts: DataFrame, frequencies: np.ndarray, item_weight: float = 1.0) -> tuple[np.ndarray, np.ndarray]:
-    """Features of ``texts`` (words array<long>, item boolean) and a row of latent coordinates for each.
+def latent_space(texts: DataFrame, frequencies: np.ndarray, item_weight: float = 1.0, rarest: float = np.inf) -> tuple[np.ndarray, np.ndarray]:
+    """Features of ``texts`` (words array<int>, item boolean) and a row of latent coordinates for each, weakest direction first.
 
-    A randomised decomposition: each pass multiplies the vectors of the texts' parts with a basis, at first
-    a random one, and only sums over all parts leave the tasks. Parts of items count ``item_weight`` times.
-    A word of one corpus passage alone says nothing about other words, so it gets no coordinates.
+    A randomised decomposition: the vectors of the texts' passages are multiplied with a basis, and only
+    sums over all passages leave the tasks. The basis is first turned towards the items, then multiplied
+    with every passage of all texts. Passages of items count ``item_weight`` times. Words with an inverse
+    passage frequency over ``rarest`` say little about other words, so they only get coordinates if an
+    item has them.
     """
-    words = texts.select(F.explode(F.array_distinct("words")).alias("w"), "item").groupBy("w")
-    telling = words.agg(F.count("*").alias("n"), F.max("item").alias("item")).where("n > 1 or item")
-    features = np.sort(telling.select("w").toPandas()["w"].to_numpy(np.int64))
-    rank = min(RANK, _part_count(texts), len(features))
-    place = np.full(1 << FEATURE_BITS, len(features), np.int32)
+    known = frequencies <= rarest
+    items = texts.where("item")
+    known[items.select(F.explode("words").alias("w")).distinct().toPandas()["w"].to_numpy(np.int64)] = True
+    features = np.flatnonzero(known)
+    rank = min(RANK, len(features))
+    place = np.full(1 << FEATURE_BITS, len(features))
     place[features] = np.arange(len(features))
 
-    def summed(basis: np.ndarray, inner: bool) -> np.ndarray:
-        basis = np.vstack([basis, np.zeros(rank)]).astype(np.float32)
+    def product(of: DataFrame, basis: np.ndarray) -> np.ndarray:
+        weighted = np.vstack([frequencies[features, None] * basis, np.zeros(rank)]).astype(np.float32)
 
-        def multiply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            total = np.zeros((rank, rank) if inner else basis.shape, np.float32)
+        def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total = np.zeros((rank, len(features)), np.float32)
             for batch in batches:
-                for text, item in zip(batch["words"], batch["item"]):
-                    share = np.float32(item_weight**0.5 if item else 1)
-                    for words in _parts(text):
-                        weights = frequencies[words] / np.linalg.norm(frequencies[words])
-                        at, again = np.unique(place[words], return_inverse=True)
-                        weights = share * np.bincount(again, weights).astype(np.float32)
-                        row = weights @ basis[at]
-                        if inner:
-                            total += np.outer(row, row)
-                        else:
-                            total[at] += weights[:, None] * row
-            yield pd.DataFrame({"total": [total.tobytes()]})
-
-        parts = texts.coalesce(4).mapInPandas(multiply, "total binary").toLocalIterator()
-        total = sum(np.frombuffer(part.total, np.float32) for part in parts)
-        return total.reshape(rank, rank) if inner else total.reshape(basis.shape)[:-1]
-
-    basis = np.random.default_rng(7).standard_normal((len(features), rank))
+                item = batch.column(1).to_numpy(zero_copy_only=False)
+                for first, words, at in _word_groups(batch.column(0)):
+                    if not len(words):
+                        continue
+                    text, start, passage = _passages(at)
+                    own = place[words]
+                    rows = np.full((PASSAGE_WORDS, len(start)), len(features))
+                    rows[np.arange(len(words)) - start[passage], passage] = own
+                    share = np.where(item[first + text], item_weight, 1.0) / np.add.reduceat(frequencies[words] ** 2, start)
+                    vectors = (sum(weighted[row] for row in rows) * share[:, None]).T.astype(np.float64, order="C")
+                    placed = own < len(features)
+                    own, passage = own[placed], passage[placed]
+                    for direction, values in zip(total, vectors):
+                        direction += np.bincount(own, values[passage], len(features))
+            yield pa.RecordBatch.from_arrays([pa.array(range(rank), pa.int32()), pa.array([row.tobytes() for row in total])], ["direction", "total"])
+
+        def add(rows: pd.DataFrame) -> pd.DataFrame:
+            total = sum(np.frombuffer(row, np.float32).astype(np.float64) for row in rows["total"])
+            return pd.DataFrame({"direction": rows["direction"][:1], "total": [total.tobytes()]})
+
+        schema = "direction int, total binary"
+        sums = of.select("words", "item").mapInArrow(multiply, schema).groupBy("direction").applyInPandas(add, schema).toPandas()
+        total = np.zeros((len(features), rank))
+        for direction, row in zip(sums["direction"], sums["total"]):
+            total[:, direction] = np.frombuffer(row)
+        return frequencies[features, None] * total
+
+    basis = np.linalg.qr(np.random.default_rng(7).standard_normal((len(features), rank)))[0]
     for _ in range(2):
-        basis = np.linalg.qr(summed(basis, inner=False))[0]
-    return features, basis @ np.linalg.eigh(summed(basis, inner=True))[1]
+        # Directions that items don't fill stay as they are.
+        basis = np.linalg.qr(product(items, basis) + basis)[0]
+    image = product(texts, basis)
+    strength, turn = np.linalg.eigh(basis.T @ image)
+    strength = np.maximum(strength, 1e-6 * max(strength[-1], 1e-300))
+    return features, np.linalg.svd(image @ turn / np.sqrt(strength), full_matrices=False)[0][:, ::-1]
 
 
 def common_subsequence(left: np.ndarray, right: np.ndarray) -> int:
@@ -183,23 +207,25 @@ def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame) -> DataF
     answer = F.lower("answer") if "answer" in benchmark.columns else F.lit(None).cast("string")
     items = benchmark.where("item_id is not null").select(F.lower("text").alias("text"), F.col("item_id").cast("long"), answer.alias("answer")).distinct()
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def encode_items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            answers = [a for _, data, offsets in text_groups(batch.column(2)) for a in np.split(*_split(data, offsets))]
-            texts = [t for _, data, offsets in text_groups(batch.column(0)) for t in np.split(*_split(data, offsets))]
-            yield pa.RecordBatch.from_arrays([batch.column(1), pa.array([t.tolist() for t in texts], pa.list_(pa.int64())), pa.array([a.tolist() for a in answers], pa.list_(pa.int64()))], ["item_id", "words", "answer"])
+            yield pa.RecordBatch.from_arrays([batch.column(1), _encoded(batch.column(0)), _encoded(batch.column(2))], ["item_id", "words", "answer"])
 
-    items = saved(items.mapInArrow(encode, "item_id long, words array<long>, answer array<long>").where("size(words) > 0"), "benchmark-items")
+    def encode_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([batch.column(1), _encoded(batch.column(0))], ["doc_id", "words"])
+
+    items = saved(items.mapInArrow(encode_items, "item_id long, words array<int>, answer array<int>").where("size(words) > 0"), "benchmark-items")
     schema = "doc_id long, item_id long, start_word long, cosine double, overlap double"
     parts = _part_count(items)
     blocks = -(-parts // BLOCK_PARTS)
     if not blocks:
         return spark.createDataFrame([], schema)
+    docs = saved(docs.mapInArrow(encode_documents, "doc_id long, words array<int>"), "document-words")
     frequencies, total = passage_frequencies(docs)
-    passages = corpus_passages(docs, total)
-    texts = saved(items.select("words", F.lit(True).alias("item")).union(passages.select("words", F.lit(False))), "latent-texts")
-    # Items weigh as much as the corpus, and a part no less than a passage.
-    space = latent_space(texts, frequencies, max(1.0, texts.where("not item").count() / parts))
+    texts = items.select("words", F.lit(True).alias("item")).union(docs.select("words", F.lit(False)))
+    # Items weigh as much as the corpus, and a part no less than a passage. A word of one passage alone says nothing about others.
+    space = latent_space(texts, frequencies, max(1.0, total / parts), np.log1p(min(total / 1.5, PASSAGES_PER_WORD)))
     found = None
     for block in range(blocks):
         own = items.where(F.pmod(F.xxhash64("item_id", "words"), F.lit(blocks)) == block)
@@ -211,11 +237,6 @@ def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame) -> DataF
     return found.groupBy("doc_id", "item_id").agg(best).select("doc_id", "item_id", "best.*")
 
 
-def _split(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    features, at = _features(data, offsets)
-    return features, at[1:-1]
-
-
 def _search(items: list, features: np.ndarray, basis: np.ndarray, frequencies: np.ndarray):
     words = [np.array(row.words) for row in items]
     telling = [np.array(row.answer) if row.answer else w[np.argsort(-frequencies[w], kind="stable")[:TELLING_WORDS]] for row, w in zip(items, words)]
@@ -267,9 +288,8 @@ def _search(items: list, features: np.ndarray, basis: np.ndarray, frequencies: n
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, out = batch.column(1), []
-            for first, data, offsets in text_groups(batch.column(0)):
-                text, at = _features(data, offsets)
+            ids, out = batch.column(0), []
+            for first, text, at in _word_groups(batch.column(1)):
                 count = -(-np.diff(at) // STRIDE)
                 if not count.any():
                     continue
