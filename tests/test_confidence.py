@@ -1,6 +1,7 @@
 """Abstaining, calibration, deciding terms and drift against plain Python over a small corpus."""
 
 import math
+import re
 from collections import Counter
 
 import pytest
@@ -98,6 +99,14 @@ def test_deciding_terms(model, test_docs):
     assert deciding(model, test_docs) == want
 
 
+def test_deciding_terms_do_not_move_the_counts_of_all_classes(model, test_docs, capsys):
+    margins = scoring.prediction_margin(scoring.score_documents(model, test_docs, "path"), "path").drop("margin")
+    capsys.readouterr()
+    confidence.deciding_terms(model, test_docs, margins).explain("formatted")
+    moved = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    assert moved and not any("log_counts" in columns for columns in moved)
+
+
 def test_shuffled_and_broadcast_joins_agree(model, test_docs, monkeypatch):
     def all_results():
         shares = {r.path: (r.n_tokens, r.n_unknown) for r in checks.unknown_term_share(test_docs, model).collect()}

@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from textbayes.operators.limits import MAX_BROADCAST_CLASSES
 from textbayes.operators.model import NaiveBayesModel
 from textbayes.operators.ordering import top_n_per_group
 from textbayes.operators.pairing import pair_with
 from textbayes.operators.scoring import (
     RANK_DECIMALS,
+    _kept_together,
     class_counts_of_terms,
     document_term_frequencies,
     log_count_in,
@@ -79,14 +81,20 @@ def deciding_terms(model: NaiveBayesModel, docs: DataFrame, margins: DataFrame,
     ``margins`` has (id, predicted, runner_up). A term's contribution is its count times the
     difference of its log likelihoods; only positive ones are listed, ties in order of the term.
     """
-    tf = document_term_frequencies(docs, id_col, tokenizer=model.tokenizer)
+    # Each document stays in one task with its two classes, so a term's counts in all classes never move with its rows.
+    texts = _kept_together(docs.filter("text is not null").select(id_col, F.col("text").alias("_text")), [id_col], 1)
+    chosen = texts.join(margins.filter("runner_up is not null").select(id_col, "predicted", "runner_up"), id_col)
+    row_cols = [id_col, "predicted", "runner_up"]
+    tf = document_term_frequencies(chosen, row_cols, "_text", model.tokenizer)
     tf, weights = ready_to_join(model, tf, class_counts_of_terms(model), [id_col])
-    counted = tf.join(weights, ["term", "_salt"], "left").join(margins.filter("runner_up is not null"), id_col)
+    counted = tf.join(weights, ["term", "_salt"], "left")
     size = model.candidates().select("label", "log_denominator")
+    few = size.count() <= MAX_BROADCAST_CLASSES
     for side in ("predicted", "runner_up"):
-        counted = counted.join(size.toDF(side, f"_size_{side}"), side)
+        sizes = size.toDF(side, f"_size_{side}")
+        counted = counted.join(F.broadcast(sizes) if few else sizes, side)
     gap = log_count_in("predicted") - F.col("_size_predicted") - log_count_in("runner_up") + F.col("_size_runner_up")
-    terms = counted.select(id_col, "predicted", "runner_up", "term", F.col("tf").alias("n"), (F.col("tf") * gap).alias("contribution"))
+    terms = counted.select(*row_cols, "term", F.col("tf").alias("n"), (F.col("tf") * gap).alias("contribution"))
     rounded = F.round("contribution", RANK_DECIMALS)
     return top_n_per_group(terms.filter(rounded > 0), [id_col], [rounded.desc(), F.col("term").asc()], n).select(
         id_col, "rank", "predicted", "runner_up", "term", "n", "contribution"
