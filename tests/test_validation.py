@@ -12,7 +12,7 @@ from textbayes.operators import scoring
 from textbayes.operators.cross_validation import accuracy_by_smoothing, misfiled_documents, tuned_model
 from textbayes.operators.model import NaiveBayesModel, counts_for_models
 from textbayes.operators.scoring import predict
-from textbayes.operators.walk_forward import walk_forward_accuracy, with_replacement_time
+from textbayes.operators.walk_forward import walk_forward_accuracy, weekly_counts, with_replacement_time
 from textbayes.plans import corpus, validation
 from textbayes.workspace import fresh_dir
 
@@ -178,3 +178,19 @@ def test_weekly_job_reads_odd_tables(spark, odd_dir):
     weeks = validation.walk_forward_accuracy_job(spark, odd_dir).collect()
     assert len({r.week for r in weeks}) == len(weeks) > 0
     assert all(r.n_correct <= r.n_scored <= r.n_messages for r in weeks)
+
+
+def test_weekly_counts_are_running_sums(spark, capsys):
+    rng = random.Random(3)
+    spans = [(first, rng.randrange(first, 10), rng.choice("ab"), rng.choice(["x", "y", None]), rng.randrange(1, 4)) for first in range(10) for _ in range(4)]
+    weeks, want = [2, 3, 7, 9], Counter()
+    for first, last, label, term, n in spans:
+        want.update({(week, label, term): n for week in weeks if first <= week <= last})
+    counts = spark.createDataFrame(spans, "first_week int, last_week int, label string, term string, n long")
+    got = weekly_counts(counts, spark.createDataFrame([(week,) for week in weeks], "week int"), F.lit(9))
+    capsys.readouterr()
+    got.explain()
+    # Only the changes are shuffled, before they are repeated for every week.
+    moved = [line for line in capsys.readouterr().out.split("\n") if "Exchange hashpartitioning" in line]
+    assert len(moved) == 1 and "week" not in moved[0]
+    assert sorted(map(str, ((r.week, r.label, r.term, r.n) for r in got.collect()))) == sorted(str((*key, n)) for key, n in want.items())

@@ -1,8 +1,8 @@
 """Replaying the past week by week: how well would a model retrained every Monday have done?
 
 A document is known from the moment it arrives until a newer version replaces it. It trains
-the models of all Mondays in between. Its terms are counted once for each span of weeks, and
-only these counts are then repeated for every week of the span.
+the models of all Mondays in between. Its terms are counted once for each span of weeks. Running
+sums over the beginnings and ends of these spans then give the counts of every week.
 """
 
 from __future__ import annotations
@@ -42,6 +42,24 @@ def with_replacement_time(files: DataFrame, max_broadcast_ids: int = MAX_BROADCA
     return files.join(F.broadcast(replaced) if small else replaced, "file_id", "left")
 
 
+def weekly_counts(counts: DataFrame, weeks: DataFrame, newest: Column) -> DataFrame:
+    """(week, label, term, n) for each of ``weeks``: the sum of ``counts`` (first_week, last_week, label, term, n) then valid.
+
+    A count is added in its first week and taken back after its last one. Only these changes are shuffled
+    and added up; the rows for the weeks in between come last. Weeks in which nothing is left have no row.
+    """
+    begin = F.struct(F.col("first_week").alias("at"), "n")
+    end = F.struct((F.col("last_week") + 1).alias("at"), (-F.col("n")).alias("n"))
+    changes = counts.select("label", "term", F.explode(F.array(begin, end)).alias("_c")).select("label", "term", "_c.at", "_c.n")
+    in_order = Window.partitionBy("label", "term").orderBy("at")
+    # Changes of one week share their sum, and only the last of them lasts until the next week with a change.
+    sums = changes.filter(F.col("at") <= newest).select(
+        "label", "term", "at", F.sum("n").over(in_order).alias("n"), (F.coalesce(F.lead("at").over(in_order), newest + 1) - 1).alias("until")
+    )
+    lasting = sums.filter("n > 0 AND at <= until")
+    return lasting.select("label", "term", "n", F.explode(F.sequence("at", "until")).alias("week")).join(F.broadcast(weeks), "week", "left_semi")
+
+
 def walk_forward_accuracy(history: DataFrame, messages: DataFrame, id_col: str) -> DataFrame:
     """Accuracy on each week's messages of a model trained on everything known before that week.
 
@@ -63,9 +81,7 @@ def walk_forward_accuracy(history: DataFrame, messages: DataFrame, id_col: str)
         F.least(F.coalesce(week_of(F.col("known_until")), newest), newest).alias("last_week"),
     )
     counts = combined_counts(spans.filter("first_week <= last_week"), ["first_week", "last_week"])
-    every_week = F.explode(F.sequence("first_week", "last_week")).alias("week")
-    weekly = counts.select("label", "term", "n", every_week).join(weeks, "week", "left_semi")
-    weekly = weekly.groupBy("week", "label", "term").agg(F.sum("n").cast("bigint").alias("n"))
+    weekly = weekly_counts(counts, weeks, newest)
     model = NaiveBayesModel.from_combined_counts(weekly, keys=["week"])
     n_train = model.doc_counts.groupBy("week").agg(F.sum("n_docs").alias("n_train"))
     found = accuracy(predict(model, messages, [id_col, "label"]), by=["week"]).join(n_train, "week", "left")
