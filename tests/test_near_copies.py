@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 
 from textbayes.operators.corpus import corpus_documents
-from textbayes.operators.near_copies import near_copies_in
+from textbayes.operators.near_copies import near_copies_in, phrase_frequencies, phrase_sets, rarest_phrases
 from textbayes.operators.split import hash_split
 from textbayes.plans.near_copies import near_copy_leaks_job
 from textbayes.sources.tables import Tables
@@ -65,3 +65,12 @@ def test_leaks_of_the_corpus_equal_a_comparison_of_all_pairs(spark, odd_dir):
     rows = docs.select("side", "path", "label", "text").collect()
     test, train = ([tuple(r)[1:] for r in rows if r.side == side] for side in ("test", "train"))
     assert {tuple(r) for r in near_copy_leaks_job(spark, odd_dir).collect()} == plain_near_copies(test, train, 70)
+
+
+def test_phrases_are_ordered_where_their_set_is_read(spark, capsys):
+    sets = phrase_sets(spark.createDataFrame(edited(random.Random(5)), DOCS), ["path"])
+    first = rarest_phrases(sets, 70, phrase_frequencies(sets))
+    assert first.count() > 0
+    capsys.readouterr()
+    first.explain()
+    assert "Exchange" not in capsys.readouterr().out

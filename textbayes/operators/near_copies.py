@@ -10,13 +10,20 @@ are then compared on their whole sets, so no near copy is missed and none is rep
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from textbayes.functions.text import tokens
+from textbayes.operators.limits import MAX_BROADCAST_IDS
 from textbayes.workspace import fresh_dir
 
 PHRASE_TOKENS = 3
+# Frequencies are kept for so many buckets of phrases, whatever the number of phrases.
+BUCKET_BITS = 20
 
 
 def phrases(toks: Column) -> Column:
@@ -38,19 +45,42 @@ def phrase_sets(docs: DataFrame, id_cols: list[str], tokenizer: str = "whitespac
     return sets.select(*id_cols, F.struct(F.xxhash64(ordered).alias("a"), F.xxhash64(F.lit(1), ordered).alias("b")).alias("set_id"), "phrases")
 
 
-def rarest_phrases(sets: DataFrame, percent: int) -> DataFrame:
+def phrase_frequencies(sets: DataFrame) -> np.ndarray:
+    """How many sets have a phrase of each bucket, by the last ``BUCKET_BITS`` bits of the phrase."""
+    bucket = F.col("phrase").bitwiseAND(F.lit((1 << BUCKET_BITS) - 1)).cast("int").alias("bucket")
+    rows = sets.select(F.explode("phrases").alias("phrase")).groupBy(bucket).agg(F.count(F.lit(1)).alias("n")).toPandas()
+    out = np.zeros(1 << BUCKET_BITS, np.int64)
+    out[rows["bucket"]] = rows["n"]
+    return out
+
+
+def rarest_phrases(sets: DataFrame, percent: int, frequencies: np.ndarray) -> DataFrame:
     """(set_id, size, phrase, place): the phrases of each set, from rare to common, among which any
-    set with a similarity of ``percent`` must have one too. Places count from 1."""
-    entries = sets.select("set_id", F.explode("phrases").alias("phrase"))
-    counts = entries.groupBy("phrase").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
-    # A phrase of one set only can't be shared. It still takes its place, ahead of all others.
-    order = F.array_sort(F.collect_list(F.struct(F.coalesce("n", F.lit(1)).alias("n"), "phrase")))
-    ordered = entries.join(counts, "phrase", "left").groupBy("set_id").agg(order.alias("_o"))
-    size = F.size("_o")
-    shared_at_least = F.ceil(size * percent / F.lit(100))
-    prefix = F.slice("_o", F.lit(1), (size - shared_at_least + 1).cast("int"))
-    placed = ordered.select("set_id", size.alias("size"), F.posexplode(prefix).alias("place", "_e"))
-    return placed.filter("_e.n > 1").select("set_id", "size", "_e.phrase", (F.col("place") + 1).alias("place"))
+    set with a similarity of ``percent`` must have one too. Places count from 1.
+
+    Any order that is the same for all sets will do, so the ``frequencies`` of buckets are enough. Each
+    set is ordered where it is read. A phrase alone in its bucket can't be shared; it only takes its place.
+    """
+
+    def first_phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 1000):
+                part = batch.slice(at, 1000)
+                ends = part.column(1).offsets.to_numpy().astype(np.int64)
+                phrases = part.column(1).values.to_numpy()[ends[0] : ends[-1]]
+                size, starts = np.diff(ends), ends[:-1] - ends[0]
+                row = np.repeat(np.arange(len(size)), size)
+                n = frequencies[phrases & (len(frequencies) - 1)]
+                order = np.lexsort((phrases, n, row))
+                place = np.arange(len(row)) - starts[row] + 1
+                shared_at_least = -(-size * percent // 100)
+                kept = (place <= (size - shared_at_least + 1)[row]) & (n[order] > 1)
+                row = row[kept]
+                columns = [part.column(0).take(pa.array(row)), pa.array(size[row]), pa.array(phrases[order][kept]), pa.array(place[kept])]
+                yield pa.RecordBatch.from_arrays(columns, ["set_id", "size", "phrase", "place"])
+
+    schema = f"set_id {sets.schema['set_id'].dataType.simpleString()}, size long, phrase long, place long"
+    return sets.select("set_id", "phrases").mapInArrow(first_phrases, schema)
 
 
 def similar_sets(left: DataFrame, right: DataFrame, percent: int = 70) -> DataFrame:
@@ -65,31 +95,40 @@ def similar_sets(left: DataFrame, right: DataFrame, percent: int = 70) -> DataFr
     sides = left.select("set_id", "phrases", F.lit(True).alias("on_left")).unionByName(
         right.select("set_id", "phrases", F.lit(False).alias("on_left"))
     )
-    sides.groupBy("set_id").agg(
+    # Only sets that several documents have are brought together; the phrases of all others stay where they are.
+    sides.groupBy("set_id").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("set_id").write.parquet(f"{work}/repeated")
+    repeated = spark.read.parquet(f"{work}/repeated")
+    few = repeated.count() <= MAX_BROADCAST_IDS
+    copies = sides.join(F.broadcast(repeated), "set_id", "left_semi") if few else sides
+    copies.groupBy("set_id").agg(
         F.first("phrases").alias("phrases"), F.bool_or("on_left").alias("on_left"), F.bool_or(~F.col("on_left")).alias("on_right")
     ).write.parquet(f"{work}/sets")
     sets = spark.read.parquet(f"{work}/sets")
-    rarest_phrases(sets, percent).join(sets.drop("phrases"), "set_id").write.parquet(f"{work}/prefixes")
-    prefixes = spark.read.parquet(f"{work}/prefixes")
+    if few:
+        sets = sets.unionByName(sides.join(F.broadcast(repeated), "set_id", "left_anti").withColumn("on_right", ~F.col("on_left")))
+    frequencies = phrase_frequencies(sets)
 
-    one = prefixes.filter("on_left").select("phrase", F.col("set_id").alias("left_id"), F.col("size").alias("m"), F.col("place").alias("i"))
-    two = prefixes.filter("on_right").select("phrase", F.col("set_id").alias("right_id"), F.col("size").alias("n"), F.col("place").alias("j"))
+    one = rarest_phrases(sets.filter("on_left"), percent, frequencies).toDF("left_id", "m", "phrase", "i")
+    two = rarest_phrases(sets.filter("on_right"), percent, frequencies).toDF("right_id", "n", "phrase", "j")
     # Sets that first meet at places i and j share at most what is left of the smaller rest.
     still_shared = F.least(F.col("m") - F.col("i"), F.col("n") - F.col("j")) + 1
     enough = still_shared * (100 + percent) >= percent * (F.col("m") + F.col("n"))
-    met = one.join(two, "phrase").filter(enough).select("left_id", "right_id").distinct()
-    # Sets of both sides meet themselves even if all their phrases are theirs alone.
-    alone = sets.filter("on_left AND on_right").select(F.col("set_id").alias("left_id"), F.col("set_id").alias("right_id"))
-    met.filter("left_id != right_id").unionByName(alone).write.parquet(f"{work}/candidates")
+    met = one.join(two, "phrase").filter(enough).filter("left_id != right_id").select("left_id", "right_id").distinct()
+    met.write.parquet(f"{work}/candidates")
 
     pairs = spark.read.parquet(f"{work}/candidates")
+    # Most sets have no candidate, and their phrases stay where they are.
+    in_pairs = pairs.select(F.explode(F.array("left_id", "right_id")).alias("set_id")).distinct()
+    compared = sets.join(F.broadcast(in_pairs) if in_pairs.count() <= MAX_BROADCAST_IDS else in_pairs, "set_id", "left_semi")
     for side in ("left", "right"):
-        pairs = pairs.join(sets.select(F.col("set_id").alias(f"{side}_id"), F.col("phrases").alias(f"_{side}")), f"{side}_id")
+        pairs = pairs.join(compared.select(F.col("set_id").alias(f"{side}_id"), F.col("phrases").alias(f"_{side}")), f"{side}_id")
     shared = F.size(F.array_intersect("_left", "_right"))
     pairs = pairs.select("left_id", "right_id", shared.alias("shared"), (F.size("_left") + F.size("_right") - shared).alias("either"))
-    return pairs.filter(F.col("shared") * 100 >= percent * F.col("either")).select(
+    similar = pairs.filter(F.col("shared") * 100 >= percent * F.col("either")).select(
         "left_id", "right_id", (F.col("shared") / F.col("either")).alias("similarity")
     )
+    same = sets.filter("on_left AND on_right").select(F.col("set_id").alias("left_id"), F.col("set_id").alias("right_id"), F.lit(1.0).alias("similarity"))
+    return similar.unionByName(same)
 
 
 def near_copies_in(docs: DataFrame, others: DataFrame, id_col: str = "path", percent: int = 70) -> DataFrame:
