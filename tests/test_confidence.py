@@ -124,6 +124,13 @@ def test_shuffled_and_broadcast_joins_agree(model, test_docs, monkeypatch):
     assert all_results() == small
 
 
+def test_likelihoods_are_looked_up_per_term_not_per_row(model, test_docs, capsys):
+    capsys.readouterr()
+    scoring.token_log_likelihoods(model, test_docs).explain()
+    rows = capsys.readouterr().out.split("BroadcastExchange")[0]
+    assert "Generate posexplode" in rows and "log_counts" not in rows
+
+
 def test_a_common_word_is_spread(spark, model):
     rows = spark.range(1000).select(F.col("id").alias("path"), F.lit("the").alias("term"))
     spread, weights = scoring.spread_hot_terms(model, rows, model.vocabulary().select("term"), ["path"])

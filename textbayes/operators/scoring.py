@@ -163,10 +163,13 @@ def spread_hot_terms(model: NaiveBayesModel, rows: DataFrame, weights: DataFrame
     return rows.drop("_salts"), weights.drop("_salts")
 
 
-def ready_to_join(model: NaiveBayesModel, rows: DataFrame, weights: DataFrame, row_ids) -> tuple[DataFrame, DataFrame]:
+def ready_to_join(
+    model: NaiveBayesModel, rows: DataFrame, weights: DataFrame, row_ids, every_class: bool = False
+) -> tuple[DataFrame, DataFrame]:
     """``rows`` and per-term ``weights`` of the model to be joined on (term, _salt): the weights
-    are broadcast when their size is within bounds, otherwise hot terms are spread."""
-    if weights_fit_broadcast(model, NAMED_WEIGHT_BYTES):
+    are broadcast when their size is within bounds, otherwise hot terms are spread. With
+    ``every_class`` a term has a weight in each class, not only in those where it was seen."""
+    if vocabulary_weights_fit_broadcast(model) if every_class else weights_fit_broadcast(model, NAMED_WEIGHT_BYTES):
         return rows.withColumn("_salt", F.lit(0)), F.broadcast(weights.withColumn("_salt", F.lit(0)))
     return spread_hot_terms(model, rows, weights, row_ids)
 
@@ -472,25 +475,29 @@ def token_log_likelihoods(model: NaiveBayesModel, docs: DataFrame, id_col: str =
     the token's log likelihood ln((n_ct + 1) / (T_c + V)), n_ct = 0 when unseen.
 
     Positions start at 1. This view is as large as tokens x classes and is meant for
-    inspecting scores; ``score_documents`` computes the same sums without it. Tokens meet
-    the counts of their term once, before they are paired with the classes.
+    inspecting scores; ``score_documents`` computes the same sums without it. A term's
+    likelihoods in all classes are looked up once, and each of its tokens then lists them.
     """
     keys = model.keys
     toks = docs.filter(F.col(text_col).isNotNull()).select(
         *keys, id_col, F.posexplode(tokens(text_col, model.tokenizer)).alias("pos", "term")
     ).select(*keys, id_col, (F.col("pos") + 1).cast("bigint").alias("position"), "term")
-    cands, n = _candidates_checked(model)
-    cands = cands.withColumnRenamed("label", "candidate")
-    toks, weights = ready_to_join(model, toks, class_counts_of_terms(model), [*keys, id_col, "position"])
-    counted = toks.join(weights, keys + ["term", "_salt"], "left").drop("_salt")
-    pairs = pair_with(counted, cands, n, keys=keys, small_id="candidate", row_ids=[id_col, "position"])
-    return pairs.select(
-        *keys,
-        id_col,
-        "position",
-        "candidate",
-        "term",
-        (log_count_in("candidate") - F.col("log_denominator")).alias("log_likelihood"),
+    # One row per sub-model: its candidates, and the log likelihood of an unseen term in each.
+    listed = F.sort_array(F.collect_list(F.struct("label", (-F.col("log_denominator")).alias("unseen"))))
+    classes = model.candidates().groupBy(*keys).agg(listed.alias("_c")).select(
+        *keys, F.col("_c.label").alias("_candidates"), F.col("_c.unseen").alias("_unseen")
+    )
+    n = classes.count()
+    seen = pair_with(class_counts_of_terms(model), classes, n, keys=keys, small_id="_candidates", row_ids=["term"])
+    log_count = F.transform("_candidates", lambda label: F.coalesce(F.try_element_at("log_counts", label), F.lit(0.0)))
+    likelihoods = F.zip_with(log_count, "_unseen", lambda count, unseen: count + unseen)
+    weights = seen.select(*keys, "term", likelihoods.alias("_likelihoods"))
+    toks, weights = ready_to_join(model, toks, weights, [*keys, id_col, "position"], every_class=True)
+    known = toks.join(weights, keys + ["term", "_salt"], "left").drop("_salt")
+    rows = pair_with(known, classes, n, keys=keys, small_id="_candidates", row_ids=[id_col, "position"])
+    each = F.posexplode(F.coalesce("_likelihoods", "_unseen")).alias("_i", "log_likelihood")
+    return rows.select(*keys, id_col, "position", "_candidates", "term", each).select(
+        *keys, id_col, "position", F.get("_candidates", F.col("_i")).alias("candidate"), "term", "log_likelihood"
     )
 
 
